@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from txrisk.functions import rules as R
 from txrisk.settings import RULE_NAMES
 
-_TRUE = F.lit(True)
-
-
 def _is_true(c):
-    return F.coalesce(c == _TRUE, F.lit(False))
+    """True only for a true value; false and null both give false."""
+    return F.coalesce(c == F.lit(True), F.lit(False))
 
 
 def _ratio(num, den):
