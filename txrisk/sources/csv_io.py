@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from txrisk.schema import TRANSACTION_SCHEMA
 
+# A null is written as an empty unquoted field and an empty string as "".
+# The reader maps the empty unquoted field to a marker no text column holds
+# (a lone NUL character) and that marker to null, so the two stay apart.
+_WRITE_NULL = ""
+_READ_NULL = "\u0000"
+
 # Options shared by writer and reader: microsecond timestamps, RFC 4180
-# quoting (quotes doubled), empty strings kept distinct from nulls.
+# quoting (quotes doubled), no trimming.
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,11 +31,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     last, then id). The global sort range-partitions the rows, so file
     ``part-00000`` holds the earliest rows and every file is sorted."""
     ordered = df.orderBy(F.asc_nulls_last("timestamp"), F.asc_nulls_last("transaction_id"))
-    ordered.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    ordered.write.mode(mode).options(**CSV_OPTIONS).option("nullValue", _WRITE_NULL).option("emptyValue", '""').csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with the declared
     schema. Multi-line parsing keeps values with embedded line breaks."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL).option("emptyValue", "").option("multiLine", "true").option("mode", "FAILFAST").csv(path)
