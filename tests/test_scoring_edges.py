@@ -96,6 +96,22 @@ def test_velocity_grain_does_not_change_counts(edge_df):
         assert sorted(trailing_count(edge_df, w, bucket_micros=grain).collect()) == base
 
 
+def test_daylight_saving_dates_change_nothing(spark):
+    # the session zone skips 02:00-03:00 on 2024-03-10 and repeats 01:00-02:00
+    # on 2024-11-03; wall-clock windows must ignore both
+    rows = [
+        ("s1", dt.datetime(2024, 3, 10, 1, 30), "a", "DEPOSIT", 1.0, None, None, False),
+        ("s2", dt.datetime(2024, 3, 10, 2, 0), "a", "DEPOSIT", 1.0, None, None, False),
+        ("s3", dt.datetime(2024, 3, 10, 2, 30), "a", "DEPOSIT", 1.0, None, None, False),
+        ("s4", dt.datetime(2024, 3, 10, 3, 0), "a", "DEPOSIT", 1.0, None, None, False),
+        ("f1", dt.datetime(2024, 11, 3, 0, 45), "b", "DEPOSIT", 1.0, None, None, False),
+        ("f2", dt.datetime(2024, 11, 3, 1, 15), "b", "DEPOSIT", 1.0, None, None, False),
+        ("f3", dt.datetime(2024, 11, 3, 1, 45), "b", "DEPOSIT", 1.0, None, None, False),
+    ]
+    got = {r["transaction_id"]: r["tx_count_1h"] for r in score(spark.createDataFrame(rows, TRANSACTION_SCHEMA), keep_count=True).collect()}
+    assert got == {"s1": 1, "s2": 2, "s3": 3, "s4": 3, "f1": 1, "f2": 2, "f3": 3}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], TRANSACTION_SCHEMA)
     assert score(empty).count() == 0

@@ -3,15 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Start of the epoch as a zone-less timestamp; differences against it give
-# microseconds that no session time zone or daylight-saving date can shift.
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column, as a long."""
+    """Wall-clock microseconds since 1970-01-01 of a ``timestamp_ntz`` column.
+
+    Built from the value's own date, hour, minute and seconds, so it never
+    passes through a zoned timestamp: no session time zone or daylight-saving
+    gap can shift it (a difference of zoned instants would count the skipped
+    spring hour)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c)
+    seconds = F.call_function("date_part", F.lit("SECOND"), c)
+    return (
+        F.unix_date(F.to_date(c)).cast("bigint") * F.lit(_MICROS_PER_DAY)
+        + F.hour(c).cast("bigint") * F.lit(_MICROS_PER_HOUR)
+        + F.minute(c).cast("bigint") * F.lit(_MICROS_PER_MINUTE)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def calendar_parts(ts: str | Column) -> list[Column]:

@@ -67,10 +67,9 @@ def trailing_count(
     w = Window.partitionBy(account, _BUCKET).orderBy(_US)
     upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0))
     older = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1)))
-    counted = spread.withColumn(
-        out, F.when(F.col(_US).isNull(), upto).otherwise(upto - older).cast("bigint")
-    )
-    return counted.where(~F.col(_CTX)).select(*cols, out)
+    counted = spread.withColumn("_txr_upto", upto).withColumn("_txr_older", older)
+    trailing = F.when(F.col(_US).isNull(), F.col("_txr_upto")).otherwise(F.col("_txr_upto") - F.col("_txr_older"))
+    return counted.where(~F.col(_CTX)).select(*cols, trailing.cast("bigint").alias(out))
 
 
 def running_totals(
