@@ -149,7 +149,7 @@ def test_incremental_rescore_equals_full_rescore(spark, merged_setup, scratch):
     merged_path = f"{scratch}/merged"
     merged.write.parquet(merged_path)
     merged_back = spark.read.schema(TRANSACTION_SCHEMA).parquet(merged_path)
-    updated = M.incremental_rescore(stored, merged_back, M.changed_rows(target, valid))
+    updated = M.incremental_rescore(stored, merged_back, M.changed_rows(target, FD.latest_per_id(valid)))
     assert bag(updated.collect()) == bag(score(merged_back).collect())
 
 

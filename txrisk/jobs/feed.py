@@ -78,10 +78,11 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | No
 
     checked = FD.validate(feed(spark, data_dir))
     store.write_table(FD.rejected_records(checked), f"{out}/quarantine")
-    valid = FD.valid_records(checked)
-    merged_path = store.write_table(M.merge_feed(target, valid), f"{out}/transactions")
+    winners_path = store.write_table(FD.latest_per_id(FD.valid_records(checked)), f"{out}/winners")
+    winners = store.read_back(spark, winners_path, TRANSACTION_SCHEMA)
+    merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")
     merged = store.read_back(spark, merged_path, TRANSACTION_SCHEMA)
-    changes = M.changed_rows(target, valid)
+    changes = M.changed_rows(target, winners)
     updated = M.incremental_rescore(stored, merged, changes)
     updated_path = store.write_table(updated, f"{out}/risk_assessment/updated")
     return store.read_back(spark, updated_path).select(*ASSESSMENT_COLUMNS)

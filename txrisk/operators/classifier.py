@@ -71,7 +71,7 @@ def fraud_features(txns: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame
     return scored.withColumns(feats).withColumn("in_holdout", holdout)
 
 
-def train(features: DataFrame, max_iter: int = 50, reg: float = 0.001) -> ClassifierRun:
+def train(features: DataFrame, max_iter: int = 30, reg: float = 0.001) -> ClassifierRun:
     """Fit on labelled non-holdout rows; report held-out AUC of the model and
     of the rule score for comparison."""
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(

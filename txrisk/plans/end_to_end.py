@@ -13,7 +13,8 @@ from txrisk.operators import evaluation as EV
 from txrisk.plans import reports as RP
 from txrisk.plans.analysis import load_if_absent, run_risk_analysis
 from txrisk.settings import DEFAULT_RULES, RuleSet
-from txrisk.sources import store
+from txrisk.operators.synth import synthesize_transactions
+from txrisk.sources import csv_io, store
 from txrisk.sources.feed import type_records
 
 
@@ -29,9 +30,31 @@ def run(feed: DataFrame, output_dir: str, mode: str = "overwrite", rules: RuleSe
     in ``mode`` ('overwrite' or 'ignore'), score it, store the derived
     tables, write the report and chart datasets, and return their locations,
     the duration and a one-row summary."""
-    spark = feed.sparkSession
+    return _score_and_report(type_records(feed), output_dir, mode, rules, time.monotonic())
+
+
+def run_synthetic(
+    spark,
+    output_dir: str,
+    num_transactions: int = 1000,
+    fraud_ratio: float = 0.05,
+    seed: int = 42,
+    mode: str = "overwrite",
+    rules: RuleSet = DEFAULT_RULES,
+) -> RunResult:
+    """Generate a labelled table, export it as CSV, load the CSV with the
+    declared schema, then score and report as :func:`run` does."""
     start = time.monotonic()
-    txns_path = load_if_absent(type_records(feed), f"{output_dir}/transactions", mode=mode)
+    generated = synthesize_transactions(spark, num_transactions, fraud_ratio, seed)
+    csv_path = csv_io.write_csv(generated, f"{output_dir}/generated_csv")
+    result = _score_and_report(csv_io.read_csv(spark, csv_path), output_dir, mode, rules, start)
+    result.outputs["generated_csv"] = csv_path
+    return result
+
+
+def _score_and_report(rows: DataFrame, output_dir: str, mode: str, rules: RuleSet, start: float) -> RunResult:
+    spark = rows.sparkSession
+    txns_path = load_if_absent(rows, f"{output_dir}/transactions", mode=mode)
     txns = store.read_back(spark, txns_path)
     tables = run_risk_analysis(spark, txns, f"{output_dir}/derived", rules, show_summaries=False)
     scored = store.read_back(spark, tables.assessment)

@@ -33,15 +33,20 @@ def merge_feed(target: DataFrame, valid: DataFrame) -> DataFrame:
     repeats included; winners with new ids are added. Merging the same feed
     again changes nothing.
     """
-    winners = latest_per_id(valid)
+    return merge_winners(target, latest_per_id(valid))
+
+
+def merge_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """:func:`merge_feed` given the winning record per id (see
+    :func:`txrisk.sources.feed.latest_per_id`), so a job can materialise the
+    winners once and reuse them for the merge and the change set."""
     kept = lookup_join(target.select(*TRANSACTION_COLUMNS), winners.select("transaction_id"), "transaction_id", "left_anti")
     return kept.unionByName(winners.select(*TRANSACTION_COLUMNS))
 
 
-def changed_rows(target: DataFrame, valid: DataFrame) -> DataFrame:
+def changed_rows(target: DataFrame, winners: DataFrame) -> DataFrame:
     """Rows that the merge removes or adds: target rows whose id has a
-    winner, and the winners. Only account and time are kept."""
-    winners = latest_per_id(valid)
+    winner, and the winners themselves. Only account and time are kept."""
     ids = winners.select("transaction_id")
     removed = lookup_join(target.select("transaction_id", "account_number", "timestamp"), ids, "transaction_id", "left_semi")
     return removed.select("account_number", "timestamp").unionByName(winners.select("account_number", "timestamp"))
