@@ -141,8 +141,15 @@ class FeedStreamProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # parsed once, used by the quarantine and the ingest step
+        checked = FD.validate(batch).persist()
+        try:
+            self._process(spark, checked, batch_id)
+        finally:
+            checked.unpersist()
+
+    def _process(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
         lay = self.layout
-        checked = FD.validate(batch)
         _write_batch(FD.rejected_records(checked), lay, "quarantine", batch_id)
 
         # 2. first delivery per id, unless an earlier batch already had the id
