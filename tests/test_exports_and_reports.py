@@ -108,3 +108,12 @@ def test_text_formats(spark):
     out = df.select(T.money_text(F.col("a")).alias("m"), T.time_text(F.col("ts")).alias("t")).collect()
     assert [r["m"] for r in out] == ["$2.67", "$-0.12", "$1234567.50", None]
     assert [r["t"] for r in out] == ["2024-01-01 00:00:00", "2024-01-01 00:00:00.120000", None, "2024-03-10 02:30:00"]
+
+
+def test_csv_schema_inference_is_opt_in(spark, scratch):
+    df = spark.createDataFrame(TRICKY[:2], TRANSACTION_SCHEMA)
+    csv_io.write_csv(df, f"{scratch}/infer")
+    inferred = csv_io.read_csv(spark, f"{scratch}/infer", schema=None)
+    types = dict(inferred.dtypes)
+    assert types["amount"] == "double" and types["is_flagged"] == "boolean"
+    assert inferred.count() == 2

@@ -57,6 +57,8 @@ CASES = [
     (scoring.rule_rapid_transactions, scoring.RULE_RAPID_TRANSACTIONS_SQL),
     (scoring.risk_assessment, scoring.RISK_ASSESSMENT_SQL),
     (scoring.configurable_scoring, scoring.RISK_ASSESSMENT_SQL),
+    (reporting.rule_overlap_matrix, reporting.RULE_OVERLAP_MATRIX_SQL),
+    (accounts.account_velocity_profile, accounts.ACCOUNT_VELOCITY_PROFILE_SQL),
 ]
 
 

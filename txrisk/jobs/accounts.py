@@ -190,3 +190,22 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.daily_active_accounts(transactions(spark, data_dir))
+
+
+ACCOUNT_VELOCITY_PROFILE_SQL = """
+WITH v AS (""" + VELOCITY_SQL + """)
+SELECT account_number, count(*) AS transaction_count, max(tx_count_1h) AS max_tx_count_1h,
+       avg(tx_count_1h) AS avg_tx_count_1h,
+       count(*) FILTER (WHERE tx_count_1h >= 2) AS rows_at_2_or_more,
+       count(*) FILTER (WHERE tx_count_1h >= 3) AS rows_at_3_or_more,
+       count(*) FILTER (WHERE tx_count_1h >= 5) AS rows_at_5_or_more,
+       CAST(count(*) FILTER (WHERE tx_count_1h >= 3) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS rapid_share
+FROM v GROUP BY 1
+"""
+
+
+def account_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the spread of its trailing-hour counts, to tune the
+    rapid rule's minimum count."""
+    txns = transactions(spark, data_dir).select("transaction_id", "account_number", "timestamp")
+    return A.account_velocity_profile(V.trailing_count(txns, 3_600_000_000))

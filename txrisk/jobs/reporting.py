@@ -283,3 +283,35 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or new_run_dir(spark, "charts")
     store.write_table(long, f"{out}/chart_datasets", partition_by=["dataset"])
     return store.read_back(spark, f"{out}/chart_datasets").select("dataset", "label", "count", "avg_amount")
+
+
+RULE_OVERLAP_MATRIX_SQL = _SCORED + """
+, pairs AS (
+  SELECT * FROM (VALUES
+    (1, 'Large Amount', 'Large Amount'), (2, 'Large Amount', 'Odd Hours'),
+    (3, 'Large Amount', 'Suspicious Merchant'), (4, 'Large Amount', 'Rapid Transactions'),
+    (5, 'Odd Hours', 'Odd Hours'), (6, 'Odd Hours', 'Suspicious Merchant'),
+    (7, 'Odd Hours', 'Rapid Transactions'), (8, 'Suspicious Merchant', 'Suspicious Merchant'),
+    (9, 'Suspicious Merchant', 'Rapid Transactions'), (10, 'Rapid Transactions', 'Rapid Transactions')
+  ) p(pos, rule_a, rule_b)
+), fired AS (
+  SELECT p.rule_a, p.rule_b,
+         count(s.transaction_id) AS fired_count,
+         count(s.transaction_id) FILTER (WHERE s.known_fraud) AS fraud_fired_count
+  FROM pairs p LEFT JOIN scored s ON
+       (CASE p.rule_a WHEN 'Large Amount' THEN s.large_amount_flag WHEN 'Odd Hours' THEN s.odd_hours_flag
+                      WHEN 'Suspicious Merchant' THEN s.suspicious_merchant_flag ELSE s.rapid_tx_flag END)
+   AND (CASE p.rule_b WHEN 'Large Amount' THEN s.large_amount_flag WHEN 'Odd Hours' THEN s.odd_hours_flag
+                      WHEN 'Suspicious Merchant' THEN s.suspicious_merchant_flag ELSE s.rapid_tx_flag END)
+  GROUP BY p.rule_a, p.rule_b
+)
+SELECT rule_a, rule_b, fired_count, fraud_fired_count,
+       CASE WHEN fired_count = 0 THEN 0.0 ELSE CAST(fraud_fired_count AS DOUBLE) / CAST(fired_count AS DOUBLE) END AS fraud_share
+FROM fired
+"""
+
+
+def rule_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows where each rule and each pair of rules fire together, with the
+    known-fraud share among them."""
+    return EV.rule_overlap_matrix(_scored(spark, data_dir))

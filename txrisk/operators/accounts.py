@@ -156,3 +156,20 @@ def category_fraud_rates(scored: DataFrame, registry: DataFrame) -> DataFrame:
         ratio(F.col("known_fraud_count"), F.col("payment_count")).alias("fraud_rate"),
         "high_count",
     )
+
+
+def account_velocity_profile(counted: DataFrame) -> DataFrame:
+    """Per account, how its trailing-hour counts are spread: largest count,
+    mean count, rows at 2 or more, 3 or more (the rapid rule) and 5 or more,
+    and the share of rows the rapid rule flags. ``counted`` carries
+    ``tx_count_1h``; a partial aggregate, so busy accounts reduce map-side."""
+    c = F.col("tx_count_1h")
+    per = counted.groupBy("account_number").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.max(c).alias("max_tx_count_1h"),
+        F.avg(c).alias("avg_tx_count_1h"),
+        F.count_if(c >= 2).alias("rows_at_2_or_more"),
+        F.count_if(c >= 3).alias("rows_at_3_or_more"),
+        F.count_if(c >= 5).alias("rows_at_5_or_more"),
+    )
+    return per.withColumn("rapid_share", ratio(F.col("rows_at_3_or_more"), F.col("transaction_count")))

@@ -238,3 +238,39 @@ def is_true(c):
 
 def ratio(num, den):
     return _ratio(num, den)
+
+
+def rule_overlap_matrix(scored: DataFrame) -> DataFrame:
+    """For every rule and every pair of rules: rows where all of them fire,
+    how many of those are known fraud, and that share. Shows which rules
+    add detections and which only repeat another rule. One aggregation,
+    then unpivoted into ten rows."""
+    fraud = _is_true(F.col("known_fraud"))
+    flags = ("large_amount_flag", "odd_hours_flag", "suspicious_merchant_flag", "rapid_tx_flag")
+    pairs = [(i, j) for i in range(4) for j in range(i, 4)]
+    aggs = []
+    for i, j in pairs:
+        both = F.col(flags[i]) & F.col(flags[j])
+        aggs.append(F.count_if(both).alias(f"_b{i}{j}"))
+        aggs.append(F.count_if(both & fraud).alias(f"_f{i}{j}"))
+    one = scored.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(RULE_NAMES[i]).alias("rule_a"),
+                    F.lit(RULE_NAMES[j]).alias("rule_b"),
+                    F.col(f"_b{i}{j}").alias("fired_count"),
+                    F.col(f"_f{i}{j}").alias("fraud_fired_count"),
+                )
+                for i, j in pairs
+            ]
+        )
+    )
+    return one.select(rows.alias("r")).select(
+        F.col("r.rule_a").alias("rule_a"),
+        F.col("r.rule_b").alias("rule_b"),
+        F.col("r.fired_count").alias("fired_count"),
+        F.col("r.fraud_fired_count").alias("fraud_fired_count"),
+        _ratio(F.col("r.fraud_fired_count"), F.col("r.fired_count")).alias("fraud_share"),
+    )

@@ -37,5 +37,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with the declared
-    schema. Multi-line parsing keeps values with embedded line breaks."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL).option("emptyValue", "").option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    schema. Multi-line parsing keeps values with embedded line breaks.
+
+    ``schema=None`` infers column types from the text instead (an extra pass
+    over the files; inferred timestamps follow the session's timestamp type),
+    which suits a first look at an unknown file, not production loads."""
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", "true")
+    if schema is None:
+        return reader.option("inferSchema", "true").option("nullValue", "").csv(path)
+    return reader.schema(schema).option("nullValue", _READ_NULL).option("mode", "FAILFAST").csv(path)
