@@ -58,6 +58,10 @@ CASES = [
     (scoring.risk_assessment, scoring.RISK_ASSESSMENT_SQL),
     (scoring.configurable_scoring, scoring.RISK_ASSESSMENT_SQL),
     (reporting.rule_overlap_matrix, reporting.RULE_OVERLAP_MATRIX_SQL),
+    (scoring.clean_and_score, scoring.CLEAN_AND_SCORE_SQL),
+    (reporting.top_alerts, reporting.TOP_ALERTS_SQL),
+    (reporting.explained_alerts, reporting.EXPLAINED_ALERTS_SQL),
+    (tables.preview_transactions, tables.PREVIEW_TRANSACTIONS_SQL),
     (accounts.account_velocity_profile, accounts.ACCOUNT_VELOCITY_PROFILE_SQL),
 ]
 

@@ -84,6 +84,22 @@ FROM scored WHERE risk_level = 'HIGH'
 ORDER BY alert_rank LIMIT 10
 """
 
+EXPLAINED_ALERTS_SQL = "WITH top AS (" + TOP_ALERTS_SQL + """)
+SELECT alert_rank, substr(transaction_id, 1, 8) || '...' AS short_id,
+       strftime(timestamp, '%Y-%m-%d %H:%M:%S')
+         || CASE WHEN microsecond(timestamp) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(microsecond(timestamp) % 1000000 AS VARCHAR), 6, '0') END AS time_text,
+       account_number, transaction_type,
+       '$' || printf('%.2f', amount) AS amount_text,
+       risk_score,
+       concat_ws(', ', CASE WHEN large_amount_flag THEN 'Large Amount' END,
+                       CASE WHEN odd_hours_flag THEN 'Odd Hours' END,
+                       CASE WHEN suspicious_merchant_flag THEN 'Suspicious Merchant' END,
+                       CASE WHEN rapid_tx_flag THEN 'Rapid Transactions' END) AS reasons,
+       CASE WHEN known_fraud THEN 'Yes' ELSE 'No' END AS known_fraud_text
+FROM top
+"""
+
 RULE_HIT_RATES_SQL = _SCORED + """
 , fired AS (
   SELECT 1 AS pos, 'Large Amount' AS rule_name, count(*) FILTER (WHERE large_amount_flag) AS fired_count,

@@ -124,6 +124,20 @@ SELECT transaction_id, account_number, timestamp, tx_count_1h, tx_count_1h >= 3
 FROM (""" + VELOCITY_SQL + """) v
 """
 
+# Codes trimmed and upper-cased (empty becomes null), exact repeats dropped,
+# then scored.
+CLEAN_AND_SCORE_SQL = RISK_ASSESSMENT_SQL.replace(
+    "  FROM account_txns\n",
+    """  FROM (SELECT DISTINCT transaction_id, timestamp,
+          nullif(upper(regexp_replace(account_number, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')), '') AS account_number,
+          nullif(upper(regexp_replace(transaction_type, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')), '') AS transaction_type,
+          amount,
+          nullif(upper(regexp_replace(merchant_code, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')), '') AS merchant_code,
+          nullif(upper(regexp_replace(recipient_account, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')), '') AS recipient_account,
+          is_flagged
+        FROM account_txns) standardized\n""",
+)
+
 SCORE_MERCHANT_CONTAINS_SQL = RISK_ASSESSMENT_SQL.replace(
     "starts_with(merchant_code, 'SUSPICIOUS')", "contains(merchant_code, 'SUSPICIOUS')"
 )
