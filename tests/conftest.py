@@ -73,12 +73,30 @@ def bag(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _plain(v):
+    v = _norm(v)
+    return float(v) if isinstance(v, float) else v
+
+
+def _sort_key(row):
+    # floats rounded coarsely for ordering only; None sorts first
+    return tuple((0, "") if v is None else (1, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(df, con, sql):
-    got = bag(df.collect())
-    want = bag(con.sql(sql).fetchall())
-    extra = list((got - want).elements())[:5]
-    missing = list((want - got).elements())[:5]
-    assert got == want, f"unexpected {extra}; missing {missing}"
+    """Same multiset of rows; doubles equal to 1e-9 relative, since
+    summation order differs between engines."""
+    got = sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_plain(v) for v in r) for r in con.sql(sql).fetchall()), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"row {g} differs from {w}"
 
 
 @pytest.fixture()

@@ -5,7 +5,7 @@ repeated keys)."""
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
-from txrisk.jobs import accounts, quality, reporting, scoring, tables
+from txrisk.jobs import accounts, feed, quality, reporting, scoring, tables
 
 CASES = [
     (accounts.account_totals, accounts.ACCOUNT_TOTALS_SQL),
@@ -24,6 +24,7 @@ CASES = [
     (reporting.daily_risk_trend, reporting.DAILY_RISK_TREND_SQL),
     (reporting.hourly_activity_profile, reporting.HOURLY_ACTIVITY_PROFILE_SQL),
     (reporting.type_level_matrix, reporting.TYPE_LEVEL_MATRIX_SQL),
+    (reporting.flag_combination_counts, reporting.FLAG_COMBINATION_COUNTS_SQL),
     (reporting.detection_outcomes, reporting.DETECTION_OUTCOMES_SQL),
     (reporting.detection_counts, reporting.DETECTION_COUNTS_SQL),
     (reporting.detection_metrics, reporting.DETECTION_METRICS_SQL),
@@ -62,6 +63,12 @@ CASES = [
     (reporting.top_alerts, reporting.TOP_ALERTS_SQL),
     (reporting.explained_alerts, reporting.EXPLAINED_ALERTS_SQL),
     (tables.preview_transactions, tables.PREVIEW_TRANSACTIONS_SQL),
+    (feed.ingest_feed, feed.INGEST_FEED_SQL),
+    (feed.parse_feed_with_rejects, feed.PARSE_FEED_WITH_REJECTS_SQL),
+    (feed.load_transactions_if_absent, feed.LOAD_TRANSACTIONS_IF_ABSENT_SQL),
+    (feed.merge_feed_into_transactions, feed.MERGE_FEED_INTO_TRANSACTIONS_SQL),
+    (feed.incremental_rescore, feed.INCREMENTAL_RESCORE_SQL),
+    (feed.end_to_end_run, feed.END_TO_END_RUN_SQL),
     (accounts.account_velocity_profile, accounts.ACCOUNT_VELOCITY_PROFILE_SQL),
 ]
 

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.jobs.scoring import RISK_ASSESSMENT_SQL
 from txrisk.operators.scoring import score
 from txrisk.plans import end_to_end
 from txrisk.plans import feed_merge as M
@@ -94,3 +95,97 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     result = end_to_end.run(feed(spark, data_dir), out, mode=mode)
     log.info("run outputs: %s; %.1f s", result.outputs, result.duration_seconds)
     return result.summary
+
+
+# Delivered records typed as the feed jobs type them: fields trimmed of
+# spaces, blanks null, id lower-cased, time, amount and label parsed from
+# their accepted forms.
+TYPED_FEED_SQL = r"""
+SELECT feed_offset, received_at, source_file,
+       lower(nullif(trim(transaction_id), '')) AS transaction_id,
+       CASE WHEN regexp_full_match(nullif(trim(timestamp), ''), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+                 AND TRY_CAST(substr(trim(timestamp), 18, 2) AS INTEGER) < 60
+            THEN try_cast(replace(replace(trim(timestamp), 'T', ' '), 'Z', '') AS TIMESTAMP)
+            WHEN regexp_full_match(nullif(trim(timestamp), ''), '\d{2}/\d{2}/\d{4} \d{2}:\d{2}')
+            THEN try_strptime(trim(timestamp), '%d/%m/%Y %H:%M') END AS timestamp,
+       nullif(trim(account_number), '') AS account_number,
+       nullif(trim(transaction_type), '') AS transaction_type,
+       CASE WHEN regexp_full_match(nullif(trim(amount), ''), '-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?')
+            THEN CAST(replace(trim(amount), ',', '') AS DOUBLE) END AS amount,
+       nullif(trim(merchant_code), '') AS merchant_code,
+       nullif(trim(recipient_account), '') AS recipient_account,
+       CASE WHEN lower(trim(is_flagged)) IN ('true', '1', 'yes') THEN true
+            WHEN lower(trim(is_flagged)) IN ('false', '0', 'no') THEN false END AS is_flagged
+FROM txn_feed
+"""
+
+INGEST_FEED_SQL = """
+SELECT feed_offset, transaction_id, timestamp, account_number, transaction_type, amount,
+       merchant_code, recipient_account, is_flagged
+FROM (""" + TYPED_FEED_SQL + """) typed
+"""
+
+CHECKED_FEED_SQL = """
+SELECT *, reject_reason IS NULL AS is_valid FROM (
+  SELECT feed_offset, received_at, source_file, transaction_id, timestamp, account_number,
+         upper(transaction_type) AS transaction_type, amount, merchant_code, recipient_account, is_flagged,
+         CASE WHEN transaction_id IS NULL THEN 'missing_id'
+              WHEN timestamp IS NULL THEN 'bad_timestamp'
+              WHEN account_number IS NULL THEN 'missing_account'
+              WHEN upper(transaction_type) IS NULL
+                OR upper(transaction_type) NOT IN ('DEPOSIT', 'WITHDRAWAL', 'TRANSFER', 'PAYMENT') THEN 'bad_type'
+              WHEN amount IS NULL THEN 'bad_amount' END AS reject_reason
+  FROM (""" + TYPED_FEED_SQL + """) typed
+) checked
+"""
+
+PARSE_FEED_WITH_REJECTS_SQL = """
+SELECT feed_offset, received_at, source_file, transaction_id, timestamp, account_number, transaction_type,
+       amount, merchant_code, recipient_account, is_flagged, is_valid, reject_reason
+FROM (""" + CHECKED_FEED_SQL + """) c
+"""
+
+LOAD_TRANSACTIONS_IF_ABSENT_SQL = """
+SELECT transaction_id, timestamp, account_number, transaction_type, amount, merchant_code,
+       recipient_account, is_flagged
+FROM (""" + TYPED_FEED_SQL + """) typed
+"""
+
+MERGE_FEED_INTO_TRANSACTIONS_SQL = """
+WITH valid AS (SELECT * FROM (""" + CHECKED_FEED_SQL + """) c WHERE is_valid),
+winners AS (
+  SELECT transaction_id, timestamp, account_number, transaction_type, amount, merchant_code,
+         recipient_account, is_flagged
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                     ORDER BY received_at DESC, feed_offset DESC) AS rn FROM valid) r
+  WHERE rn = 1
+)
+SELECT * FROM account_txns t
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.transaction_id = t.transaction_id)
+UNION ALL
+SELECT * FROM winners
+"""
+
+
+def _assessment_over(rows_sql: str) -> str:
+    """The risk assessment statement with its input table replaced."""
+    return RISK_ASSESSMENT_SQL.replace("  FROM account_txns\n", "  FROM (" + rows_sql + ") input_rows\n")
+
+
+INCREMENTAL_RESCORE_SQL = _assessment_over(MERGE_FEED_INTO_TRANSACTIONS_SQL)
+
+END_TO_END_RUN_SQL = (
+    "WITH scored AS ("
+    + _assessment_over(LOAD_TRANSACTIONS_IF_ABSENT_SQL)
+    + """)
+SELECT count(*) AS loaded_rows,
+       count(*) FILTER (WHERE risk_level = 'HIGH') AS high_count,
+       count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_count,
+       count(*) FILTER (WHERE risk_level = 'LOW') AS low_count,
+       count(*) FILTER (WHERE risk_level = 'HIGH' AND known_fraud) AS true_positives,
+       count(*) FILTER (WHERE risk_level <> 'HIGH' AND known_fraud) AS false_negatives,
+       count(*) FILTER (WHERE risk_level = 'HIGH' AND NOT known_fraud) AS false_positives,
+       count(*) FILTER (WHERE known_fraud IS NULL OR (NOT known_fraud AND risk_level <> 'HIGH')) AS true_negatives
+FROM scored
+"""
+)

@@ -38,7 +38,7 @@ from txrisk.operators.scoring import score
 from pyspark.sql.types import (
     BooleanType,
     DateType,
-    DoubleType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -84,7 +84,7 @@ def _sink_schemas() -> dict:
             [
                 StructField("date", DateType()),
                 StructField("transaction_count", LongType()),
-                StructField("amount_sum", DoubleType()),
+                StructField("amount_sum", DecimalType(38, 10)),
                 StructField("amount_count", LongType()),
             ]
         ),
@@ -200,7 +200,8 @@ class FeedStreamProcessor:
         _write_batch(changes, lay, "level_changes", batch_id)
         daily = new_rows.groupBy(F.to_date("timestamp").alias("date")).agg(
             F.count(F.lit(1)).alias("transaction_count"),
-            F.sum("amount").alias("amount_sum"),
+            # exact decimal sums, so the mean does not depend on batching
+            F.sum(F.col("amount").cast("decimal(38,10)")).alias("amount_sum"),
             F.count("amount").alias("amount_count"),
         )
         _write_batch(daily, lay, "daily_changes", batch_id)
@@ -261,7 +262,11 @@ def daily_volume(spark: SparkSession, layout: StreamLayout) -> DataFrame:
             F.sum("amount_sum").alias("_s"),
             F.sum("amount_count").alias("_n"),
         )
-        .select("date", "transaction_count", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_amount"))
+        .select(
+            "date",
+            "transaction_count",
+            F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n").cast("double")).alias("avg_amount"),
+        )
         .orderBy("date")
     )
 
