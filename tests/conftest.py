@@ -92,8 +92,12 @@ def _close(a, b):
 def assert_same_rows(df, con, sql):
     """Same multiset of rows; doubles equal to 1e-9 relative, since
     summation order differs between engines."""
-    got = sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=_sort_key)
-    want = sorted((tuple(_plain(v) for v in r) for r in con.sql(sql).fetchall()), key=_sort_key)
+    assert_rows_close(df.collect(), con.sql(sql).fetchall())
+
+
+def assert_rows_close(got_rows, want_rows):
+    got = sorted((tuple(_plain(v) for v in r) for r in got_rows), key=_sort_key)
+    want = sorted((tuple(_plain(v) for v in r) for r in want_rows), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"row {g} differs from {w}"

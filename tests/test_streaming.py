@@ -4,7 +4,7 @@ and restart in the middle of the deliveries."""
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import bag
+from tests.conftest import assert_rows_close, bag
 from txrisk.operators import evaluation as EV
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
@@ -53,8 +53,8 @@ def test_latest_scores_equal_batch_scoring(spark, streamed):
 def test_summaries_equal_batch(spark, streamed):
     layout, _, expected = streamed
     txns = expected.select("timestamp", "amount")
-    assert bag(FS.daily_volume(spark, layout).collect()) == bag(RP.daily_volume(txns).collect())
-    assert bag(FS.risk_level_summary(spark, layout).collect()) == bag(EV.risk_level_summary(expected).collect())
+    assert_rows_close(FS.daily_volume(spark, layout).collect(), RP.daily_volume(txns).collect())
+    assert_rows_close(FS.risk_level_summary(spark, layout).collect(), EV.risk_level_summary(expected).collect())
 
 
 def test_alerts_once_with_final_values(spark, streamed):
