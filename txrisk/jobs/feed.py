@@ -51,13 +51,22 @@ def load_transactions_if_absent(spark: SparkSession, data_dir: str, target: str
     return store.read_back(spark, path, TRANSACTION_SCHEMA)
 
 
+def _checked_winners(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Validate the feed once into ``<out>/checked_feed``, quarantine the
+    invalid records, and store and return the winning record per id."""
+    checked_path = store.write_table(FD.validate(feed(spark, data_dir)), f"{out}/checked_feed")
+    checked = store.read_back(spark, checked_path)
+    store.write_table(FD.rejected_records(checked), f"{out}/quarantine")
+    winners_path = store.write_table(FD.latest_per_id(FD.valid_records(checked)), f"{out}/winners")
+    return store.read_back(spark, winners_path, TRANSACTION_SCHEMA)
+
+
 def merge_feed_into_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the valid delivered records into the transactions table by id,
     the latest delivery winning; invalid records are quarantined."""
     out = output_dir or new_run_dir(spark, "merge")
-    checked = FD.validate(feed(spark, data_dir))
-    store.write_table(FD.rejected_records(checked), f"{out}/quarantine")
-    merged = M.merge_feed(transactions(spark, data_dir), FD.valid_records(checked))
+    winners = _checked_winners(spark, data_dir, out)
+    merged = M.merge_winners(transactions(spark, data_dir), winners)
     store.write_table(merged, f"{out}/transactions")
     return store.read_back(spark, f"{out}/transactions", TRANSACTION_SCHEMA)
 
@@ -77,10 +86,7 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | No
         store.write_table(score(target), stored_path)
     stored = store.read_back(spark, stored_path)
 
-    checked = FD.validate(feed(spark, data_dir))
-    store.write_table(FD.rejected_records(checked), f"{out}/quarantine")
-    winners_path = store.write_table(FD.latest_per_id(FD.valid_records(checked)), f"{out}/winners")
-    winners = store.read_back(spark, winners_path, TRANSACTION_SCHEMA)
+    winners = _checked_winners(spark, data_dir, out)
     merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")
     merged = store.read_back(spark, merged_path, TRANSACTION_SCHEMA)
     changes = M.changed_rows(target, winners)

@@ -37,16 +37,12 @@ def account_daily_totals(txns: DataFrame) -> DataFrame:
 
 
 def account_risk_profile(scored: DataFrame) -> DataFrame:
-    cols = level_count_columns()
+    c = level_count_columns()
     return scored.groupBy("account_number").agg(
-        cols[0],
-        cols[1],
-        cols[2],
-        cols[3],
+        *[c[n].alias(n) for n in ("transaction_count", "high_count", "medium_count", "low_count")],
         F.max("risk_score").alias("max_risk_score"),
         F.sum("risk_score").cast("bigint").alias("total_risk_score"),
-        cols[4],
-        cols[5],
+        *[c[n].alias(n) for n in ("known_fraud_count", "true_positive_count")],
     )
 
 
@@ -98,7 +94,7 @@ def rapid_accounts(counted: DataFrame) -> DataFrame:
 def account_type_risk_summary(scored: DataFrame, accounts: DataFrame) -> DataFrame:
     """Levels, fraud and detection per registered account type and status.
     Rows are first reduced to one per account, then looked up."""
-    per_account = scored.groupBy("account_number").agg(*level_count_columns())
+    per_account = scored.groupBy("account_number").agg(*[c.alias(n) for n, c in level_count_columns().items()])
     reg = accounts.select("account_number", "account_type", "status")
     joined = lookup_join(per_account, reg, "account_number", "left")
     summed = joined.groupBy("account_type", "status").agg(

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from txrisk.functions import rules as R
 from txrisk.settings import RULE_NAMES
 
-def _is_true(c):
+def is_true(c):
     """True only for a true value; false and null both give false."""
     return F.coalesce(c == F.lit(True), F.lit(False))
 
 
-def _ratio(num, den):
+def ratio(num, den):
     """num / den as a double, 0.0 when the denominator is 0."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
@@ -55,8 +55,8 @@ def with_metrics(confusion: DataFrame, target: float = 0.8) -> DataFrame:
     """Precision, recall, F1 (each 0.0 on a zero denominator) and the two
     strict verdicts against ``target``, from the four confusion counts."""
     tp, fn, fp = F.col("true_positives"), F.col("false_negatives"), F.col("false_positives")
-    p = _ratio(tp, tp + fp)
-    r = _ratio(tp, tp + fn)
+    p = ratio(tp, tp + fp)
+    r = ratio(tp, tp + fn)
     with_pr = confusion.withColumn("precision", p).withColumn("recall", r)
     pc, rc = F.col("precision"), F.col("recall")
     return (
@@ -96,18 +96,18 @@ def risk_level_summary(scored: DataFrame) -> DataFrame:
 
 def fraud_totals(txns: DataFrame, label: str = "is_flagged") -> DataFrame:
     total = F.count(F.lit(1))
-    fraud = F.count_if(_is_true(F.col(label)))
+    fraud = F.count_if(is_true(F.col(label)))
     return txns.agg(total.alias("total_transactions"), fraud.alias("known_fraud_count")).select(
         "total_transactions",
         "known_fraud_count",
-        _ratio(F.col("known_fraud_count") * F.lit(100), F.col("total_transactions")).alias("fraud_percentage"),
+        ratio(F.col("known_fraud_count") * F.lit(100), F.col("total_transactions")).alias("fraud_percentage"),
     )
 
 
 def rule_hit_rates(scored: DataFrame) -> DataFrame:
     """One row per rule: how often it fires and how often a firing row is
     known fraud. One aggregate pass, then the row is unpivoted."""
-    fraud = _is_true(F.col("known_fraud"))
+    fraud = is_true(F.col("known_fraud"))
     flags = ("large_amount_flag", "odd_hours_flag", "suspicious_merchant_flag", "rapid_tx_flag")
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(fraud).alias("_fraud")]
     for i, f in enumerate(flags):
@@ -134,10 +134,10 @@ def rule_hit_rates(scored: DataFrame) -> DataFrame:
     return per_rule.select(
         F.col("r.rule_name").alias("rule_name"),
         fired.alias("fired_count"),
-        _ratio(fired * F.lit(100), F.col("_rows")).alias("fired_percentage"),
+        ratio(fired * F.lit(100), F.col("_rows")).alias("fired_percentage"),
         hit.alias("fraud_fired_count"),
-        _ratio(hit, fired).alias("rule_precision"),
-        _ratio(hit, F.col("_fraud")).alias("rule_recall"),
+        ratio(hit, fired).alias("rule_precision"),
+        ratio(hit, F.col("_fraud")).alias("rule_recall"),
     )
 
 
@@ -146,7 +146,7 @@ def score_threshold_curve(scored: DataFrame) -> DataFrame:
     occurs. Rows are first reduced to one per distinct score (at most one per
     combination of the four flags), so the cumulative window runs over a
     handful of rows."""
-    fraud = _is_true(F.col("known_fraud"))
+    fraud = is_true(F.col("known_fraud"))
     per_score = scored.groupBy("risk_score").agg(
         F.count_if(fraud).alias("_pos"), F.count_if(~fraud).alias("_neg")
     )
@@ -167,13 +167,13 @@ def score_threshold_curve(scored: DataFrame) -> DataFrame:
         fp.cast("bigint").alias("false_positives"),
         (F.col("_p") - tp).cast("bigint").alias("false_negatives"),
         (F.col("_n") - fp).cast("bigint").alias("true_negatives"),
-        _ratio(tp, tp + fp).alias("precision"),
-        _ratio(tp, F.col("_p")).alias("recall"),
+        ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, F.col("_p")).alias("recall"),
     ).orderBy("threshold")
 
 
 def flag_combination_counts(scored: DataFrame) -> DataFrame:
-    fraud = _is_true(F.col("known_fraud"))
+    fraud = is_true(F.col("known_fraud"))
     return scored.groupBy(
         "large_amount_flag",
         "odd_hours_flag",
@@ -190,23 +190,24 @@ def type_level_matrix(scored: DataFrame) -> DataFrame:
 
 def _level_counts():
     lvl = F.col("risk_level")
-    fraud = _is_true(F.col("known_fraud"))
-    return [
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.count_if(lvl == "HIGH").alias("high_count"),
-        F.count_if(lvl == "MEDIUM").alias("medium_count"),
-        F.count_if(lvl == "LOW").alias("low_count"),
-        F.count_if(fraud).alias("known_fraud_count"),
-        F.count_if((lvl == "HIGH") & fraud).alias("true_positive_count"),
-    ]
+    fraud = is_true(F.col("known_fraud"))
+    return {
+        "transaction_count": F.count(F.lit(1)),
+        "high_count": F.count_if(lvl == "HIGH"),
+        "medium_count": F.count_if(lvl == "MEDIUM"),
+        "low_count": F.count_if(lvl == "LOW"),
+        "known_fraud_count": F.count_if(fraud),
+        "true_positive_count": F.count_if((lvl == "HIGH") & fraud),
+    }
 
 
 def daily_risk_trend(scored: DataFrame) -> DataFrame:
-    return scored.groupBy(F.to_date("timestamp").alias("date")).agg(*_level_counts()).orderBy("date")
+    counts = [c.alias(name) for name, c in _level_counts().items()]
+    return scored.groupBy(F.to_date("timestamp").alias("date")).agg(*counts).orderBy("date")
 
 
 def hourly_activity_profile(scored: DataFrame) -> DataFrame:
-    fraud = _is_true(F.col("known_fraud"))
+    fraud = is_true(F.col("known_fraud"))
     return (
         scored.groupBy(F.hour("timestamp").cast("int").alias("hour"))
         .agg(
@@ -220,32 +221,24 @@ def hourly_activity_profile(scored: DataFrame) -> DataFrame:
             "transaction_count",
             "avg_amount",
             "known_fraud_count",
-            _ratio(F.col("known_fraud_count"), F.col("transaction_count")).alias("fraud_rate"),
+            ratio(F.col("known_fraud_count"), F.col("transaction_count")).alias("fraud_rate"),
             "high_count",
         )
         .orderBy("hour")
     )
 
 
-def level_count_columns():
-    """Aggregates shared by the per-group risk profiles."""
+def level_count_columns() -> dict:
+    """Aggregates shared by the per-group risk profiles, by output name."""
     return _level_counts()
 
 
-def is_true(c):
-    return _is_true(c)
-
-
-def ratio(num, den):
-    return _ratio(num, den)
-
-
 def rule_overlap_matrix(scored: DataFrame) -> DataFrame:
     """For every rule and every pair of rules: rows where all of them fire,
     how many of those are known fraud, and that share. Shows which rules
     add detections and which only repeat another rule. One aggregation,
     then unpivoted into ten rows."""
-    fraud = _is_true(F.col("known_fraud"))
+    fraud = is_true(F.col("known_fraud"))
     flags = ("large_amount_flag", "odd_hours_flag", "suspicious_merchant_flag", "rapid_tx_flag")
     pairs = [(i, j) for i in range(4) for j in range(i, 4)]
     aggs = []
@@ -272,5 +265,5 @@ def rule_overlap_matrix(scored: DataFrame) -> DataFrame:
         F.col("r.rule_b").alias("rule_b"),
         F.col("r.fired_count").alias("fired_count"),
         F.col("r.fraud_fired_count").alias("fraud_fired_count"),
-        _ratio(F.col("r.fraud_fired_count"), F.col("r.fired_count")).alias("fraud_share"),
+        ratio(F.col("r.fraud_fired_count"), F.col("r.fired_count")).alias("fraud_share"),
     )

@@ -19,13 +19,17 @@ def export_csv(txns: DataFrame, path: str) -> DataFrame:
 
 def export_by_date(scored: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write scored rows partitioned by ``event_date``; a rerun replaces only
-    the dates it writes. Rows are sorted by date within each task (no extra
-    shuffle), so each task writes one file per date it holds and no single
-    task has to carry a whole day."""
+    the dates it writes.
+
+    Rows are range-partitioned by date and then id before the write, so each
+    task holds a contiguous stretch of dates and writes few, large files; a
+    busy day is split across several tasks because the range boundaries can
+    fall inside a date."""
     spark: SparkSession = scored.sparkSession
     dated = scored.withColumn("event_date", F.to_date("timestamp"))
     (
-        dated.sortWithinPartitions("event_date")
+        dated.repartitionByRange("event_date", "transaction_id")
+        .sortWithinPartitions("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

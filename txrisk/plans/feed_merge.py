@@ -18,6 +18,7 @@ from txrisk.functions.calendar import epoch_micros
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS
+from txrisk.session import checkpoint
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources.feed import latest_per_id
 
@@ -72,7 +73,10 @@ def incremental_rescore(
     keys = ["_cell_acct", "_cell_bucket"]
     touched = _cell(changes, w).select(*keys)
     timed = touched.where(F.col("_cell_bucket") != _NO_TIME_BUCKET)
-    affected = touched.unionByName(timed.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
+    # the affected cells feed three joins; materialise them once
+    affected = checkpoint(
+        touched.unionByName(timed.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
+    )
     # cells whose rows are needed: the affected cells and the bucket before
     # each, which holds the trailing window of the affected cell's rows
     timed_affected = affected.where(F.col("_cell_bucket") != _NO_TIME_BUCKET)
