@@ -79,19 +79,25 @@ def data_quality_summary(df: DataFrame) -> DataFrame:
 
 def duplicate_id_report(df: DataFrame) -> DataFrame:
     """Ids occurring in more than one row, with the number of distinct
-    versions among them. Identical rows are first collapsed into one row
-    with a multiplicity, so even a much-repeated id reaches the per-id
-    aggregate as a few version rows."""
-    versions = df.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy("transaction_id")
-        .agg(
-            F.sum("_copies").cast("bigint").alias("row_count"),
-            F.count(F.lit(1)).cast("bigint").alias("version_count"),
-            F.min("timestamp").alias("min_timestamp"),
-            F.max("timestamp").alias("max_timestamp"),
-        )
-        .where(F.col("row_count") > 1)
+    versions among them.
+
+    Only the id column is shuffled to find the repeated ids (with map-side
+    counting); the full rows of those few ids are then picked out by a
+    semi-join and collapsed into versions, so the wide rows of the vast
+    majority of unique ids never cross the network."""
+    repeated = (
+        df.groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("transaction_id")
+    )
+    rows = lookup_join(df.select(*TRANSACTION_COLUMNS), repeated, "transaction_id", "left_semi")
+    versions = rows.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("transaction_id").agg(
+        F.sum("_copies").cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).cast("bigint").alias("version_count"),
+        F.min("timestamp").alias("min_timestamp"),
+        F.max("timestamp").alias("max_timestamp"),
     )
 
 
@@ -134,8 +140,16 @@ def unknown_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def inactive_account_activity(df: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions on registered accounts that were not yet open, or are
-    closed or frozen; the first matching reason is given."""
-    reg = accounts.select("account_number", "status", "opened_on")
+    closed or frozen; the first matching reason is given.
+
+    Only registry rows that can give a reason take part: closed or frozen
+    accounts, and accounts opened after the earliest transaction date (one
+    scalar aggregate). That usually shrinks the registry enough to broadcast."""
+    first_day = df.agg(F.min(F.to_date("timestamp"))).first()[0]
+    can_flag = F.col("status").isin("CLOSED", "FROZEN")
+    if first_day is not None:
+        can_flag = can_flag | (F.col("opened_on") > F.lit(first_day))
+    reg = accounts.where(can_flag).select("account_number", "status", "opened_on")
     joined = lookup_join(
         df.select("transaction_id", "timestamp", "account_number", "transaction_type", "amount"),
         reg,
