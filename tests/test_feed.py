@@ -60,7 +60,7 @@ TEXT_CASES = [
 ]
 
 
-def test_parsers_match_reference_rules(spark):
+def test_parsers_match_plain_python_rules(spark):
     rows = [(i, dt.datetime(2024, 1, 1), "f", None, c, None, None, c, None, None, c) for i, c in enumerate(TEXT_CASES)]
     df = spark.createDataFrame(rows, FEED_SCHEMA)
     got = {r["feed_offset"]: r for r in FD.type_records(df).collect()}

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("txrisk")
 
-# Largest registry, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest registry, in rows, that is broadcast to every task. Registry rows
+# used in lookups carry a key and two or three short fields (tens of bytes),
+# so this bounds a broadcast to some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

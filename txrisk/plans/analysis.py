@@ -92,6 +92,7 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     from pyspark.sql import Window
 
     order = [F.asc_nulls_last("timestamp"), F.asc("transaction_id"), F.asc_nulls_last("amount")]
+    # a distributed top-n; the numbering window then sees only n rows
     top = df.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int").alias("row_number"), *df.columns

@@ -287,6 +287,7 @@ def high_risk_alerts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 def risk_level_summary(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     df = _read_sink(spark, layout, "level_changes")
     counts = df.groupBy("risk_level").agg(F.sum("delta").cast("bigint").alias("count")).where(F.col("count") > 0)
+    # the total runs over the at most three level rows
     total = F.sum("count").over(Window.partitionBy(F.lit(0)))
     return counts.select(
         "risk_level", "count", ratio(F.col("count") * F.lit(100), total).alias("percentage")
