@@ -92,3 +92,19 @@ def test_classifier_beats_chance_on_held_out_rows(spark):
     probs = scored.agg(F.min("fraud_probability"), F.max("fraud_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     assert scored.count() == features.count()
+
+
+def test_model_and_rule_curves(spark):
+    import os
+
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    run = C.train(features, max_iter=10)
+    curve = C.compare_with_rules(C.apply_model(run.model, features)).collect()
+    model = sorted((r for r in curve if r["method"] == "model"), key=lambda r: r["threshold"])
+    rules = sorted((r for r in curve if r["method"] == "rules"), key=lambda r: r["threshold"])
+    assert len(model) == len(C.PROBABILITY_CUTOFFS) and len(rules) == len(C.rule_score_cutoffs())
+    for rows in (model, rules):
+        recalls = [r["recall"] for r in rows]
+        assert recalls == sorted(recalls, reverse=True)
+        assert len({r["true_positives"] + r["false_negatives"] for r in rows}) == 1

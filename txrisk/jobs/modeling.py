@@ -29,3 +29,11 @@ def inject_bursts(
 ) -> DataFrame:
     """The transactions plus seeded rapid-succession bursts of labelled fraud."""
     return B.inject_bursts(transactions(spark, data_dir), bursts, rows_per_burst, gap_minutes, seed)
+
+
+def model_vs_rules_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision and recall of the learned classifier at probability
+    cut-offs next to those of the rule score at its possible cut-offs."""
+    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    run = C.train(features)
+    return C.compare_with_rules(checkpoint(C.apply_model(run.model, features)))

@@ -104,3 +104,59 @@ def apply_model(model: LogisticRegressionModel, features: DataFrame) -> DataFram
         vector_to_array("probability")[1].alias("fraud_probability"),
         "in_holdout",
     )
+
+
+# Probability cut-offs at which the model is compared with the rules.
+PROBABILITY_CUTOFFS = tuple(round(0.05 * i, 2) for i in range(1, 20))
+
+
+def rule_score_cutoffs(rules: RuleSet = DEFAULT_RULES) -> tuple:
+    """Every positive score the weights can produce: the sums over the
+    non-empty subsets of the four weights."""
+    w = (rules.weight_large, rules.weight_odd, rules.weight_suspicious, rules.weight_rapid)
+    return tuple(sorted({sum(w[i] for i in range(4) if mask >> i & 1) for mask in range(1, 16)}))
+
+
+def compare_with_rules(
+    model_scored: DataFrame, cutoffs=PROBABILITY_CUTOFFS, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
+    """Precision and recall on held-out labelled rows of the model's
+    probability at fixed cut-offs and of the rule score at each score that
+    occurs, in one long table. Each method is one aggregation pass whose
+    single row is unpivoted, so no labelled row is gathered anywhere."""
+    held = model_scored.where(F.col("in_holdout") & F.col("known_fraud").isNotNull())
+    fraud = F.col("known_fraud")
+
+    def curve(method: str, score: str, cuts) -> DataFrame:
+        aggs = [F.count_if(fraud).alias("_pos")]
+        for i, c in enumerate(cuts):
+            hit = F.col(score) >= F.lit(c)
+            aggs.append(F.count_if(hit & fraud).alias(f"_tp{i}"))
+            aggs.append(F.count_if(hit & ~fraud).alias(f"_fp{i}"))
+        one = held.agg(*aggs)
+        rows = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(float(c)).alias("threshold"),
+                        F.col(f"_tp{i}").alias("tp"),
+                        F.col(f"_fp{i}").alias("fp"),
+                    )
+                    for i, c in enumerate(cuts)
+                ]
+            )
+        )
+        tp, fp, pos = F.col("r.tp"), F.col("r.fp"), F.col("_pos")
+        return one.select("_pos", rows.alias("r")).select(
+            F.lit(method).alias("method"),
+            F.col("r.threshold").alias("threshold"),
+            tp.alias("true_positives"),
+            fp.alias("false_positives"),
+            (pos - tp).alias("false_negatives"),
+            F.when(tp + fp == 0, F.lit(0.0)).otherwise(tp / (tp + fp)).alias("precision"),
+            F.when(pos == 0, F.lit(0.0)).otherwise(tp / pos).alias("recall"),
+        )
+
+    return curve("model", "fraud_probability", cutoffs).unionByName(
+        curve("rules", "risk_score", rule_score_cutoffs(rules))
+    )
