@@ -15,9 +15,12 @@ operations:
 5. append per-level count changes (each updated row leaves its previous
    level and joins its new one) and per-day volume changes.
 
-Every sink is a Parquet folder partitioned by ``batch_id``; each batch
-overwrites only its own partition, and earlier state is read with
-``batch_id < current``. A batch re-run after a failure therefore replaces
+Every sink is a Parquet folder partitioned by ``batch_id`` (and, for the
+ingested, scored and alert sinks, by event date); each batch overwrites only
+its own partition, and earlier state is read with ``batch_id < current``.
+Reads of earlier rows, scores and alerts are pruned to the event dates the
+batch touches, so a batch's work follows its own size, not the history's;
+only the id check of step 2 reads one column of the whole ingested sink. A batch re-run after a failure therefore replaces
 its partial output, and the checkpoint makes a restarted query continue with
 the next unprocessed files, so nothing is lost or repeated.
 """
@@ -75,10 +78,11 @@ def _sink_schemas() -> dict:
                 StructField("risk_score", IntegerType()),
                 StructField("risk_level", StringType()),
                 StructField("tx_count_1h", LongType()),
+                StructField("event_date", DateType()),
             ]
         ),
-        "rapid_alerts": _ddl(alert),
-        "high_alerts": _ddl(alert),
+        "rapid_alerts": _ddl(alert + [StructField("event_date", DateType())]),
+        "high_alerts": _ddl(alert + [StructField("event_date", DateType())]),
         "level_changes": _ddl([StructField("risk_level", StringType()), StructField("delta", LongType())]),
         "daily_changes": _ddl(
             [
@@ -166,27 +170,30 @@ class FeedStreamProcessor:
         touched = _cells(new_rows, w).select(*keys)
         affected = touched.unionByName(touched.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
         needed = affected.unionByName(affected.withColumn("_cell_bucket", F.col("_cell_bucket") - 1)).distinct()
-        # dates the needed cells span, to prune the ingested sink by partition
+        # dates the needed cells span, to prune the date-partitioned sinks
         dates = [r[0] for r in new_rows.select("event_date").distinct().collect()]
         span = sorted({d + delta for d in dates for delta in (-_DAY, datetime.timedelta(0), _DAY)})
-        ingested = _read_sink(spark, lay, "ingested").where(F.col("batch_id") <= batch_id)
-        ingested = ingested.where(F.col("event_date").isin(span)) if span else ingested.where(F.lit(False))
+        ingested = self._within(_read_sink(spark, lay, "ingested").where(F.col("batch_id") <= batch_id), span)
         inputs = _cells(ingested, w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS)
         rescored = (
             _cells(score(inputs, self.rules, keep_count=True), w)
             .join(affected, keys, "left_semi")
             .select(*ASSESSMENT_COLUMNS, "tx_count_1h")
         )
-        _write_batch(rescored, lay, "scored", batch_id)
-        updated = _read_sink(spark, lay, "scored").where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = _read_sink(spark, lay, "scored", before=batch_id)
+        dated = F.to_date("timestamp").alias("event_date")
+        _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
+        updated = (
+            _read_sink(spark, lay, "scored").where(F.col("batch_id") == batch_id).drop("batch_id", "event_date")
+        )
+        # earlier versions of the updated rows share their dates: prune by them
+        earlier = self._within(_read_sink(spark, lay, "scored", before=batch_id), span)
 
         # 4. first-time alerts
         for sink, cond in (("rapid_alerts", F.col("rapid_tx_flag")), ("high_alerts", F.col("risk_level") == "HIGH")):
-            fresh = updated.where(cond).select("transaction_id", "account_number", "timestamp")
-            before = _read_sink(spark, lay, sink, before=batch_id)
+            fresh = updated.where(cond).select("transaction_id", "account_number", "timestamp", dated)
+            before = self._within(_read_sink(spark, lay, sink, before=batch_id), span)
             fresh = fresh.join(before.select("transaction_id"), "transaction_id", "left_anti")
-            _write_batch(fresh, lay, sink, batch_id)
+            _write_batch(fresh, lay, sink, batch_id, partition_by=["event_date"])
 
         # 5. level and volume changes
         plus = updated.groupBy("risk_level").agg(F.count(F.lit(1)).alias("delta"))
@@ -207,6 +214,12 @@ class FeedStreamProcessor:
         _write_batch(daily, lay, "daily_changes", batch_id)
 
 
+    @staticmethod
+    def _within(df: DataFrame, dates) -> DataFrame:
+        """Rows of the given event-date partitions only."""
+        return df.where(F.col("event_date").isin(dates)) if dates else df.where(F.lit(False))
+
+
 def start(
     spark: SparkSession,
     delivery_folder: str,
