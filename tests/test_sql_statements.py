@@ -38,6 +38,7 @@ CASES = [
     (reporting.dashboard_datasets, reporting.DASHBOARD_DATASETS_SQL),
     (tables.run_risk_analysis, scoring.RISK_ASSESSMENT_SQL),
     (tables.export_transactions_csv, tables.EXPORT_TRANSACTIONS_CSV_SQL),
+    (tables.scored_export_by_date, tables.SCORED_EXPORT_BY_DATE_SQL),
     (tables.table_schema, tables.TABLE_SCHEMA_SQL),
     (quality.deduplicate_transactions, quality.DEDUPLICATE_TRANSACTIONS_SQL),
     (quality.standardize_codes, quality.STANDARDIZE_CODES_SQL),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.jobs.scoring import RISK_ASSESSMENT_SQL
 from txrisk.operators.scoring import score
 from txrisk.plans import analysis as AN
 from txrisk.plans import export as EX
@@ -26,6 +27,8 @@ FROM duckdb_columns() WHERE table_name = 'account_txns'
 
 EXPORT_TRANSACTIONS_CSV_SQL = "SELECT * FROM account_txns"
 
+SCORED_EXPORT_BY_DATE_SQL = "SELECT *, CAST(timestamp AS DATE) AS event_date FROM (" + RISK_ASSESSMENT_SQL + ") scored"
+
 # The default analyst query: detection outcome counts per registered account type.
 DEFAULT_ADHOC_QUERY = """
 SELECT b.account_type, a.risk_level, count(*) AS transactions,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import epoch_micros
+from txrisk.functions.hashing import draw, uuid_text
 from txrisk.schema import TRANSACTION_COLUMNS
 
 # Merchant categories of ordinary payments.
@@ -19,18 +20,6 @@ MERCHANT_CATEGORIES = ("RETAIL", "GROCERY", "DINING", "TRAVEL", "ENTERTAINMENT",
 BURST_TYPES = ("WITHDRAWAL", "TRANSFER", "PAYMENT")
 
 
-def _draw(seed: int, *parts, n: int):
-    """A deterministic integer in [0, n) from the seed and the given columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(n))
-
-
-def _uuid_text(*parts):
-    h = F.md5(F.concat_ws(":", *[p.cast("string") for p in parts]))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
-
-
 def inject_bursts(
     txns: DataFrame,
     bursts: int = 10,
@@ -85,21 +74,21 @@ def inject_bursts(
     with_acct = slotted.join(F.broadcast(slots), "_slot", "inner")
 
     room = max(t1 - t0 - burst_len_us, 0)
-    start_draw = _draw(seed, F.col("_burst"), F.lit("start"), n=1_000_000_007)
+    start_draw = draw(seed, F.col("_burst"), F.lit("start"), n=1_000_000_007)
     offset = (start_draw.cast("double") / F.lit(1_000_000_007.0) * F.lit(float(room))).cast("bigint")
     start = F.timestamp_add("MICROSECOND", F.lit(t0) + offset, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     ts = F.timestamp_add("MINUTE", F.col("_i") * F.lit(gap_minutes), start)
-    tx_type = F.element_at(F.array(*[F.lit(t) for t in BURST_TYPES]), (_draw(seed, F.col("_burst"), F.col("_i"), F.lit("type"), n=3) + 1).cast("int"))
-    amount = F.round(F.lit(100.0) + _draw(seed, F.col("_burst"), F.col("_i"), F.lit("amount"), n=90_001).cast("double") / F.lit(100.0), 2)
+    tx_type = F.element_at(F.array(*[F.lit(t) for t in BURST_TYPES]), (draw(seed, F.col("_burst"), F.col("_i"), F.lit("type"), n=3) + 1).cast("int"))
+    amount = F.round(F.lit(100.0) + draw(seed, F.col("_burst"), F.col("_i"), F.lit("amount"), n=90_001).cast("double") / F.lit(100.0), 2)
     category = F.element_at(
         F.array(*[F.lit(c) for c in MERCHANT_CATEGORIES]),
-        (_draw(seed, F.col("_burst"), F.col("_i"), F.lit("cat"), n=len(MERCHANT_CATEGORIES)) + 1).cast("int"),
+        (draw(seed, F.col("_burst"), F.col("_i"), F.lit("cat"), n=len(MERCHANT_CATEGORIES)) + 1).cast("int"),
     )
-    merchant = F.concat(category, F.lit("-"), F.lpad(_draw(seed, F.col("_burst"), F.col("_i"), F.lit("code"), n=10_000).cast("string"), 4, "0"))
-    other = F.concat(F.lit("ACCT-"), F.lpad(_draw(seed, F.col("_burst"), F.col("_i"), F.lit("to"), n=100_000_000).cast("string"), 8, "0"))
+    merchant = F.concat(category, F.lit("-"), F.lpad(draw(seed, F.col("_burst"), F.col("_i"), F.lit("code"), n=10_000).cast("string"), 4, "0"))
+    other = F.concat(F.lit("ACCT-"), F.lpad(draw(seed, F.col("_burst"), F.col("_i"), F.lit("to"), n=100_000_000).cast("string"), 8, "0"))
     recipient = F.when(other == F.col("account_number"), F.concat(F.col("account_number"), F.lit("-2"))).otherwise(other)
     injected = with_acct.select(
-        _uuid_text(F.lit(seed), F.col("_burst"), F.col("_i")).alias("transaction_id"),
+        uuid_text(F.lit(seed), F.col("_burst"), F.col("_i")).alias("transaction_id"),
         ts.alias("timestamp"),
         F.col("account_number"),
         tx_type.alias("transaction_type"),

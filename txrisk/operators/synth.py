@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.hashing import uuid_text
 from txrisk.operators.bursts import MERCHANT_CATEGORIES
 from txrisk.schema import TRANSACTION_COLUMNS
 
@@ -108,10 +109,7 @@ def synthesize_transactions(
         base_ts,
     )
     ts = F.when(is_fraud & (scenario == "odd_hours_activity"), odd_ts).otherwise(base_ts)
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")))
-    tx_id = F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
+    tx_id = uuid_text(F.lit(seed), F.col("id"))
     typed = rows.withColumn("_type", tx_type)
     return typed.select(
         tx_id.alias("transaction_id"),
