@@ -59,7 +59,7 @@ def test_export_by_date_replaces_only_written_dates(spark, scratch):
     assert {r["event_date"] for r in second.collect()} == {dt.date(2024, 1, d) for d in (1, 2, 3)} | {None}
 
 
-# Six alerts of a published sample report: time, type, amount, score, reasons.
+# Six high-risk alerts with known scores and fired rules: time, type, amount, score, reasons.
 GOLDEN = [
     (dt.datetime(2025, 1, 30, 2, 31, 27, 867541), "PAYMENT", 2672.35, 65, "Odd Hours, Suspicious Merchant"),
     (dt.datetime(2024, 12, 28, 1, 28, 58, 867541), "TRANSFER", 74335.19, 55, "Large Amount, Odd Hours"),

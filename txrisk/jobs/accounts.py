@@ -11,6 +11,7 @@ from txrisk.operators import approx as AP
 from txrisk.operators import velocity as V
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
+from txrisk.session import checkpoint
 from txrisk.sources.tables import bank_accounts, merchant_registry, transactions
 
 _SCORED = "WITH scored AS (" + RISK_ASSESSMENT_SQL + ")\n"
@@ -128,8 +129,12 @@ def amount_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     standard deviation. The per-type statistics are a partial aggregate with
     one row per type, joined back with a checked broadcast."""
     txns = transactions(spark, data_dir)
-    stats = txns.groupBy("transaction_type").agg(
-        F.avg("amount").alias("type_mean"), F.stddev_samp("amount").alias("type_stddev")
+    # one row per type, materialised once so its size check and the join
+    # do not aggregate the table twice
+    stats = checkpoint(
+        txns.groupBy("transaction_type").agg(
+            F.avg("amount").alias("type_mean"), F.stddev_samp("amount").alias("type_stddev")
+        )
     )
     # null-safe key so the null type forms its own group
     key = F.coalesce(F.concat(F.lit("#"), F.col("transaction_type")), F.lit(""))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.cleaning import standardize_code
 from txrisk.operators.joins import lookup_join
 from txrisk.schema import TRANSACTION_COLUMNS
+from txrisk.session import checkpoint
 
 CODE_COLUMNS = ("account_number", "transaction_type", "merchant_code", "recipient_account")
 
@@ -85,7 +86,7 @@ def duplicate_id_report(df: DataFrame) -> DataFrame:
     counting); the full rows of those few ids are then picked out by a
     semi-join and collapsed into versions, so the wide rows of the vast
     majority of unique ids never cross the network."""
-    repeated = (
+    repeated = checkpoint(
         df.groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
@@ -114,7 +115,7 @@ def unknown_merchants(df: DataFrame, registry: DataFrame) -> DataFrame:
             F.count_if(fraud).alias("known_fraud_count"),
         )
     )
-    known = registry.select("merchant_code").distinct()
+    known = registry.select("merchant_code")
     return lookup_join(per_code, known, "merchant_code", "left_anti").select(
         "merchant_code", "payment_count", "total_amount", "known_fraud_count"
     )
@@ -134,7 +135,7 @@ def unknown_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("role", "account_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    registered = accounts.select(F.col("account_number").alias("account_value")).distinct()
+    registered = accounts.select(F.col("account_number").alias("account_value"))
     return lookup_join(per_value, registered, "account_value", "left_anti").select("role", "account_value", "row_count")
 
 
