@@ -57,6 +57,11 @@ class RuleSet:
             raise ValueError("rapid_window_seconds must be positive")
         if self.medium_cutoff > self.high_cutoff:
             raise ValueError("medium_cutoff must not exceed high_cutoff")
+        start, end = self.odd_hours
+        if not 0 <= start <= end <= 24:
+            raise ValueError("odd_hours must be a range [start, end) within 0..24")
+        if self.rapid_min_count < 1:
+            raise ValueError("rapid_min_count must be at least 1")
         object.__setattr__(self, "amount_limits", MappingProxyType(dict(self.amount_limits)))
 
     @property
