@@ -149,3 +149,25 @@ def test_all_flag_combinations(spark):
         for r in df.select("*", s.alias("sc"), R.risk_level(s).alias("lv")).collect()
     }
     assert got == COMBINATIONS
+
+
+def test_running_totals_do_not_depend_on_bucket_size(spark, odd_dir):
+    from txrisk.operators.velocity import running_totals
+    from txrisk.sources.tables import transactions
+
+    txns = transactions(spark, odd_dir).select("transaction_id", "account_number", "timestamp", "amount")
+
+    def rows(grain):
+        out = running_totals(txns, bucket_micros=grain).collect()
+        return sorted(
+            (
+                (r["transaction_id"], r["timestamp"], r["running_count"],
+                 None if r["running_amount"] is None else round(r["running_amount"], 4))
+                for r in out
+            ),
+            key=repr,
+        )
+
+    hourly = rows(3_600_000_000)
+    assert rows(60_000_000) == hourly
+    assert rows(86_400_000_000) == hourly
