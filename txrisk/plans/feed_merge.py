@@ -34,7 +34,8 @@ def merge_feed(target: DataFrame, valid: DataFrame) -> DataFrame:
     repeats included; winners with new ids are added. Merging the same feed
     again changes nothing.
     """
-    return merge_winners(target, latest_per_id(valid))
+    # the winners feed a size check, the anti-join and the union: materialise once
+    return merge_winners(target, checkpoint(latest_per_id(valid)))
 
 
 def merge_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
