@@ -117,3 +117,22 @@ def test_csv_schema_inference_is_opt_in(spark, scratch):
     types = dict(inferred.dtypes)
     assert types["amount"] == "double" and types["is_flagged"] == "boolean"
     assert inferred.count() == 2
+
+
+def test_scoring_run_stores_tables_and_sql_reads_them(spark, odd_dir, scratch):
+    from txrisk.jobs.tables import adhoc_sql
+    from txrisk.plans.analysis import run_risk_analysis
+    from txrisk.sources.tables import transactions
+
+    txns = transactions(spark, odd_dir)
+    tables = run_risk_analysis(spark, txns, scratch, show_summaries=False)
+    n = txns.count()
+    assert tables.enriched_rows == n
+    counts = adhoc_sql(
+        spark,
+        odd_dir,
+        "SELECT (SELECT count(*) FROM risk_assessment) AS a, (SELECT count(*) FROM transaction_velocity) AS v, "
+        "(SELECT count(*) FROM enriched_transactions) AS e",
+        stored_dir=scratch,
+    ).first()
+    assert (counts["a"], counts["v"], counts["e"]) == (n, n, n)

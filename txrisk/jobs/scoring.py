@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions import rules as R
@@ -163,8 +163,10 @@ def clean_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich every loaded transaction and store it as ``enriched_transactions``
     (replacing any previous table); returns the stored table."""
-    stored = _stored(spark, E.enrich(transactions(spark, data_dir)), "enriched_transactions", output_dir)
-    log.info("enriched rows: %d", stored.count())
+    seen = Observation("enriched")
+    enriched = E.enrich(transactions(spark, data_dir)).observe(seen, F.count(F.lit(1)).alias("rows"))
+    stored = _stored(spark, enriched, "enriched_transactions", output_dir)
+    log.info("enriched rows: %d", seen.get["rows"])
     return stored
 
 

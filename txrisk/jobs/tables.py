@@ -67,9 +67,13 @@ def preview_transactions(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     return AN.preview(transactions(spark, data_dir), n)
 
 
-def register_views(spark: SparkSession, data_dir: str, with_derived: bool = True) -> list[str]:
-    """Register the loaded tables, and lazily the derived tables, as
-    temporary views for analyst SQL; returns the view names."""
+def register_views(
+    spark: SparkSession, data_dir: str, with_derived: bool = True, stored_dir: str | None = None
+) -> list[str]:
+    """Register the loaded tables and the derived tables as temporary views
+    for analyst SQL; returns the view names. The derived tables are read
+    from ``stored_dir`` (the output folder of a scoring run) when given, and
+    otherwise defined lazily from the loaded transactions."""
     txns = transactions(spark, data_dir)
     views = {
         "account_txns": txns,
@@ -78,7 +82,10 @@ def register_views(spark: SparkSession, data_dir: str, with_derived: bool = True
         "bank_accounts": bank_accounts(spark, data_dir),
         "merchant_registry": merchant_registry(spark, data_dir),
     }
-    if with_derived:
+    if with_derived and stored_dir:
+        for name in ("enriched_transactions", "transaction_velocity", "risk_assessment"):
+            views[name] = store.read_back(spark, f"{stored_dir}/{name}")
+    elif with_derived:
         from txrisk.operators.enrich import enrich
         from txrisk.operators.scoring import with_velocity
 
@@ -90,7 +97,9 @@ def register_views(spark: SparkSession, data_dir: str, with_derived: bool = True
     return list(views)
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_ADHOC_QUERY) -> DataFrame:
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, query: str = DEFAULT_ADHOC_QUERY, stored_dir: str | None = None
+) -> DataFrame:
     """Run an analyst's Spark SQL over the loaded and derived tables."""
-    register_views(spark, data_dir)
+    register_views(spark, data_dir, stored_dir=stored_dir)
     return spark.sql(query)
