@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation as EV
@@ -44,11 +44,9 @@ def run_risk_analysis(
     bucket) and checkpointed to shared storage; velocity and assessment are
     projections of that checkpoint, and the summaries read the stored table.
     """
-    # the row count is observed while the table is written, not by a second pass
-    seen = Observation("enriched")
-    enriched = enrich(txns).observe(seen, F.count(F.lit(1)).alias("rows"))
-    enriched_path = store.write_table(enriched, f"{output_dir}/enriched_transactions")
-    enriched_rows = int(seen.get["rows"])
+    enriched_path = store.write_table(enrich(txns), f"{output_dir}/enriched_transactions")
+    # counted from the stored Parquet footers, not by recomputing the rows
+    enriched_rows = store.read_back(spark, enriched_path).count()
     log.info("enriched rows: %d", enriched_rows)
 
     scored = checkpoint(score(txns, rules, keep_count=True))
