@@ -63,12 +63,16 @@ def test_bursts_fire_velocity_and_are_reproducible(spark, small_dir):
     assert all(100 <= r["amount"] <= 1000 and r["is_flagged"] for r in rows)
     assert all((r["transaction_type"] == "PAYMENT") == (r["merchant_code"] is not None) for r in rows)
     assert all(r["recipient_account"] != r["account_number"] for r in rows if r["transaction_type"] == "TRANSFER")
-    # from the third row of each burst on, the rapid rule fires
+    # from the third row of each burst on, the rapid rule fires (the seven
+    # bursts land on seven different accounts here)
     bursts = {}
     for r in rows:
-        bursts.setdefault(r["account_number"], []).append(r["timestamp"])
+        bursts.setdefault(r["account_number"], []).append((r["timestamp"], r["transaction_id"]))
+    assert len(bursts) == 7
     flags = {r["transaction_id"]: r["rapid_tx_flag"] for r in scored.collect()}
-    assert sum(flags.values()) >= 7 * 3
+    for burst in bursts.values():
+        burst.sort()
+        assert all(flags[tx] for _, tx in burst[2:])
     again = B.inject_bursts(txns.repartition(3), bursts=7, rows_per_burst=5, gap_minutes=15, seed=3)
     assert sorted(again.where(F.col("injected")).collect()) == sorted(rows)
 
