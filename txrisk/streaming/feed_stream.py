@@ -231,10 +231,18 @@ def start(
 ):
     """Start the feed stream over ``delivery_folder``; returns the query.
 
+    Delivered files carry the feed schema (the delivery offset and time, the
+    source file and the eight text fields), as Parquet or as CSV with a
+    header; they are read with that declared schema, never an inferred one.
+    Files are taken in arrival order, ``files_per_batch`` per micro-batch.
     With ``available_now`` the query processes every file present and stops,
     which suits scheduled runs; otherwise it keeps watching the folder.
     """
+    if file_format not in ("parquet", "csv"):
+        raise ValueError("file_format must be 'parquet' or 'csv'")
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "csv":
+        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
     source = reader.format(file_format).load(delivery_folder)
     writer = source.writeStream.foreachBatch(FeedStreamProcessor(layout, rules)).option(
         "checkpointLocation", layout.checkpoint
