@@ -72,3 +72,24 @@ def test_quarantine_holds_every_invalid_record(spark, odd_dir, streamed):
     want = FD.rejected_records(FD.validate(feed(spark, odd_dir)))
     assert q.count() == want.count()
     assert q.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_csv_deliveries(spark, odd_dir, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("csvstream"))
+    records = feed(spark, odd_dir)
+    lo, hi = records.agg(F.min("feed_offset"), F.max("feed_offset")).first()
+    width = (hi - lo + 3) // 3
+    for start in range(lo, hi + 1, width):
+        chunk = records.where((F.col("feed_offset") >= start) & (F.col("feed_offset") < start + width))
+        (
+            chunk.coalesce(1)
+            .write.mode("append")
+            .option("header", "true")
+            .option("escape", '"')
+            .option("timestampNTZFormat", FS.CSV_TIME_FORMAT)
+            .csv(f"{root}/deliveries")
+        )
+    layout = FS.StreamLayout(f"{root}/state")
+    FS.run_to_completion(spark, f"{root}/deliveries", layout, files_per_batch=2, file_format="csv")
+    firsts = FD.first_per_id(FD.valid_records(FD.validate(records)))
+    assert bag(FS.ingested_rows(spark, layout).collect()) == bag(firsts.collect())

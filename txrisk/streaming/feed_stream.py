@@ -54,6 +54,8 @@ from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import feed as FD
 
 _DAY = datetime.timedelta(days=1)
+# Time format of the delivery columns in CSV deliveries.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _BATCH = StructField("batch_id", LongType())
 
 
@@ -242,7 +244,12 @@ def start(
         raise ValueError("file_format must be 'parquet' or 'csv'")
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = (
+            reader.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("timestampNTZFormat", CSV_TIME_FORMAT)
+        )
     source = reader.format(file_format).load(delivery_folder)
     writer = source.writeStream.foreachBatch(FeedStreamProcessor(layout, rules)).option(
         "checkpointLocation", layout.checkpoint
