@@ -93,3 +93,6 @@ def test_csv_deliveries(spark, odd_dir, tmp_path_factory):
     FS.run_to_completion(spark, f"{root}/deliveries", layout, files_per_batch=2, file_format="csv")
     firsts = FD.first_per_id(FD.valid_records(FD.validate(records)))
     assert bag(FS.ingested_rows(spark, layout).collect()) == bag(firsts.collect())
+    # the batch reader sees the same records (text blanks and nulls both type to null)
+    typed = FD.type_records(FD.read_feed_folder(spark, f"{root}/deliveries", "csv"), keep_delivery=True)
+    assert bag(typed.collect()) == bag(FD.type_records(records, keep_delivery=True).collect())

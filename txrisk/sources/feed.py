@@ -18,22 +18,21 @@ from txrisk.schema import FEED_SCHEMA, FEED_TEXT_COLUMNS, TRANSACTION_COLUMNS
 VALID_TYPES = ("DEPOSIT", "WITHDRAWAL", "TRANSFER", "PAYMENT")
 
 
-def read_feed_folder(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
-    """Read delivered files with the declared text schema (never inferred).
-
-    CSV deliveries carry the eight text fields with a header; the delivery
-    columns are supplied by the reader: ``source_file`` is the file path and
-    ``received_at`` its modification time.
-    """
+def read_feed_folder(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Read delivered files with the declared feed schema (never inferred):
+    the delivery offset and time, the source file and the eight text fields,
+    as Parquet or as CSV with a header and microsecond delivery times."""
     if fmt == "parquet":
         return spark.read.schema(FEED_SCHEMA).parquet(folder)
-    text_schema = ", ".join(f"`{c}` string" for c in FEED_TEXT_COLUMNS)
-    raw = spark.read.schema(text_schema).option("header", True).option("multiLine", True).option("escape", '"').csv(folder)
-    return raw.select(
-        F.lit(None).cast("bigint").alias("feed_offset"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("_metadata.file_path").alias("source_file"),
-        *FEED_TEXT_COLUMNS,
+    if fmt != "csv":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    return (
+        spark.read.schema(FEED_SCHEMA)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .csv(folder)
     )
 
 
