@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around. Adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time; skew-join splitting protects
 # joins on a hot account. Sessions created by tests or benchmarks apply these.
+# Input splits and shuffle partitions of about 256 MB keep tasks few enough
+# on very large tables while each still fits comfortably in executor memory;
+# set spark.sql.shuffle.partitions to roughly the shuffled bytes / 256 MB and
+# let adaptive execution coalesce what turns out smaller.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
