@@ -6,14 +6,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation as EV
 from txrisk.operators.enrich import enrich
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
-from txrisk.schema import ASSESSMENT_COLUMNS, VELOCITY_COLUMNS
+from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS, VELOCITY_COLUMNS
 from txrisk.session import checkpoint
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import store
@@ -68,10 +68,7 @@ def load_if_absent(typed_feed: DataFrame, path: str, mode: str = "ignore") -> st
     kept untouched even when the feed changed; ``overwrite`` replaces it.
     """
     spark = typed_feed.sparkSession
-    rows = typed_feed.select(
-        "transaction_id", "timestamp", "account_number", "transaction_type", "amount",
-        "merchant_code", "recipient_account", "is_flagged",
-    )
+    rows = typed_feed.select(*TRANSACTION_COLUMNS)
     existed = store.table_exists(spark, path)
     store.write_table(rows, path, mode=mode)
     loaded = store.read_back(spark, path)
@@ -90,8 +87,6 @@ def table_schema(df: DataFrame) -> DataFrame:
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows in time order (nulls last), then id, then amount."""
-    from pyspark.sql import Window
-
     order = [F.asc_nulls_last("timestamp"), F.asc("transaction_id"), F.asc_nulls_last("amount")]
     # a distributed top-n; the numbering window then sees only n rows
     top = df.orderBy(*order).limit(n)
