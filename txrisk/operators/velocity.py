@@ -8,7 +8,8 @@ account in one bucket. A row's trailing window reaches only into the
 preceding bucket(s), so each row is also sent, with every column except the
 account and time blanked, as *context* to the following bucket(s) its window
 can reach. The hottest partition is then one account's activity in about two
-windows' time, whatever the account's total size.
+windows' time, whatever the account's total size. Rows without a time are
+counted separately per account, by an aggregate rather than a window.
 
 Inside a partition the trailing count is the difference of two running
 counts (``UNBOUNDED PRECEDING`` frames), which Spark evaluates in one pass,
@@ -50,15 +51,14 @@ def trailing_count(
         raise ValueError("window_micros must be positive")
     grain = int(bucket_micros or window_micros)
     cols = df.columns
-    staged = df.withColumn(_US, epoch_micros(ts)).withColumn(
+    staged = df.withColumn(_US, epoch_micros(ts))
+    timed = staged.where(F.col(_US).isNotNull()).withColumn(
         _BUCKET, F.floor(F.col(_US) / F.lit(grain)).cast("bigint")
     )
     last_reached = F.floor((F.col(_US) + F.lit(window_micros)) / F.lit(grain)).cast("bigint")
-    copies = F.when(F.col(_US).isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(
-        F.sequence(F.lit(0).cast("bigint"), last_reached - F.col(_BUCKET))
-    )
+    copies = F.sequence(F.lit(0).cast("bigint"), last_reached - F.col(_BUCKET))
     is_ctx = F.col(_COPY) > 0
-    spread = staged.withColumn(_COPY, F.explode(copies)).select(
+    spread = timed.withColumn(_COPY, F.explode(copies)).select(
         *[F.col(c) if c == account else F.when(~is_ctx, F.col(c)).alias(c) for c in cols],
         F.col(_US),
         (F.col(_BUCKET) + F.col(_COPY)).alias(_BUCKET),
@@ -67,9 +67,21 @@ def trailing_count(
     w = Window.partitionBy(account, _BUCKET).orderBy(_US)
     upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0))
     older = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1)))
-    counted = spread.withColumn("_txr_upto", upto).withColumn("_txr_older", older)
-    trailing = F.when(F.col(_US).isNull(), F.col("_txr_upto")).otherwise(F.col("_txr_upto") - F.col("_txr_older"))
-    return counted.where(~F.col(_CTX)).select(*cols, trailing.cast("bigint").alias(out))
+    counted = spread.withColumn(out, (upto - older).cast("bigint")).where(~F.col(_CTX)).select(*cols, out)
+    return counted.unionByName(_count_untimed(staged, account, out).select(*cols, out))
+
+
+def _count_untimed(staged: DataFrame, account: str, out: str) -> DataFrame:
+    """Rows without a time count the time-less rows of their account.
+
+    The per-account count is a partial aggregate and is joined back on a
+    null-safe account key, so even an account whose rows all lack a time is
+    counted map-side and, if large, split by adaptive skew-join handling
+    rather than gathered into one window task."""
+    key = F.coalesce(F.concat(F.lit("#"), F.col(account)), F.lit(""))
+    untimed = staged.where(F.col(_US).isNull()).withColumn("_txr_key", key)
+    per_account = untimed.groupBy("_txr_key").agg(F.count(F.lit(1)).cast("bigint").alias(out))
+    return untimed.join(per_account, "_txr_key", "inner")
 
 
 def running_totals(
