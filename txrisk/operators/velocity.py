@@ -51,9 +51,11 @@ def trailing_count(
         raise ValueError("window_micros must be positive")
     grain = int(bucket_micros or window_micros)
     cols = df.columns
-    staged = df.withColumn(_US, epoch_micros(ts))
-    timed = staged.where(F.col(_US).isNotNull()).withColumn(
-        _BUCKET, F.floor(F.col(_US) / F.lit(grain)).cast("bigint")
+    # filters on the time column itself reach the Parquet scan
+    timed = (
+        df.where(F.col(ts).isNotNull())
+        .withColumn(_US, epoch_micros(ts))
+        .withColumn(_BUCKET, F.floor(F.col(_US) / F.lit(grain)).cast("bigint"))
     )
     last_reached = F.floor((F.col(_US) + F.lit(window_micros)) / F.lit(grain)).cast("bigint")
     copies = F.sequence(F.lit(0).cast("bigint"), last_reached - F.col(_BUCKET))
@@ -68,10 +70,10 @@ def trailing_count(
     upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0))
     older = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1)))
     counted = spread.withColumn(out, (upto - older).cast("bigint")).where(~F.col(_CTX)).select(*cols, out)
-    return counted.unionByName(_count_untimed(staged, account, out).select(*cols, out))
+    return counted.unionByName(_count_untimed(df, account, ts, out).select(*cols, out))
 
 
-def _count_untimed(staged: DataFrame, account: str, out: str) -> DataFrame:
+def _count_untimed(df: DataFrame, account: str, ts: str, out: str) -> DataFrame:
     """Rows without a time count the time-less rows of their account.
 
     The per-account count is a partial aggregate and is joined back on a
@@ -79,7 +81,7 @@ def _count_untimed(staged: DataFrame, account: str, out: str) -> DataFrame:
     counted map-side and, if large, split by adaptive skew-join handling
     rather than gathered into one window task."""
     key = F.coalesce(F.concat(F.lit("#"), F.col(account)), F.lit(""))
-    untimed = staged.where(F.col(_US).isNull()).withColumn("_txr_key", key)
+    untimed = df.where(F.col(ts).isNull()).withColumn("_txr_key", key)
     per_account = untimed.groupBy("_txr_key").agg(F.count(F.lit(1)).cast("bigint").alias(out))
     return untimed.join(per_account, "_txr_key", "inner")
 
