@@ -8,6 +8,8 @@ laid side by side and their equal words counted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from txrisk.sources.staging import Staging
 #: Positions compared. The first mask finds windows in which every fourth or
 #: fifth word differs, the second those in which every third one does.
 MASKS = ("11101110", "11011011")
-#: Benchmark seeds (24 bytes each) that are broadcast at most.
-MAX_BROADCAST_SEEDS = 1_000_000
+#: Benchmark seeds (24 bytes each) that are broadcast at once, with their items'
+#: words (8 bytes each). A larger benchmark takes several passes over the documents.
+SEEDS_PER_PASS = 500_000
 
 
 def contaminated(
@@ -44,33 +47,34 @@ def contaminated(
     items = benchmark.groupBy(_word_hashes("text").alias("item")).agg(F.min("item_id").alias("item_id"))
     items = staging.table(items.filter(F.size("item") >= span))
     item_seeds = staging.table(_seeds(items, ["item_id"], "item", masks).withColumnRenamed("at", "item_at"))
-    if item_seeds.count() <= MAX_BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
+    passes = -(-item_seeds.count() // SEEDS_PER_PASS) or 1
+    in_pass = F.pmod(F.xxhash64("item_id"), F.lit(passes))
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes("text").alias("words"))
-    hits = _seeds(hashed, ["doc_id", "text_hash"], "words", masks).join(
-        item_seeds, "seed"
-    )
-    hits = hits.select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
-    hits = staging.table(hits.distinct().join(items, "item_id"))
-
-    # the part of the document's words that lies beside the item's; identical rows are one document
-    found = hits.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "item_id", "first_word", "item")
-    same_doc = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    before = F.greatest(-F.col("first_word"), F.lit(0))
-    beside = F.slice(_word_hashes("text"), F.col("first_word") + before + 1, F.size("item") - before)
-    aligned = docs.select("doc_id", "text").join(found, same_doc).select(
-        "doc_id", "hash", "item_id", "first_word", F.size("item").alias("item_words"),
-        F.zip_with(beside, F.slice("item", before + 1, F.size("item")), lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int")).alias("equal"),
+    doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", masks)
+    # the part of the document's words that lies beside the item's
+    first_word = F.col("at") - F.col("item_at")
+    before = F.greatest(-first_word, F.lit(0))
+    beside = F.slice("words", first_word + before + 1, F.size("item") - before)
+    equal = F.zip_with(
+        beside, F.slice("item", before + 1, F.size("item")), lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int")
     )
-    aligned = staging.table(aligned)
+    aligned = []
+    for number in range(passes):
+        hits = doc_seeds.join(F.broadcast(item_seeds.filter(in_pass == number)), "seed")
+        hits = hits.join(F.broadcast(items.filter(in_pass == number)), "item_id")
+        hits = hits.select(
+            "doc_id", "text_hash", "item_id", first_word.alias("first_word"), F.size("item").alias("item_words"), equal.alias("equal")
+        )
+        aligned.append(staging.table(hits.distinct()))
+    aligned = reduce(DataFrame.unionByName, aligned)
 
     width = F.least(F.lit(window), F.col("item_words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("equal") - width + 1, F.lit(1)))
     verified = aligned.filter(F.array_max(F.transform(starts, lambda i: _total(F.slice("equal", i, width)))) >= min_equal * width)
     best = F.max(F.struct(_total(F.col("equal")).alias("equal_words"), "first_word", "item_words"))
     return (
-        verified.groupBy("doc_id", F.col("hash").alias("text_hash"), "item_id")
+        verified.groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "text_hash", "item_id", "best.first_word", "best.equal_words", "best.item_words")
     )
@@ -97,7 +101,7 @@ def _seeds(table: DataFrame, ids: list[str], hashes: str, masks: tuple[str, ...]
     """
     span = len(masks[0])
     windows = F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span))
-    placed = table.select(*ids, hashes, F.explode_outer(windows).alias("at")).filter("at is not null")
+    placed = table.select(*{*ids, hashes}, F.explode_outer(windows).alias("at")).filter("at is not null")
 
     def seed(number: int, mask: str) -> Column:
         picked = [F.col(hashes)[F.col("at") + i] for i, bit in enumerate(mask) if bit == "1"]

@@ -114,7 +114,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     staging = Staging(docs.sparkSession, "simhash")
     kept = [c for c in docs.columns if c not in ("fingerprint", "component_id")]
-    return _grouped(staging, docs, kept, shingle_words, max_distance).select(
+    marked = staging.table(docs.select(*kept, fingerprints(F.col("text"), shingle_words).alias("_fingerprint")))
+    groups = _groups(staging, marked, max_distance)
+    return marked.join(groups, F.col("_fingerprint") == F.col("_of")).select(
         *kept, F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -122,21 +124,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The documents with only one kept of each component of near duplicates:
     the one with the smallest ``doc_id`` (null last), or any single one of the
-    rows that share it."""
+    rows that share it. The texts are moved once, to meet the kept rows."""
     staging = Staging(docs.sparkSession, "simhash-keep")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    grouped = _grouped(staging, numbered, numbered.columns, shingle_words, max_distance)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    keep = staging.table(grouped.groupBy("_node").agg(first.alias("first")).select(F.col("first._row").alias("_row")))
-    return grouped.join(keep, "_row", "left_semi").select(*docs.columns)
-
-
-def _grouped(
-    staging: Staging, docs: DataFrame, kept: list[str], shingle_words: int, max_distance: int
-) -> DataFrame:
-    """Stored rows with ``_fingerprint``, ``_node`` (the component's smallest
-    fingerprint) and ``component_id``."""
-    marked = staging.table(docs.select(*kept, fingerprints(F.col("text"), shingle_words).alias("_fingerprint")))
+    marked = staging.table(
+        docs.select(
+            "*",
+            F.monotonically_increasing_id().alias("_row"),
+            fingerprints(F.col("text"), shingle_words).alias("_fingerprint"),
+        )
+    )
+    groups = _groups(staging, marked, max_distance)
+    placed = marked.select("_row", "doc_id", "_fingerprint").join(groups, F.col("_fingerprint") == F.col("_of"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    keep = staging.table(placed.groupBy("_node").agg(first).select("first._row"))
+    # about as many rows as documents, so never a broadcast
+    return marked.join(keep.hint("merge"), "_row", "left_semi").select(*docs.columns)
+
+
+def _groups(staging: Staging, marked: DataFrame, max_distance: int) -> DataFrame:
+    """For every fingerprint (``_of``) in ``marked``: the smallest fingerprint
+    of its component (``_node``) and the component's smallest document."""
     smallest = staging.table(marked.groupBy("_fingerprint").agg(F.min("doc_id").alias("first_id")))
     pairs = close_pairs(smallest.select(F.col("_fingerprint").alias("fingerprint")), max_distance)
     nodes = connected_components(pairs)
@@ -144,5 +151,4 @@ def _grouped(
         F.col("_fingerprint").alias("_of"), F.coalesce("component", "_fingerprint").alias("_node"), "first_id"
     )
     names = placed.groupBy(F.col("_node").alias("_named")).agg(F.min("first_id").alias("component_id"))
-    placed = staging.table(placed.join(names, F.col("_node") == F.col("_named")).select("_of", "_node", "component_id"))
-    return marked.join(placed, F.col("_fingerprint") == F.col("_of"))
+    return staging.table(placed.join(names, F.col("_node") == F.col("_named")).select("_of", "_node", "component_id"))
