@@ -38,8 +38,9 @@ class QualityLimits:
     chunk_bytes: int = 4096
     #: Share of a document's whole chunks that may lie outside the band.
     max_bad_chunks: float = 0.5
-    #: By rising length. Below the first one ratios say too little.
-    bands: tuple[Band, ...] = (Band(256, 0.20, 0.95), Band(1024, 0.12, 0.85), Band(4096, 0.08, 0.80))
+    #: By rising length. Prose of a few kilobytes comes to 0.35 to 0.6 and short
+    #: texts to 0.75, base64 to 0.76 and more. Below the first one ratios say too little.
+    bands: tuple[Band, ...] = (Band(256, 0.25, 0.90), Band(1024, 0.20, 0.75), Band(4096, 0.15, 0.70))
 
 
 RESULT = (
