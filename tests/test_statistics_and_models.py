@@ -8,7 +8,7 @@ from txrisk.operators import approx as AP
 from txrisk.operators import bursts as B
 from txrisk.operators import classifier as C
 from txrisk.operators.scoring import score
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 from txrisk.sources.tables import transactions
 
 
@@ -89,7 +89,7 @@ def test_classifier_beats_chance_on_held_out_rows(spark):
     import os
 
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    features = stage(C.fraud_features(transactions(spark, data_dir)))
     run = C.train(features)
     assert run.holdout_auc > 0.75
     scored = C.apply_model(run.model, features)
@@ -102,7 +102,7 @@ def test_model_and_rule_curves(spark):
     import os
 
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    features = stage(C.fraud_features(transactions(spark, data_dir)))
     run = C.train(features, max_iter=10)
     curve = C.compare_with_rules(C.apply_model(run.model, features)).collect()
     model = sorted((r for r in curve if r["method"] == "model"), key=lambda r: r["threshold"])

@@ -26,6 +26,10 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--data", required=True, help="folder holding txn_feed.parquet")
     e.add_argument("--out", required=True)
     e.add_argument("--mode", choices=("overwrite", "ignore"), default="overwrite")
+    c = sub.add_parser("load-csv", help="load transactions CSV files of another program")
+    c.add_argument("--csv", required=True, help="CSV file or folder, with a header")
+    c.add_argument("--out", required=True, help="folder of the transactions table, which is replaced")
+    c.add_argument("--multi-line", action="store_true", help="text may hold line breaks; one task per file")
     st = sub.add_parser("stream", help="process the delivery folder continuously")
     st.add_argument("--deliveries", required=True, help="folder the feed files arrive in")
     st.add_argument("--state", required=True, help="folder for the checkpoint and sinks")
@@ -54,6 +58,10 @@ def main(argv=None) -> None:
 
         result = run(feed(spark, args.data), args.out, mode=args.mode)
         print(json.dumps({"outputs": result.outputs, "duration_seconds": result.duration_seconds}))
+    elif args.command == "load-csv":
+        from txrisk.jobs.feed import load_outside_csv
+
+        load_outside_csv(spark, args.csv, args.out, args.multi_line)
     elif args.command == "stream":
         from txrisk.streaming import feed_stream as FS
 

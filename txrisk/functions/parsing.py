@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with optional '.' and 1-6 fraction digits, space or
 # 'T' between date and time, and an optional trailing 'Z'.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?Z?$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?Z?\z"
 # 'DD/MM/YYYY HH:MM', day first.
-DAY_FIRST_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+DAY_FIRST_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 # Optional minus, digits optionally grouped by commas in threes, optional fraction.
-AMOUNT = r"^-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?$"
+AMOUNT = r"^-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?\z"
 # Accepted label spellings, compared case-insensitively.
 TRUE_LABELS = ("true", "1", "yes")
 FALSE_LABELS = ("false", "0", "no")

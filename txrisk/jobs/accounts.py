@@ -11,7 +11,7 @@ from txrisk.operators import approx as AP
 from txrisk.operators import velocity as V
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 from txrisk.sources.tables import bank_accounts, merchant_registry, transactions
 
 _SCORED = "WITH scored AS (" + RISK_ASSESSMENT_SQL + ")\n"
@@ -131,7 +131,7 @@ def amount_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = transactions(spark, data_dir)
     # one row per type, materialised once so its size check and the join
     # do not aggregate the table twice
-    stats = checkpoint(
+    stats = stage(
         txns.groupBy("transaction_type").agg(
             F.avg("amount").alias("type_mean"), F.stddev_samp("amount").alias("type_stddev")
         )

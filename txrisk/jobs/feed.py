@@ -16,6 +16,7 @@ from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_SCHEMA
 from txrisk.session import new_run_dir
 from txrisk.sources import feed as FD
 from txrisk.sources import store
+from txrisk.sources.csv_io import read_outside_csv
 from txrisk.sources.tables import feed, transactions
 
 log = logging.getLogger("txrisk")
@@ -51,6 +52,14 @@ def load_transactions_if_absent(spark: SparkSession, data_dir: str, target: str
     return store.read_back(spark, path, TRANSACTION_SCHEMA)
 
 
+def load_outside_csv(spark: SparkSession, csv_path: str, target: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Load transactions CSV files written by another program into the
+    transactions table, replacing it; returns the loaded table."""
+    path = target or f"{new_run_dir(spark, 'outside-csv')}/transactions"
+    load_if_absent(read_outside_csv(spark, csv_path, multi_line), path, mode="overwrite")
+    return store.read_back(spark, path, TRANSACTION_SCHEMA)
+
+
 def _checked_winners(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Validate the feed once into ``<out>/checked_feed``, quarantine the
     invalid records, and store and return the winning record per id."""
@@ -75,23 +84,28 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the delivery, then bring the stored assessment up to date by
     rescoring only the account-hours a changed row can reach.
 
-    The stored assessment of the transactions table is read from
-    ``<output_dir>/risk_assessment/current``; when absent it is first built
-    by a full scoring run. The updated assessment is written next to it.
+    The stored assessment is the newest complete version below
+    ``<output_dir>/risk_assessment``; without one it is first built by a full
+    scoring run. The updated assessment becomes the next version, so a run
+    that stops halfway leaves the stored one as it was.
     """
     out = output_dir or new_run_dir(spark, "rescore")
     target = transactions(spark, data_dir)
-    stored_path = f"{out}/risk_assessment/current"
-    if not store.table_exists(spark, stored_path):
-        store.write_table(score(target), stored_path)
-    stored = store.read_back(spark, stored_path)
+    versions = f"{out}/risk_assessment/v"
+    newest = 0
+    while store.table_exists(spark, f"{versions}{newest + 1}"):
+        newest += 1
+    if newest == 0:
+        newest = 1
+        store.write_table(score(target), f"{versions}{newest}")
+    stored = store.read_back(spark, f"{versions}{newest}")
 
     winners = _checked_winners(spark, data_dir, out)
     merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")
     merged = store.read_back(spark, merged_path, TRANSACTION_SCHEMA)
     changes = M.changed_rows(target, winners)
     updated = M.incremental_rescore(stored, merged, changes)
-    updated_path = store.write_table(updated, f"{out}/risk_assessment/updated")
+    updated_path = store.write_table(updated, f"{versions}{newest + 1}")
     return store.read_back(spark, updated_path).select(*ASSESSMENT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import bursts as B
 from txrisk.operators import classifier as C
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 from txrisk.sources.tables import transactions
 
 log = logging.getLogger("txrisk")
@@ -18,7 +18,7 @@ def learned_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train logistic regression on the known-fraud label (holding out a
     fifth of rows by hash) and score every transaction with a fraud
     probability. Held-out AUC of the model and of the rule score are logged."""
-    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    features = stage(C.fraud_features(transactions(spark, data_dir)))
     run = C.train(features)
     log.info("held-out AUC: model %.4f, rule score %.4f", run.holdout_auc, run.rules_holdout_auc)
     return C.apply_model(run.model, features)
@@ -34,6 +34,6 @@ def inject_bursts(
 def model_vs_rules_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision and recall of the learned classifier at probability
     cut-offs next to those of the rule score at its possible cut-offs."""
-    features = checkpoint(C.fraud_features(transactions(spark, data_dir)))
+    features = stage(C.fraud_features(transactions(spark, data_dir)))
     run = C.train(features)
-    return C.compare_with_rules(checkpoint(C.apply_model(run.model, features)))
+    return C.compare_with_rules(stage(C.apply_model(run.model, features)))

@@ -9,7 +9,8 @@ from txrisk.operators import evaluation as EV
 from txrisk.operators import quality as Q
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
-from txrisk.session import checkpoint, new_run_dir
+from txrisk.session import new_run_dir
+from txrisk.sources.staging import stage
 from txrisk.sources import store
 from txrisk.sources.tables import transactions
 
@@ -283,7 +284,7 @@ def risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """The one-row summary report. Also writes the level table, the detection
     table and the ten explained alerts as report datasets."""
     # scored once, checkpointed, and shared by the four report datasets
-    scored = checkpoint(_scored(spark, data_dir))
+    scored = stage(_scored(spark, data_dir))
     out = output_dir or new_run_dir(spark, "risk_report")
     store.write_table(EV.risk_level_summary(scored), f"{out}/risk_levels")
     store.write_table(EV.detection_counts(scored), f"{out}/detection_results")
@@ -295,7 +296,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The three chart datasets in one long table, each also written where
     the charts read it."""
     txns = transactions(spark, data_dir)
-    long = RP.dashboard_datasets(txns, checkpoint(score(txns)))
+    long = RP.dashboard_datasets(txns, stage(score(txns)))
     out = output_dir or new_run_dir(spark, "charts")
     store.write_table(long, f"{out}/chart_datasets", partition_by=["dataset"])
     return store.read_back(spark, f"{out}/chart_datasets").select("dataset", "label", "count", "avg_amount")

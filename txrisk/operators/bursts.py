@@ -7,12 +7,13 @@ seed gives the same rows at any partition count or cluster size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import epoch_micros
 from txrisk.functions.hashing import draw, uuid_text
 from txrisk.schema import TRANSACTION_COLUMNS
+from txrisk.sources.staging import stage
 
 # Merchant categories of ordinary payments.
 MERCHANT_CATEGORIES = ("RETAIL", "GROCERY", "DINING", "TRAVEL", "ENTERTAINMENT", "UTILITY", "OTHER")
@@ -46,32 +47,30 @@ def inject_bursts(
     if bursts == 0:
         return base
 
-    # The sample of sending accounts is a distributed top-k by seeded hash;
-    # only ``bursts`` account names and the two ends of the time range reach
-    # the driver.
-    picked = [
-        r.account_number
-        for r in txns.where(F.col("account_number").isNotNull())
+    # The sample of accounts is a distributed top-k by seeded hash; one more than
+    # there are bursts, so that every sender has another account to send to.
+    picked = (
+        txns.where(F.col("account_number").isNotNull())
         .select("account_number")
         .distinct()
         .withColumn("_h", F.xxhash64(F.lit(seed), F.col("account_number")))
         .orderBy("_h", "account_number")
-        .limit(bursts)
-        .collect()
-    ]
+        .limit(bursts + 1)
+    )
+    numbered = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_h", "account_number")) - 1
+    slots = stage(picked.select(numbered.cast("bigint").alias("_slot"), "account_number"))
+    n_slots = slots.count()
     t0, t1 = txns.agg(F.min(epoch_micros("timestamp")), F.max(epoch_micros("timestamp"))).first()
-    if not picked or t0 is None:
+    if n_slots == 0 or t0 is None:
         return base
-    slots = spark.createDataFrame(
-        [(i, a) for i, a in enumerate(picked)], "_slot bigint, account_number string"
-    )
     burst_len_us = (rows_per_burst - 1) * gap_minutes * 60_000_000
     rows = spark.range(bursts * rows_per_burst).select(
         (F.col("id") / F.lit(rows_per_burst)).cast("bigint").alias("_burst"),
         F.pmod(F.col("id"), F.lit(rows_per_burst)).alias("_i"),
     )
-    slotted = rows.withColumn("_slot", F.pmod(F.col("_burst"), F.lit(len(picked))))
-    with_acct = slotted.join(F.broadcast(slots), "_slot", "inner")
+    slotted = rows.withColumn("_slot", F.pmod(F.col("_burst"), F.lit(n_slots)))
+    receivers = slots.select(F.pmod(F.col("_slot") - 1, F.lit(n_slots)).alias("_slot"), F.col("account_number").alias("_receiver"))
+    with_acct = slotted.join(slots, "_slot").join(receivers, "_slot")
 
     room = max(t1 - t0 - burst_len_us, 0)
     start_draw = draw(seed, F.col("_burst"), F.lit("start"), n=1_000_000_007)
@@ -85,8 +84,8 @@ def inject_bursts(
         (draw(seed, F.col("_burst"), F.col("_i"), F.lit("cat"), n=len(MERCHANT_CATEGORIES)) + 1).cast("int"),
     )
     merchant = F.concat(category, F.lit("-"), F.lpad(draw(seed, F.col("_burst"), F.col("_i"), F.lit("code"), n=10_000).cast("string"), 4, "0"))
-    other = F.concat(F.lit("ACCT-"), F.lpad(draw(seed, F.col("_burst"), F.col("_i"), F.lit("to"), n=100_000_000).cast("string"), 8, "0"))
-    recipient = F.when(other == F.col("account_number"), F.concat(F.col("account_number"), F.lit("-2"))).otherwise(other)
+    # null if the input has only one account
+    recipient = F.nullif(F.col("_receiver"), F.col("account_number"))
     injected = with_acct.select(
         uuid_text(F.lit(seed), F.col("_burst"), F.col("_i")).alias("transaction_id"),
         ts.alias("timestamp"),

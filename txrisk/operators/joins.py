@@ -16,9 +16,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows. Reads no more than
-    ``max_rows + 1`` rows, so the check stays cheap on a huge table."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows. Tasks count their own
+    rows, from the file footers alone where ``df`` is a stored table."""
+    return df.count() <= max_rows
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

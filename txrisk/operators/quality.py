@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.cleaning import standardize_code
 from txrisk.operators.joins import lookup_join
 from txrisk.schema import TRANSACTION_COLUMNS
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 
 CODE_COLUMNS = ("account_number", "transaction_type", "merchant_code", "recipient_account")
 
@@ -86,7 +86,7 @@ def duplicate_id_report(df: DataFrame) -> DataFrame:
     counting); the full rows of those few ids are then picked out by a
     semi-join and collapsed into versions, so the wide rows of the vast
     majority of unique ids never cross the network."""
-    repeated = checkpoint(
+    repeated = stage(
         df.groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)

@@ -27,6 +27,8 @@ _US = "_txr_us"
 _BUCKET = "_txr_bucket"
 _CTX = "_txr_ctx"
 _COPY = "_txr_copy"
+#: Join keys over which one account's rows without a time are spread.
+UNTIMED_SALTS = 64
 
 
 def trailing_count(
@@ -76,14 +78,16 @@ def trailing_count(
 def _count_untimed(df: DataFrame, account: str, ts: str, out: str) -> DataFrame:
     """Rows without a time count the time-less rows of their account.
 
-    The per-account count is a partial aggregate and is joined back on a
-    null-safe account key, so even an account whose rows all lack a time is
-    counted map-side and, if large, split by adaptive skew-join handling
-    rather than gathered into one window task."""
+    The per-account count is a partial aggregate, joined back on a null-safe
+    account key. Each account's rows are dealt over a fixed number of salts and
+    its count is repeated for each, so an account whose rows all lack a time is
+    spread over that many join keys."""
     key = F.coalesce(F.concat(F.lit("#"), F.col(account)), F.lit(""))
     untimed = df.where(F.col(ts).isNull()).withColumn("_txr_key", key)
     per_account = untimed.groupBy("_txr_key").agg(F.count(F.lit(1)).cast("bigint").alias(out))
-    return untimed.join(per_account, "_txr_key", "inner")
+    per_salt = per_account.withColumn("_txr_salt", F.explode(F.sequence(F.lit(0), F.lit(UNTIMED_SALTS - 1))))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(UNTIMED_SALTS)).cast("int")
+    return untimed.withColumn("_txr_salt", salt).join(per_salt, ["_txr_key", "_txr_salt"], "inner")
 
 
 def running_totals(
@@ -127,7 +131,7 @@ def running_totals(
         F.coalesce(F.sum("_amt_n").over(before), F.lit(0)).alias("_w_amt_n"),
         F.lit(True).alias(_CTX),
     )
-    rows = staged.select(
+    rows = timed.select(
         *[F.col(c) for c in cols if c != account],
         F.col(account),
         F.col(_US),
@@ -141,10 +145,10 @@ def running_totals(
     n = F.sum("_w_n").over(w)
     amt = F.sum("_w_amt").over(w)
     amt_n = F.sum("_w_amt_n").over(w)
-    timed_row = F.col(_US).isNotNull()
     out = rows.unionByName(offsets).select(
-        "*",
-        F.when(timed_row, n).cast("bigint").alias(count_out),
-        F.when(timed_row & (amt_n > 0), amt).cast("double").alias(amount_out),
+        "*", n.cast("bigint").alias(count_out), F.when(amt_n > 0, amt).cast("double").alias(amount_out)
     )
-    return out.where(~F.col(_CTX)).select(*cols, count_out, amount_out)
+    untimed = df.where(F.col(ts).isNull()).select(
+        *cols, F.lit(None).cast("bigint").alias(count_out), F.lit(None).cast("double").alias(amount_out)
+    )
+    return out.where(~F.col(_CTX)).select(*cols, count_out, amount_out).unionByName(untimed)

@@ -14,7 +14,7 @@ from txrisk.operators.enrich import enrich
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS, VELOCITY_COLUMNS
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import store
 
@@ -49,7 +49,7 @@ def run_risk_analysis(
     enriched_rows = store.read_back(spark, enriched_path).count()
     log.info("enriched rows: %d", enriched_rows)
 
-    scored = checkpoint(score(txns, rules, keep_count=True))
+    scored = stage(score(txns, rules, keep_count=True))
     velocity_path = store.write_table(scored.select(*VELOCITY_COLUMNS), f"{output_dir}/transaction_velocity")
     assessment_path = store.write_table(scored.select(*ASSESSMENT_COLUMNS), f"{output_dir}/risk_assessment")
 
@@ -65,12 +65,14 @@ def load_if_absent(typed_feed: DataFrame, path: str, mode: str = "ignore") -> st
     """Load typed feed rows into the transactions table at ``path``.
 
     With ``ignore`` (the original loader's behaviour) an existing table is
-    kept untouched even when the feed changed; ``overwrite`` replaces it.
+    kept untouched even when the feed changed; ``overwrite`` replaces it. A
+    table that an earlier run didn't finish counts as absent.
     """
     spark = typed_feed.sparkSession
     rows = typed_feed.select(*TRANSACTION_COLUMNS)
     existed = store.table_exists(spark, path)
-    store.write_table(rows, path, mode=mode)
+    # what a stopped load left behind is replaced
+    store.write_table(rows, path, mode=mode if existed else "overwrite")
     loaded = store.read_back(spark, path)
     if existed and mode == "ignore":
         log.info("transactions table exists at %s; kept as is", path)

@@ -18,7 +18,7 @@ from txrisk.functions.calendar import epoch_micros
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS
-from txrisk.session import checkpoint
+from txrisk.sources.staging import stage
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources.feed import latest_per_id
 
@@ -35,7 +35,7 @@ def merge_feed(target: DataFrame, valid: DataFrame) -> DataFrame:
     again changes nothing.
     """
     # the winners feed a size check, the anti-join and the union: materialise once
-    return merge_winners(target, checkpoint(latest_per_id(valid)))
+    return merge_winners(target, stage(latest_per_id(valid)))
 
 
 def merge_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def incremental_rescore(
     touched = _cell(changes, w).select(*keys)
     timed = touched.where(F.col("_cell_bucket") != _NO_TIME_BUCKET)
     # the affected cells feed three joins; materialise them once
-    affected = checkpoint(
+    affected = stage(
         touched.unionByName(timed.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
     )
     # cells whose rows are needed: the affected cells and the bucket before

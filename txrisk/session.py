@@ -56,10 +56,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/txrisk-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def checkpoint(df):
-    """Materialise ``df`` reliably in the shared checkpoint folder and cut its
-    lineage, so a lost executor never forces recomputing the upstream plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -1,10 +1,12 @@
-"""Lossless CSV export and import of transaction tables."""
+"""Lossless CSV export and import of transaction tables, and import of CSV
+files that other programs wrote."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.parsing import parse_label, parse_timestamp
 from txrisk.schema import TRANSACTION_SCHEMA
 
 # A null is written as an empty unquoted field and an empty string as "".
@@ -46,3 +48,28 @@ def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataF
     if schema is None:
         return reader.option("inferSchema", "true").option("nullValue", "").csv(path)
     return reader.schema(schema).option("nullValue", _READ_NULL).option("mode", "FAILFAST").csv(path)
+
+
+def read_outside_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read transactions CSV files with a header that another program wrote.
+
+    Fields are read as text by their names in the header and then typed: times
+    with a space or ``T`` before the hour, with or without a fraction, labels
+    as ``true`` or ``false``. Empty fields, and times, amounts and labels in
+    other forms, become null. Text stays as it is.
+
+    Set ``multi_line`` if text may hold line breaks. Each file is then read by
+    one task; otherwise large files are split.
+    """
+    text = (
+        spark.read.options(header=True, quote='"', escape='"', encoding="UTF-8", multiLine=multi_line)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+    typed = {
+        "timestamp": parse_timestamp(F.col("timestamp")),
+        "amount": F.col("amount").try_cast("double"),
+        "is_flagged": parse_label(F.col("is_flagged")),
+    }
+    names = TRANSACTION_SCHEMA.fieldNames()
+    return text.select(*[typed.get(c, F.nullif(F.col(c), F.lit(""))).alias(c) for c in names])

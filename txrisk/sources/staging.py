@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.session import new_run_dir
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the stored rows."""
+    return Staging(df.sparkSession, "stage").table(df)
+
+
 class Staging:
     """The staged tables of one run, each in a folder of its own."""
 

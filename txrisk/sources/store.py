@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("txrisk")
@@ -43,9 +42,7 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable table is stored at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a complete table is stored at ``path``. A write that stopped
+    halfway leaves files but not the marker that Spark writes last."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

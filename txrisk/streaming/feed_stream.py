@@ -27,7 +27,6 @@ the next unprocessed files, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -53,7 +52,7 @@ from txrisk.schema import ALERT_COLUMNS, ASSESSMENT_COLUMNS, FEED_SCHEMA, TRANSA
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import feed as FD
 
-_DAY = datetime.timedelta(days=1)
+_DAY_MICROS = 86_400_000_000
 # Time format of the delivery columns in CSV deliveries.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _BATCH = StructField("batch_id", LongType())
@@ -125,7 +124,9 @@ def _read_sink(spark: SparkSession, layout: StreamLayout, name: str, before: int
     schema = _sink_schemas()[name]
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
@@ -172,9 +173,12 @@ class FeedStreamProcessor:
         touched = _cells(new_rows, w).select(*keys)
         affected = touched.unionByName(touched.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
         needed = affected.unionByName(affected.withColumn("_cell_bucket", F.col("_cell_bucket") - 1)).distinct()
-        # dates the needed cells span, to prune the date-partitioned sinks
-        dates = [r[0] for r in new_rows.select("event_date").distinct().collect()]
-        span = sorted({d + delta for d in dates for delta in (-_DAY, datetime.timedelta(0), _DAY)})
+        # days the needed cells span, to prune the date-partitioned sinks: cells
+        # are one window long and reach at most two windows from a new row.
+        # Plain day numbers, since Python has no dates outside years 1 to 9999
+        days = [r[0] for r in new_rows.select(F.unix_date("event_date")).distinct().collect()]
+        reach = -(-2 * w // _DAY_MICROS)
+        span = sorted({d + delta for d in days for delta in range(-reach, reach + 1)})
         ingested = self._within(_read_sink(spark, lay, "ingested").where(F.col("batch_id") <= batch_id), span)
         inputs = _cells(ingested, w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS)
         rescored = (
@@ -217,9 +221,9 @@ class FeedStreamProcessor:
 
 
     @staticmethod
-    def _within(df: DataFrame, dates) -> DataFrame:
-        """Rows of the given event-date partitions only."""
-        return df.where(F.col("event_date").isin(dates)) if dates else df.where(F.lit(False))
+    def _within(df: DataFrame, days: list[int]) -> DataFrame:
+        """Rows of the event-date partitions with the given day numbers only."""
+        return df.where(F.unix_date("event_date").isin(days)) if days else df.where(F.lit(False))
 
 
 def start(
