@@ -71,6 +71,9 @@ CASES = [
     (feed.incremental_rescore, feed.INCREMENTAL_RESCORE_SQL),
     (feed.end_to_end_run, feed.END_TO_END_RUN_SQL),
     (accounts.account_velocity_profile, accounts.ACCOUNT_VELOCITY_PROFILE_SQL),
+    (accounts.account_behaviour_features, accounts.ACCOUNT_BEHAVIOUR_FEATURES_SQL),
+    (accounts.alert_account_groups, accounts.ALERT_ACCOUNT_GROUPS_SQL),
+    (feed.delivery_reconciliation, feed.DELIVERY_RECONCILIATION_SQL),
 ]
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from txrisk.jobs.scoring import RISK_ASSESSMENT_SQL, VELOCITY_SQL
 from txrisk.operators import accounts as A
+from txrisk.operators import alert_groups
 from txrisk.operators import approx as AP
 from txrisk.operators import velocity as V
+from txrisk.operators.behaviour import behaviour_features
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
 from txrisk.sources.staging import stage
@@ -53,6 +55,38 @@ SELECT account_number, count(*) AS transaction_count,
 FROM scored GROUP BY 1
 """
 
+ACCOUNT_BEHAVIOUR_FEATURES_SQL = """
+SELECT transaction_id, timestamp, account_number, amount,
+       CASE WHEN placed THEN count(*) OVER day END AS count_24h,
+       CASE WHEN placed THEN avg(amount) OVER month END AS mean_amount_30d,
+       CASE WHEN placed THEN max(amount) OVER month END AS max_amount_30d,
+       CASE WHEN placed THEN (epoch_us(timestamp) - epoch_us(max(timestamp) OVER past)) / 1e6 END AS seconds_since_previous,
+       CASE WHEN placed AND transaction_type = 'PAYMENT' AND merchant_code IS NOT NULL
+            THEN timestamp = min(timestamp) OVER (PARTITION BY account_number, transaction_type, merchant_code) END AS new_merchant,
+       CASE WHEN placed AND transaction_type = 'TRANSFER' AND recipient_account IS NOT NULL
+            THEN timestamp = min(timestamp) OVER (PARTITION BY account_number, transaction_type, recipient_account) END AS new_recipient
+FROM (SELECT *, account_number IS NOT NULL AND timestamp IS NOT NULL AS placed FROM account_txns) t
+WINDOW day AS (PARTITION BY account_number, placed ORDER BY timestamp
+               RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       month AS (PARTITION BY account_number, placed ORDER BY timestamp
+                 RANGE BETWEEN INTERVAL 720 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       past AS (PARTITION BY account_number, placed ORDER BY timestamp
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+ALERT_ACCOUNT_GROUPS_SQL = "WITH RECURSIVE scored AS (" + RISK_ASSESSMENT_SQL + """),
+alerts AS (
+  SELECT account_number AS a, recipient_account AS b FROM scored
+  WHERE risk_level = 'HIGH' AND transaction_type = 'TRANSFER' AND account_number IS NOT NULL AND recipient_account <> 'UNKNOWN'
+),
+links AS (SELECT a, b FROM alerts UNION SELECT b, a FROM alerts UNION SELECT a, a FROM alerts UNION SELECT b, b FROM alerts),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS account_number, min(b) AS group_id, count(*) AS group_size,
+       (SELECT count(*) FROM alerts s WHERE s.a = r.a) AS sent_count,
+       (SELECT count(*) FROM alerts s WHERE s.b = r.a) AS received_count
+FROM reached r GROUP BY r.a
+"""
+
 TOP_RISKY_ACCOUNTS_SQL = "WITH profile AS (" + ACCOUNT_RISK_PROFILE_SQL + """)
 SELECT CAST(row_number() OVER (ORDER BY high_count DESC, total_risk_score DESC, account_number ASC NULLS LAST) AS INTEGER) AS account_rank,
        account_number, high_count, total_risk_score, transaction_count, known_fraud_count
@@ -214,3 +248,15 @@ def account_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rapid rule's minimum count."""
     txns = transactions(spark, data_dir).select("transaction_id", "account_number", "timestamp")
     return A.account_velocity_profile(V.trailing_count(txns, 3_600_000_000))
+
+
+def account_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction against its account's own past: recent activity, usual
+    and largest amounts, time since the last one, and new counterparties."""
+    return behaviour_features(transactions(spark, data_dir))
+
+
+def alert_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts connected by HIGH-risk transfers, to investigate
+    accounts that act together as one case."""
+    return alert_groups.alert_account_groups(score(transactions(spark, data_dir)))

@@ -80,6 +80,12 @@ def merge_feed_into_transactions(spark: SparkSession, data_dir: str, output_dir:
     return store.read_back(spark, f"{out}/transactions", TRANSACTION_SCHEMA)
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, how many records were rejected, superseded,
+    inserted or applied as updates when the feed is merged."""
+    return M.reconcile_deliveries(transactions(spark, data_dir), FD.validate(feed(spark, data_dir)))
+
+
 def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivery, then bring the stored assessment up to date by
     rescoring only the account-hours a changed row can reach.
@@ -187,6 +193,29 @@ SELECT * FROM winners
 """
 
 
+DELIVERY_RECONCILIATION_SQL = """
+WITH checked AS (""" + CHECKED_FEED_SQL + """),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY is_valid, transaction_id ORDER BY received_at DESC, feed_offset DESC) AS place
+  FROM checked
+),
+present AS (SELECT transaction_id, count(*) AS present FROM account_txns GROUP BY 1),
+fates AS (
+  SELECT source_file, received_at, present,
+         CASE WHEN NOT is_valid THEN 'rejected' WHEN place > 1 THEN 'superseded'
+              WHEN present IS NULL THEN 'inserted' ELSE 'updated' END AS fate
+  FROM ranked LEFT JOIN present USING (transaction_id)
+)
+SELECT source_file, min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS record_count,
+       count(*) FILTER (WHERE fate = 'rejected') AS rejected_count,
+       count(*) FILTER (WHERE fate = 'superseded') AS superseded_count,
+       count(*) FILTER (WHERE fate = 'inserted') AS inserted_count,
+       count(*) FILTER (WHERE fate = 'updated') AS updated_count,
+       CAST(coalesce(sum(present) FILTER (WHERE fate = 'updated'), 0) AS BIGINT) AS replaced_rows
+FROM fates GROUP BY source_file
+"""
+
+
 def _assessment_over(rows_sql: str) -> str:
     """The risk assessment statement with its input table replaced."""
     return RISK_ASSESSMENT_SQL.replace("  FROM account_txns\n", "  FROM (" + rows_sql + ") input_rows\n")

@@ -1,13 +1,19 @@
-"""Model and test-data jobs: the learned classifier and burst injection."""
+"""Model and test-data jobs: the learned classifier, the search for better rule
+settings, and burst injection."""
 
 from __future__ import annotations
 
+import datetime
 import logging
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import bursts as B
 from txrisk.operators import classifier as C
+from txrisk.operators.rule_search import compare_rule_settings
+from txrisk.settings import DEFAULT_AMOUNT_LIMITS, RuleSet
 from txrisk.sources.staging import stage
 from txrisk.sources.tables import transactions
 
@@ -37,3 +43,28 @@ def model_vs_rules_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     features = stage(C.fraud_features(transactions(spark, data_dir)))
     run = C.train(features)
     return C.compare_with_rules(stage(C.apply_model(run.model, features)))
+
+
+def rule_settings_search(
+    spark: SparkSession, data_dir: str, check_from: datetime.datetime = datetime.datetime(2024, 12, 1)
+) -> DataFrame:
+    """Try combinations of amount limits, odd hours, minimum counts and HIGH
+    cut-offs on the rows before ``check_from``, and check them on the rest."""
+    names = ("limit_percent", "odd_hours_end", "minimum_count", "high_cutoff")
+    tried = list(product((50, 100, 200), (4, 5), (3, 4, 5), (30, 40, 50)))
+    candidates = [
+        RuleSet(
+            amount_limits={t: limit * percent / 100 for t, limit in DEFAULT_AMOUNT_LIMITS.items()},
+            odd_hours=(0, odd_end),
+            rapid_min_count=least,
+            high_cutoff=cutoff,
+        )
+        for percent, odd_end, least, cutoff in tried
+    ]
+    found = compare_rule_settings(transactions(spark, data_dir), candidates, check_from)
+    values = [F.array(*map(F.lit, column))[F.col("setting")].alias(name) for name, column in zip(names, zip(*tried))]
+    return found.select(
+        *values,
+        *[f"{period}_{c}" for period in ("tuning", "check") for c in ("tp", "fp", "fn", "f1")],
+        "is_best",
+    )

@@ -20,7 +20,7 @@ from txrisk.operators.scoring import score
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS
 from txrisk.sources.staging import stage
 from txrisk.settings import DEFAULT_RULES, RuleSet
-from txrisk.sources.feed import latest_per_id
+from txrisk.sources.feed import latest_per_id, valid_records
 
 # Stand-in bucket for rows without a time; real buckets are never this low.
 _NO_TIME_BUCKET = -(2**62)
@@ -54,6 +54,42 @@ def changed_rows(target: DataFrame, winners: DataFrame) -> DataFrame:
     return removed.select("account_number", "timestamp").unionByName(winners.select("account_number", "timestamp"))
 
 
+def reconcile_deliveries(target: DataFrame, checked: DataFrame) -> DataFrame:
+    """What became of every delivered record in a merge, per delivered file.
+
+    ``checked`` holds the validated records and ``target`` the transactions as
+    they were before the merge. A record is rejected, superseded by another
+    delivery of its id, inserted, or applied as an update; ``replaced_rows``
+    counts the transactions that the file's updates replace.
+    """
+    valid = F.col("is_valid")
+    files = checked.groupBy("source_file").agg(
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.count("*").alias("record_count"),
+        F.count_if(~valid).alias("rejected_count"),
+    )
+    order = F.struct("received_at", "feed_offset")
+    winners = valid_records(checked).groupBy("transaction_id").agg(F.max_by("source_file", order).alias("source_file"))
+    # one row per id on both sides, so no repeated id gathers in a task
+    present = target.groupBy(F.col("transaction_id").alias("id")).agg(F.count("*").alias("rows"))
+    applied = (
+        winners.join(present, F.col("transaction_id") == F.col("id"), "left")
+        .groupBy(F.col("source_file").alias("file"))
+        .agg(
+            F.count_if(F.col("rows").isNull()).alias("inserted_count"),
+            F.count("rows").alias("updated_count"),
+            F.sum("rows").alias("replaced_rows"),
+        )
+    )
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("inserted_count", "updated_count", "replaced_rows")}
+    joined = files.join(applied, F.col("source_file").eqNullSafe(F.col("file")), "left").withColumns(counts)
+    superseded = F.col("record_count") - F.col("rejected_count") - F.col("inserted_count") - F.col("updated_count")
+    return joined.select(
+        *files.columns, superseded.alias("superseded_count"), "inserted_count", "updated_count", "replaced_rows"
+    )
+
+
 def _cell(df: DataFrame, window_micros: int) -> DataFrame:
     """Non-null cell keys: account text (null mapped apart from every value)
     and time bucket (null time mapped to a stand-in bucket)."""
