@@ -77,6 +77,14 @@ def test_bursts_fire_velocity_and_are_reproducible(spark, small_dir):
     assert sorted(again.where(F.col("injected")).collect()) == sorted(rows)
 
 
+def test_burst_transfers_go_to_other_accounts_of_the_input(spark, small_dir):
+    txns = transactions(spark, small_dir)
+    added = B.inject_bursts(txns, bursts=9, rows_per_burst=4).where("injected AND transaction_type = 'TRANSFER'").collect()
+    accounts = {r[0] for r in txns.select("account_number").distinct().collect()}
+    assert added
+    assert all(r["recipient_account"] in accounts - {None, r["account_number"]} for r in added)
+
+
 def test_bursts_reject_bad_parameters(spark, small_dir):
     txns = transactions(spark, small_dir)
     with pytest.raises(ValueError):

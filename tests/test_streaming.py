@@ -1,6 +1,8 @@
 """The feed stream against the batch jobs it must agree with, across a stop
 and restart in the middle of the deliveries."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tests.conftest import assert_rows_close, bag
 from txrisk.operators import evaluation as EV
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
+from txrisk.schema import FEED_SCHEMA
+from txrisk.settings import RuleSet
 from txrisk.sources import feed as FD
 from txrisk.sources.tables import feed
 from txrisk.streaming import feed_stream as FS
@@ -96,3 +100,18 @@ def test_csv_deliveries(spark, odd_dir, tmp_path_factory):
     # the batch reader sees the same records (text blanks and nulls both type to null)
     typed = FD.type_records(FD.read_feed_folder(spark, f"{root}/deliveries", "csv"), keep_delivery=True)
     assert bag(typed.collect()) == bag(FD.type_records(records, keep_delivery=True).collect())
+
+
+def test_long_rule_window_and_extreme_dates(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("longwindow"))
+    times = ["2024-03-01 10:00:00", "9999-12-31 23:30:00", "2024-03-03 10:00:00", "0000-01-01 00:10:00", "2024-03-05 10:00:00"]
+    received = datetime.datetime(2024, 3, 6)
+    for i, time in enumerate(times):
+        record = (i, received, "f", f"id{i}", time, "A", "PAYMENT", "10.00", "M", None, "false")
+        spark.createDataFrame([record], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/deliveries")
+    layout, rules = FS.StreamLayout(f"{root}/state"), RuleSet(rapid_window_seconds=5 * 86400)
+    FS.run_to_completion(spark, f"{root}/deliveries", layout, files_per_batch=2, rules=rules)
+    scores = FS.latest_scores(spark, layout, with_count=True).select("transaction_id", "tx_count_1h", "rapid_tx_flag")
+    assert {tuple(r) for r in scores.collect()} == {
+        ("id0", 1, False), ("id1", 1, False), ("id2", 2, False), ("id3", 1, False), ("id4", 3, True)
+    }

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.calendar import epoch_micros
 from txrisk.functions.rules import level_rank
 from txrisk.operators.evaluation import ratio
+from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
 from pyspark.sql.types import (
     BooleanType,
@@ -160,9 +161,12 @@ class FeedStreamProcessor:
         _write_batch(FD.rejected_records(checked), lay, "quarantine", batch_id)
 
         # 2. first delivery per id, unless an earlier batch already had the id
-        firsts = FD.first_per_id(FD.valid_records(checked))
-        seen = _read_sink(spark, lay, "ingested", before=batch_id)
-        firsts = firsts.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        valid = FD.valid_records(checked)
+        ids = valid.select("transaction_id").distinct()
+        # the history is only scanned: the few ids of the batch go to it
+        seen = _read_sink(spark, lay, "ingested", before=batch_id).select("transaction_id")
+        repeated = lookup_join(seen, ids, "transaction_id", "left_semi")
+        firsts = FD.first_per_id(valid).join(repeated, "transaction_id", "left_anti")
         new_rows = firsts.withColumn("event_date", F.to_date("timestamp"))
         _write_batch(new_rows, lay, "ingested", batch_id, partition_by=["event_date"])
         new_rows = _read_sink(spark, lay, "ingested").where(F.col("batch_id") == batch_id)
@@ -219,7 +223,6 @@ class FeedStreamProcessor:
         )
         _write_batch(daily, lay, "daily_changes", batch_id)
 
-
     @staticmethod
     def _within(df: DataFrame, days: list[int]) -> DataFrame:
         """Rows of the event-date partitions with the given day numbers only."""
