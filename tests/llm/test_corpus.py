@@ -203,6 +203,18 @@ def test_repeated_passages(spark):
     assert all(len(cleaned[i]) < len(texts[i]) - 128 for i in (1, 2))
 
 
+def test_short_repeated_passages_are_found_to_their_ends(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, n) for n in (51, 55, 60) for _ in range(60)]
+    texts = [f"{prose(rng, 40)} <{i}> {p} <{i}> {prose(rng, 40)}" for i, p in enumerate(passages)]
+    texts += [f"{prose(rng, 33)} ({i}) {p} ({i}) {prose(rng, 20)}" for i, p in enumerate(passages)]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = sorted((r.doc_id, texts[r.doc_id].encode()[r.start : r.end].decode().strip(), r.first_doc_id) for r in found)
+    want = [(len(passages) + i, p, i) for i, p in enumerate(passages)]
+    # in a rare passage no whole chunk lies
+    assert set(got) <= set(want) and len(got) == len(set(got)) >= 0.99 * len(want)
+
+
 def test_url_lists_hold_from_their_day(spark):
     day = datetime.date
     entries = [
