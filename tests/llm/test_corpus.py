@@ -105,6 +105,24 @@ def test_compression_bands(spark):
     assert [r.doc_id for r in quality_rules.good_documents(table).collect()] == [1]
 
 
+def letters_of_prose(rng, n):
+    return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(n))[:n]
+
+
+def encoded(rng, n):
+    letters = base64.b64encode(rng.randbytes(n)).decode()
+    return " ".join(letters[i : i + 20] for i in range(0, n, 20))[:n]
+
+
+def test_long_texts_with_an_encoded_part_are_rejected(spark):
+    # made-up texts
+    rng = random.Random(8)
+    texts = [letters_of_prose(rng, 40_000), letters_of_prose(rng, 8191)]
+    texts += [letters_of_prose(rng, 20_000) + encoded(rng, 20_000), letters_of_prose(rng, 4096) + encoded(rng, 4095)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality_rules.good_documents(table).collect()) == [0, 1]
+
+
 def test_personal_data(spark):
     texts = [
         None,

@@ -36,8 +36,8 @@ class QualityLimits:
     max_repeated_percent: int = 20
     level: int = 3
     chunk_bytes: int = 4096
-    #: Share of a document's whole chunks that may lie outside the band.
-    max_bad_chunks: float = 0.5
+    #: Share of a document's chunks that may lie outside the band.
+    max_bad_chunks: float = 0.1
     #: By rising length. Prose of a few kilobytes comes to 0.35 to 0.6 and short
     #: texts to 0.75, base64 to 0.76 and more. Below the first one ratios say too little.
     bands: tuple[Band, ...] = (Band(256, 0.25, 0.90), Band(1024, 0.20, 0.75), Band(4096, 0.15, 0.70))
@@ -86,8 +86,10 @@ def measure(text: str | None, limits: QualityLimits, compressor: zstandard.ZstdC
     chunks = [len(compressor.compress(data[i : i + size])) / size for i in range(0, len(data) - size + 1, size)]
     kept = not failed and _in_band(ratio, len(data), limits)
     if chunks:
-        bad = sum(not _in_band(c, size, limits) for c in chunks)
-        kept = kept and bad <= limits.max_bad_chunks * len(chunks)
+        # the last bytes too, as a full chunk that ends with the text
+        tail = [len(compressor.compress(data[-size:])) / size] if len(data) % size else []
+        bad = sum(not _in_band(c, size, limits) for c in chunks + tail)
+        kept = kept and bad <= limits.max_bad_chunks * len(chunks + tail)
     return (
         len(words), word_chars, symbols, len(lines) - len(set(lines)), repeated,
         ratio, min(chunks, default=None), max(chunks, default=None), failed, kept,
