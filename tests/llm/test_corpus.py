@@ -123,6 +123,14 @@ def test_long_texts_with_an_encoded_part_are_rejected(spark):
     assert sorted(r.doc_id for r in quality_rules.good_documents(table).collect()) == [0, 1]
 
 
+def test_short_encoded_texts_are_rejected(spark):
+    # made-up texts
+    rng = random.Random(8)
+    texts = [letters_of_prose(rng, 600), *(encoded(rng, n) for n in range(256, 1024, 8))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in quality_rules.good_documents(table).collect()] == [0]
+
+
 def test_personal_data(spark):
     texts = [
         None,

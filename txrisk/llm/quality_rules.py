@@ -38,9 +38,12 @@ class QualityLimits:
     chunk_bytes: int = 4096
     #: Share of a document's chunks that may lie outside the band.
     max_bad_chunks: float = 0.1
-    #: By rising length. Prose of a few kilobytes comes to 0.35 to 0.6 and short
-    #: texts to 0.75, base64 to 0.76 and more. Below the first one ratios say too little.
-    bands: tuple[Band, ...] = (Band(256, 0.25, 0.90), Band(1024, 0.20, 0.75), Band(4096, 0.15, 0.70))
+    #: By rising length. Prose of a few kilobytes comes to 0.35 to 0.6, texts of 400
+    #: bytes to 0.74 and shorter ones to 0.81; base64 comes to 0.76 and more, to 0.79
+    #: below 1 KB and 0.87 below 400 bytes. Below the first one ratios say too little.
+    bands: tuple[Band, ...] = (
+        Band(256, 0.25, 0.84), Band(400, 0.25, 0.77), Band(1024, 0.20, 0.75), Band(4096, 0.15, 0.70)
+    )
 
 
 RESULT = (
