@@ -3,6 +3,7 @@ made up for the tests, addresses and numbers included."""
 
 import base64
 import datetime
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -215,6 +216,21 @@ def test_benchmark_passages(spark):
     assert Counter(r.text for r in clean.collect()) == Counter(t for i, t in enumerate(texts) if i not in (1, 2, 3))
 
 
+def test_every_allowed_substitution_in_short_items_is_found(spark):
+    items = {n: [f"i{n}w{i}" for i in range(n)] for n in range(1, 21)}
+    texts = []
+    for n, item in items.items():
+        changes = n // 5 if n >= 8 else 0
+        for places in itertools.combinations(range(n), changes):
+            texts.append((n, " ".join(["before", *("x" if i in places else w for i, w in enumerate(item)), "after"])))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    # items without an id are found too
+    benchmark = [(None if n in (9, 12) else n, " ".join(item)) for n, item in items.items()]
+    found = decontamination.contaminated(docs, spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_words) for r in found} == {(i, n) for i, (n, _) in enumerate(texts)}
+    assert len(found) == len(texts) and {r.item_words for r in found if r.item_id is None} == {9, 12}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(9)
     passage = prose(rng, 60).replace("w1", "é")

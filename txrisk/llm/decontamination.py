@@ -19,6 +19,11 @@ from txrisk.sources.staging import Staging
 #: Positions compared. The first mask finds windows in which every fourth or
 #: fifth word differs, the second those in which every third one does.
 MASKS = ("11101110", "11011011")
+#: Where substitutions fall so that no mask fits, some run of words is still
+#: whole. Runs of up to this many words are compared as well.
+LONGEST_RUN = 4
+#: Items with fewer words count only if all their words are equal.
+SHORT_ITEM = 8
 #: Benchmark seeds (24 bytes each) that are broadcast at once, with their items'
 #: words (8 bytes each). A larger benchmark takes several passes over the documents.
 SEEDS_PER_PASS = 500_000
@@ -35,23 +40,29 @@ def contaminated(
     if in some stretch of ``window`` words, or the whole item if it is shorter,
     at least ``min_equal`` of the words are equal. The case of A-Z is ignored.
 
-    Items with fewer words than a mask, null texts included, can't be told
-    from common phrases and are never found. Items with equal texts are
-    reported once, under the smallest id. ``text_hash`` tells apart documents
-    that share an id.
+    Items of fewer than ``SHORT_ITEM`` words are found where all their words
+    stand, which may be a common phrase. Items without words are never found.
+    Items with equal texts are reported once, under the smallest id, which is
+    null if none has one. ``text_hash`` tells apart documents that share an id.
     """
-    span = len(masks[0])
-    if any(len(m) != span for m in masks):
-        raise ValueError("masks must have the same length")
     staging = Staging(docs.sparkSession, "decontamination")
     items = benchmark.groupBy(_word_hashes("text").alias("item")).agg(F.min("item_id").alias("item_id"))
-    items = staging.table(items.filter(F.size("item") >= span))
-    item_seeds = staging.table(_seeds(items, ["item_id"], "item", masks).withColumnRenamed("at", "item_at"))
+    width = F.least(F.lit(window), F.size("item"))
+    least = F.when(F.size("item") < SHORT_ITEM, width).otherwise(F.ceil(min_equal * width - 1e-9)).cast("int")
+    items = items.filter(F.size("item") > 0).withColumn("least_equal", least)
+    # n substitutions leave one of n + 1 runs whole
+    run = F.least(F.lit(LONGEST_RUN), F.greatest(F.lit(1), F.floor(width / (width - F.col("least_equal") + 1)))).cast("int")
+    items = staging.table(items.select(F.xxhash64("item").alias("item_key"), "*", run.alias("run")))
+    runs = sorted(r.run for r in items.select("run").distinct().collect())
+    item_seeds = _seeds(items, ["item_key"], "item", masks)
+    for length in runs:
+        item_seeds = item_seeds.unionByName(_seeds(items.filter(F.col("run") == length), ["item_key"], "item", ("1" * length,)))
+    item_seeds = staging.table(item_seeds.withColumnRenamed("at", "item_at"))
     passes = -(-item_seeds.count() // SEEDS_PER_PASS) or 1
-    in_pass = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    in_pass = F.pmod("item_key", F.lit(passes))
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes("text").alias("words"))
-    doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", masks)
+    doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", (*masks, *("1" * n for n in runs)))
     # the part of the document's words that lies beside the item's
     first_word = F.col("at") - F.col("item_at")
     before = F.greatest(-first_word, F.lit(0))
@@ -62,19 +73,20 @@ def contaminated(
     aligned = []
     for number in range(passes):
         hits = doc_seeds.join(F.broadcast(item_seeds.filter(in_pass == number)), "seed")
-        hits = hits.join(F.broadcast(items.filter(in_pass == number)), "item_id")
+        hits = hits.join(F.broadcast(items.filter(in_pass == number)), "item_key")
         hits = hits.select(
-            "doc_id", "text_hash", "item_id", first_word.alias("first_word"), F.size("item").alias("item_words"), equal.alias("equal")
+            "doc_id", "text_hash", "item_key", "item_id", "least_equal",
+            first_word.alias("first_word"), F.size("item").alias("item_words"), equal.alias("equal"),
         )
-        aligned.append(staging.table(hits.distinct()))
+        aligned.append(staging.table(hits.filter(_total(F.col("equal")) >= F.col("least_equal")).distinct()))
     aligned = reduce(DataFrame.unionByName, aligned)
 
     width = F.least(F.lit(window), F.col("item_words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("equal") - width + 1, F.lit(1)))
-    verified = aligned.filter(F.array_max(F.transform(starts, lambda i: _total(F.slice("equal", i, width)))) >= min_equal * width)
+    verified = aligned.filter(F.array_max(F.transform(starts, lambda i: _total(F.slice("equal", i, width)))) >= F.col("least_equal"))
     best = F.max(F.struct(_total(F.col("equal")).alias("equal_words"), "first_word", "item_words"))
     return (
-        verified.groupBy("doc_id", "text_hash", "item_id")
+        verified.groupBy("doc_id", "text_hash", "item_key", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "text_hash", "item_id", "best.first_word", "best.equal_words", "best.item_words")
     )
@@ -99,16 +111,16 @@ def _seeds(table: DataFrame, ids: list[str], hashes: str, masks: tuple[str, ...]
     expressions on rows but interprets those within arrays. The outer forms
     keep it from computing the arrays once more to see whether they are empty.
     """
-    span = len(masks[0])
+    span = min(map(len, masks))
     windows = F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span))
     placed = table.select(*{*ids, hashes}, F.explode_outer(windows).alias("at")).filter("at is not null")
 
-    def seed(number: int, mask: str) -> Column:
-        picked = [F.col(hashes)[F.col("at") + i] for i, bit in enumerate(mask) if bit == "1"]
-        return F.xxhash64(F.lit(number), *picked)
+    def seed(mask: str) -> Column:
+        picked = [F.get(hashes, F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size(hashes), F.xxhash64(F.lit(mask), *picked))
 
-    seeds = F.array(*[seed(n, mask) for n, mask in enumerate(masks)])
-    return placed.select(*ids, "at", F.explode_outer(seeds).alias("seed"))
+    seeds = F.array(*map(seed, masks))
+    return placed.select(*ids, "at", F.explode_outer(seeds).alias("seed")).filter("seed is not null")
 
 
 def _total(values: Column) -> Column:
