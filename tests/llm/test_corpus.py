@@ -156,6 +156,20 @@ def test_checksums_and_context_decide(spark):
     assert [[s.kind for s in r[1]] for r in pii.find_personal_data(df).collect()] == [["iban"], [], [], ["national_id"]]
 
 
+def test_context_reaches_past_other_matches_and_ibans_end_by_country(spark):
+    # made-up numbers
+    want = {
+        "SSN 078-05-1120, 078-05-1121": ["078-05-1120", "078-05-1121"],
+        "078-05-1120 and also 078-05-1121 SSN": ["078-05-1121"],
+        "078-05-1120 078-05-1121 SSN": ["078-05-1120", "078-05-1121"],
+        "AT61 1904 3002 3457 3201 EUR": ["AT61 1904 3002 3457 3201"],
+        "ES9121000418450200051332 BIC": ["ES9121000418450200051332"],
+    }
+    df = spark.createDataFrame([(t,) for t in want], "text string")
+    found = {r.text: [r.text[s.start : s.end] for s in r.personal_data] for r in pii.find_personal_data(df).collect()}
+    assert found == want
+
+
 @pytest.mark.parametrize("n_shards", [1, 4])
 def test_shards(docs, n_shards):
     df, rows = docs

@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 #: Characters before and after a span in which context words count.
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 CONTEXT_BONUS = 0.4
+#: The shortest match, ``a@b.c``; it limits how many matches lie within the context.
+SHORTEST_MATCH = 5
+
+#: Characters of an IBAN by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -48,6 +58,19 @@ def _iban_checks(match: Column) -> Column:
     return F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0), add) == 1
 
 
+def _iban_pattern() -> str:
+    """Ends where the country's numbers do, so a word that follows isn't taken
+    for a part; other countries' numbers have any length."""
+    forms = []
+    for length, codes in IBAN_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    forms.append(rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. ``score`` holds for a confirmed span without
@@ -92,7 +115,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         _iban_checks,
         0.6,
         "iban|account|bank|konto|compte|cuenta",
@@ -130,11 +153,26 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, min_sco
 
 def _spans(kind: Kind, rank: int, min_score: float) -> Column:
     """The confirmed spans of one kind. The text between matches gives their
-    offsets, and its ends are their context."""
+    offsets; their context is the text around them, other matches included."""
     gaps = F.col(f"{kind.name}_gaps")
 
+    def piece(pieces: Column, i: Column) -> Column:
+        return F.coalesce(F.get(pieces, i), F.lit(""))
+
+    def before(i: Column) -> Column:
+        reach = range(-(-CONTEXT_BEFORE // SHORTEST_MATCH), 0, -1)
+        earlier = [p for n in reach for p in (piece(gaps, i - n), piece(F.col(kind.name), i - n))]
+        text = F.when(F.char_length(gaps[i]) >= CONTEXT_BEFORE, gaps[i]).otherwise(F.concat(*earlier, gaps[i]))
+        return F.right(text, F.lit(CONTEXT_BEFORE))
+
+    def after(i: Column) -> Column:
+        reach = range(1, -(-CONTEXT_AFTER // SHORTEST_MATCH) + 1)
+        later = [p for n in reach for p in (piece(F.col(kind.name), i + n), piece(gaps, i + n + 1))]
+        text = F.when(F.char_length(gaps[i + 1]) >= CONTEXT_AFTER, gaps[i + 1]).otherwise(F.concat(gaps[i + 1], *later))
+        return F.left(text, F.lit(CONTEXT_AFTER))
+
     def step(match: Column, i: Column) -> Column:
-        context = F.concat(F.right(gaps[i], F.lit(CONTEXT_BEFORE)), F.lit("\n"), F.left(gaps[i + 1], F.lit(CONTEXT_AFTER)))
+        context = F.concat(before(i), F.lit("\n"), after(i))
         score = F.when(F.lower(context).rlike(kind.context), kind.score + CONTEXT_BONUS).otherwise(kind.score)
         return F.struct(
             F.char_length(gaps[i]).alias("gap"),
