@@ -271,6 +271,14 @@ def test_short_repeated_passages_are_found_to_their_ends(spark):
     assert set(got) <= set(want) and len(got) == len(set(got)) >= 0.99 * len(want)
 
 
+def test_passages_of_a_repeated_row(spark):
+    rng = random.Random(13)
+    passage = prose(rng, 100)
+    rows = [(1, f"{prose(rng, 40)} {passage}"), *[(2, f"{passage} {prose(rng, 40)}")] * 3]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, rows[1][1][r.start : r.end].strip(), r.first_doc_id) for r in found] == [(2, passage, 1)]
+
+
 def test_url_lists_hold_from_their_day(spark):
     day = datetime.date
     entries = [
