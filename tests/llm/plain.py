@@ -119,3 +119,53 @@ def targets(sizes, weights, limit=3):
         if not over:
             return out
         capped |= over
+
+
+def one_edit_apart(a, b):
+    """Whether one inserted, deleted or replaced character makes a into b."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def spelling_variants(words, min_length=7, min_count=2, dominance=10):
+    """Rows (word, form, root, n, n_near, form_n) by comparing all pairs."""
+    counts = {w: n for w, n in Counter(words).items() if len(w) >= min_length and n >= min_count}
+    near = {w: [v for v in counts if one_edit_apart(w, v)] for w in counts}
+    form = {}
+    for w, others in near.items():
+        best = min(others, key=lambda v: (-counts[v], v), default=None)
+        form[w] = best if best is not None and counts[best] >= dominance * counts[w] else None
+
+    def root(w):
+        return w if form[w] is None else root(form[w])
+
+    return {(w, form[w], root(w), counts[w], len(near[w]), counts.get(form[w])) for w in counts}
+
+
+def conversation_nodes(conversations):
+    """Rows (conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves,
+    saved words, ids that end) from {conv_id: [(role, text), ...]}."""
+    members = defaultdict(list)
+    for conv in sorted(conversations):
+        for depth in range(len(conversations[conv]) + 1):
+            members[tuple(conversations[conv][:depth])].append(conv)
+    rows = set()
+    for node, convs in members.items():
+        below = [n for n in members if n[: len(node)] == node]
+        children = [n for n in below if len(n) == len(node) + 1]
+        leaves = [n for n in below if not any(m[: len(n)] == n and len(m) > len(n) for m in below)]
+        saved = sum((len(members[n]) - 1) * len(WORD.findall(n[-1][1])) for n in below if n)
+        ends = tuple(c for c in convs if len(conversations[c]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        rows.add((convs[0], len(node), parent, len(convs), len(children), len(leaves), saved, ends))
+    return rows
+
+
+def word_likelihood(training, text):
+    """(tokens, known tokens, log10 probability) by word counts plus one."""
+    counts = Counter(w for t in training for w in [*WORD.findall(lower_az(t or "")), None])
+    total, tokens = sum(counts.values()), [*WORD.findall(lower_az(text or "")), None]
+    known = sum(counts[t] > 0 for t in tokens)
+    return len(tokens), known, sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)

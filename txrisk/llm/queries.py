@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import (
     decontamination,
+    language_model,
     line_dedup,
     mixing,
     pii,
@@ -116,3 +117,20 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     many of its words are equal."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.contaminated(_documents(spark, sf_dir), benchmark).drop("text_hash")
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability by a language model and by single
+    words, both learned from six of seven documents; the rest is held out."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.fit(docs.filter(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.value.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
