@@ -9,6 +9,7 @@ from txrisk.jobs.scoring import RISK_ASSESSMENT_SQL, VELOCITY_SQL
 from txrisk.operators import accounts as A
 from txrisk.operators import alert_groups
 from txrisk.operators import approx as AP
+from txrisk.operators import spending
 from txrisk.operators import velocity as V
 from txrisk.operators.behaviour import behaviour_features
 from txrisk.operators.joins import lookup_join
@@ -260,3 +261,16 @@ def alert_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts connected by HIGH-risk transfers, to investigate
     accounts that act together as one case."""
     return alert_groups.alert_account_groups(score(transactions(spark, data_dir)))
+
+
+def spending_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each account's daily spending changed most lastingly."""
+    return spending.spending_shifts(transactions(spark, data_dir))
+
+
+def amount_quantiles_by_period(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Median and high percentiles of amounts over the ``days`` that end with
+    each day, from stored daily summaries."""
+    stored = stage(spending.daily_amount_summaries(transactions(spark, data_dir)))
+    ranges = stored.select(F.date_sub("date", days - 1).alias("from_date"), F.col("date").alias("to_date"))
+    return spending.amount_quantiles(stored, ranges)

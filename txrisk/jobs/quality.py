@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import quality as Q
+from txrisk.operators.misspellings import suggest_codes
 from txrisk.sources.tables import bank_accounts, merchant_registry, transactions
 
 DEDUPLICATE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM account_txns"
@@ -111,3 +113,16 @@ def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.inactive_account_activity(transactions(spark, data_dir), bank_accounts(spark, data_dir))
+
+
+def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered merchants and accounts that unknown ones likely stand for."""
+    merchants = unknown_merchants(spark, data_dir).select(
+        F.lit("merchant").alias("kind"), F.col("merchant_code").alias("value"), F.col("payment_count").alias("row_count")
+    )
+    accounts = unknown_accounts(spark, data_dir).groupBy(F.lit("account").alias("kind"), F.col("account_value").alias("value"))
+    known = merchant_registry(spark, data_dir).select(F.lit("merchant").alias("kind"), F.col("merchant_code").alias("code"))
+    known = known.unionByName(
+        bank_accounts(spark, data_dir).select(F.lit("account").alias("kind"), F.col("account_number").alias("code"))
+    )
+    return suggest_codes(merchants.unionByName(accounts.agg(F.sum("row_count").alias("row_count"))), known)
