@@ -226,6 +226,10 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
     found = decontamination.contaminated(docs, benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.equal_words) for r in found) == [(1, 0, 16), (2, 1, 32), (3, 2, 35)]
+    # an item of few words may be any phrase
+    docs = docs.unionByName(spark.createDataFrame([(50, "this is too short", "s")], SCHEMA))
+    assert decontamination.contaminated(docs, benchmark).filter("doc_id = 50").first().item_id == 9
+    texts.append("this is too short")
     clean = decontamination.without_benchmark(docs, benchmark)
     assert Counter(r.text for r in clean.collect()) == Counter(t for i, t in enumerate(texts) if i not in (1, 2, 3))
 
@@ -290,6 +294,7 @@ def test_url_lists_hold_from_their_day(spark):
         "HTTPS://u:p@www.BAD.org:80?q": (False, True, True, False),
         "https://a.ok.bad.org./": (False, False, False, False),
         "https://notbad.org/bad.org": (False,) * 4,
+        "http://a@ok.org@bad.org/": (False, True, True, False),
         "bad.org": (False,) * 4,
         None: (False,) * 4,
     }
@@ -337,3 +342,67 @@ def test_empty_tables(spark, docs):
     ):
         assert result.count() == 0
     assert decontamination.without_benchmark(docs[0], benchmark).count() == docs[0].count()
+
+
+def test_substitutions_in_any_window_of_a_long_item_are_found(spark):
+    item = [f"w{i}" for i in range(45)]
+    rng = random.Random(3)
+    # 20 words of the item at any place, four of them changed, in each of 2000 ways
+    texts = []
+    for _ in range(2000):
+        start, changed = rng.randrange(26), rng.sample(range(20), 4)
+        texts.append(" ".join("x" if i in changed else w for i, w in enumerate(item[start : start + 20])))
+    docs = spark.createDataFrame([(i, f"a b {t} c d") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(2000)) and {r.equal_words for r in found} == {16}
+
+
+def test_many_matches_in_one_text(spark):
+    # made-up addresses; the spans reach over several blocks
+    rng = random.Random(1)
+    text = "é ".join(rng.choice(["a@b.c", "x.y@z.org", "1.2.3.4", "1.2.3.999", "+44 20 7946 0958"]) for _ in range(2000))
+    found = pii.find_personal_data(spark.createDataFrame([(text,)], "text string")).first().personal_data
+    assert [tuple(s)[:4] for s in found if s.kind in plain.PII] == plain.personal_data(text)
+
+
+def test_extra_columns_come_through(spark, docs):
+    df = docs[0].filter("doc_id < 20")
+    names = ["id", "hash", "lines", "dropped", "_row", "_id", "number", "of", "node", "print", "row", "spans", "first_id"]
+    more = df.select("*", *[F.lit(n).alias(n) for n in names], F.lit("old").alias("Fingerprint"))
+    benchmark = spark.createDataFrame([(1, " ".join(docs[1][3][1].split()[:30]))], "item_id long, text string")
+    results = [
+        line_dedup.drop_repeated_lines(more), simhash.near_duplicate_groups(more), simhash.one_per_group(more),
+        substring_dedup.drop_repeated_passages(more), decontamination.without_benchmark(more, benchmark),
+        sharding.assign_shards(more, 3, F.lit(1), F.col("doc_id")), pii.find_personal_data(more),
+        mixing.mix_sources(more, F.lit(1), F.lit(1)), quality_rules.good_documents(more),
+    ]
+    for result in results:
+        rows = result.select("doc_id", *names).collect()
+        assert rows and all(list(r)[1:] == names for r in rows)
+    prints = {r.fingerprint for r in results[1].select("fingerprint").collect()}
+    assert "old" not in prints and len(prints) > 5
+
+
+def test_repeated_lines_with_text_ids_and_lenient_settings(spark, docs):
+    df, rows = docs
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        named = df.withColumn("doc_id", F.format_string("%03d", "doc_id"))
+        got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_repeated_lines(named).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == plain.repeated_lines([(f"{r[0]:03d}", r[1]) for r in rows])
+
+
+def test_toxicity_chain_with_few_or_no_labels(spark):
+    rows = [(i, f"{'bad' if i % 3 == 0 else 'good'} word{i % 7}", int(i % 3 == 0)) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    few = toxicity.ChainSettings(max_labelled=90)
+    chains = [toxicity.fit_chain(df, ["toxic"], few) for df in (labelled, labelled.repartition(7))]
+    a, b = ({r.doc_id: r.p_toxic for r in c.score(labelled).collect()} for c in chains)
+    assert a == pytest.approx(b) and len(set(a.values())) > 1
+    assert toxicity.choose_labelled(labelled, few).count() == 90
+    none = toxicity.fit_chain(labelled.limit(0), ["toxic"])
+    assert {(round(r.p_toxic, 9), r.is_toxic) for r in none.score(labelled).collect()} == {(0.0, False)}

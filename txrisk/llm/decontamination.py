@@ -8,37 +8,40 @@ laid side by side and their equal words counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.text import lower_ascii, words
+from txrisk.llm.text import as_rows, lower_ascii, words
 from txrisk.sources.staging import Staging
 
-#: Positions compared. The first mask finds windows in which every fourth or
-#: fifth word differs, the second those in which every third one does.
-MASKS = ("11101110", "11011011")
-#: Where substitutions fall so that no mask fits, some run of words is still
-#: whole. Runs of up to this many words are compared as well.
-LONGEST_RUN = 4
+#: A passage counts if of so many words in a row this share is equal.
+WINDOW, MIN_EQUAL = 20, 0.8
+#: Positions compared, by the least number of words of an item. However the allowed
+#: substitutions fall in that many words, at least one mask fits somewhere.
+MASKS = {
+    20: ("1101111", "1100010111", "11110001001"),
+    15: ("1101111", "1111011", "11000010111"),
+    10: ("110111", "1101011", "1100111"),
+    8: ("1011111", "1110111", "1111101"),
+}
 #: Items with fewer words count only if all their words are equal.
-SHORT_ITEM = 8
+SHORT_ITEM = min(MASKS)
 #: Benchmark seeds (24 bytes each) that are broadcast at once, with their items'
 #: words (8 bytes each). A larger benchmark takes several passes over the documents.
 SEEDS_PER_PASS = 500_000
 
 
-def contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 20, min_equal: float = 0.8, masks: tuple[str, ...] = MASKS
-) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose words agree.
 
     Returns (doc_id, text_hash, item_id, first_word, equal_words, item_words):
     the best alignment per pair, with the word of the document at which the
     item would begin (negative if only a later part is there). A pair counts
-    if in some stretch of ``window`` words, or the whole item if it is shorter,
-    at least ``min_equal`` of the words are equal. The case of A-Z is ignored.
+    if in some stretch of ``WINDOW`` words, or the whole item if it is shorter,
+    at least ``MIN_EQUAL`` of the words are equal. The case of A-Z is ignored.
 
     Items of fewer than ``SHORT_ITEM`` words are found where all their words
     stand, which may be a common phrase. Items without words are never found.
@@ -47,22 +50,23 @@ def contaminated(
     """
     staging = Staging(docs.sparkSession, "decontamination")
     items = benchmark.groupBy(_word_hashes("text").alias("item")).agg(F.min("item_id").alias("item_id"))
-    width = F.least(F.lit(window), F.size("item"))
-    least = F.when(F.size("item") < SHORT_ITEM, width).otherwise(F.ceil(min_equal * width - 1e-9)).cast("int")
-    items = items.filter(F.size("item") > 0).withColumn("least_equal", least)
-    # n substitutions leave one of n + 1 runs whole
-    run = F.least(F.lit(LONGEST_RUN), F.greatest(F.lit(1), F.floor(width / (width - F.col("least_equal") + 1)))).cast("int")
-    items = staging.table(items.select(F.xxhash64("item").alias("item_key"), "*", run.alias("run")))
-    runs = sorted(r.run for r in items.select("run").distinct().collect())
-    item_seeds = _seeds(items, ["item_key"], "item", masks)
-    for length in runs:
-        item_seeds = item_seeds.unionByName(_seeds(items.filter(F.col("run") == length), ["item_key"], "item", ("1" * length,)))
+    width = F.least(F.lit(WINDOW), F.size("item"))
+    least = F.when(F.size("item") < SHORT_ITEM, width).otherwise(F.ceil(MIN_EQUAL * width - 1e-9)).cast("int")
+    # the entry of MASKS for the item, or its number of words if there is none
+    entry = F.coalesce(*[F.when(F.size("item") >= n, n) for n in sorted(MASKS, reverse=True)], F.size("item"))
+    items = items.filter(F.size("item") > 0).select(F.xxhash64("item").alias("item_key"), "*", entry.alias("entry"))
+    items = staging.table(items.withColumn("least_equal", least))
+    masks = {r.entry: MASKS.get(r.entry, ("1" * r.entry,)) for r in items.select("entry").distinct().collect()}
+    # a benchmark without words still needs a mask to search with
+    masks = masks or {WINDOW: MASKS[WINDOW]}
+    item_seeds = [_seeds(items.filter(F.col("entry") == n), ["item_key"], "item", m) for n, m in masks.items()]
+    item_seeds = reduce(DataFrame.unionByName, item_seeds)
     item_seeds = staging.table(item_seeds.withColumnRenamed("at", "item_at"))
     passes = -(-item_seeds.count() // SEEDS_PER_PASS) or 1
     in_pass = F.pmod("item_key", F.lit(passes))
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes("text").alias("words"))
-    doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", (*masks, *("1" * n for n in runs)))
+    doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", sorted({m for own in masks.values() for m in own}))
     # the part of the document's words that lies beside the item's
     first_word = F.col("at") - F.col("item_at")
     before = F.greatest(-first_word, F.lit(0))
@@ -81,7 +85,7 @@ def contaminated(
         aligned.append(staging.table(hits.filter(_total(F.col("equal")) >= F.col("least_equal")).distinct()))
     aligned = reduce(DataFrame.unionByName, aligned)
 
-    width = F.least(F.lit(window), F.col("item_words"))
+    width = F.least(F.lit(WINDOW), F.col("item_words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("equal") - width + 1, F.lit(1)))
     verified = aligned.filter(F.array_max(F.transform(starts, lambda i: _total(F.slice("equal", i, width)))) >= F.col("least_equal"))
     best = F.max(F.struct(_total(F.col("equal")).alias("equal_words"), "first_word", "item_words"))
@@ -92,19 +96,20 @@ def contaminated(
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, unchanged."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    found = Staging(docs.sparkSession, "contaminated").table(found.distinct())
-    same_doc = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    return docs.join(found, same_doc, "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_words: int = SHORT_ITEM) -> DataFrame:
+    """The documents that hold no benchmark passage, unchanged. Items of fewer
+    than ``min_words`` words may be common phrases and remove nothing."""
+    found = contaminated(docs, benchmark).filter(F.col("item_words") >= min_words)
+    found = Staging(docs.sparkSession, "contaminated").table(found.select("doc_id", "text_hash").distinct())
+    same_doc = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return as_rows(docs).join(found, same_doc, "left_anti").select("row.*")
 
 
 def _word_hashes(text: str) -> Column:
     return F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w))
 
 
-def _seeds(table: DataFrame, ids: list[str], hashes: str, masks: tuple[str, ...]) -> DataFrame:
+def _seeds(table: DataFrame, ids: list[str], hashes: str, masks: Iterable[str]) -> DataFrame:
     """(ids, at, seed) for every window of words and every mask.
 
     One row per window first and seeds from those, because Spark compiles

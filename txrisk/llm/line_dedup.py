@@ -12,8 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from txrisk.llm.text import ASCII_SPACES, lower_ascii
+from txrisk.llm.text import ASCII_SPACES, as_rows, fields, lower_ascii
 from txrisk.sources.staging import Staging
 
 KEY = ["key1", "key2"]
@@ -81,11 +82,15 @@ def drop_repeated_lines(
 
     Documents go through the runs in ``batches`` of falling ``doc_id``, so a
     line that repeats is settled early and later batches don't store it again.
+    Ids that aren't numbers are dealt into batches by a hash.
     Texts are moved once, to meet the positions of their dropped lines.
     """
     staging = Staging(docs.sparkSession, "line-dedup")
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)]).alias("c")).first()["c"]
-    batch = sum((F.when(F.col("doc_id") <= c, 1).otherwise(0) for c in cuts or []), F.lit(0))
+    if isinstance(docs.schema["doc_id"].dataType, NumericType):
+        cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)]).alias("c")).first()["c"]
+        batch = sum((F.when(F.col("doc_id") <= c, 1).otherwise(0) for c in cuts or []), F.lit(0))
+    else:
+        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     text_hash = F.xxhash64("text")
     lines = (
         docs.select("doc_id", text_hash.alias("text_hash"), F.posexplode_outer(line_keys(F.col("text"), min_length)))
@@ -105,18 +110,19 @@ def drop_repeated_lines(
         F.flatten(F.collect_list("positions")).alias("dropped")
     )
 
-    same_doc = F.col("doc_id").eqNullSafe(F.col("id")) & (text_hash == F.col("hash"))
-    split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    same_doc = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("hash"))
+    split = F.split(F.coalesce("row.text", F.lit("")), "\n", -1)
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(places, "dropped"), lambda i: F.col("lines")[i])
-    joined = docs.join(staging.table(dropped), same_doc, "left").withColumn("lines", split)
-    text = F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept), "\n")
+    joined = as_rows(docs).join(staging.table(dropped), same_doc, "left").withColumn("lines", split)
+    changed = F.col("dropped").isNotNull()
     added = {
-        "text": text,
+        "text": F.array_join(F.when(changed, kept).otherwise(F.col("lines")), "\n"),
         "n_lines": F.size("lines").cast("long"),
-        "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long"),
+        "n_dropped": F.when(changed, F.size("dropped")).otherwise(0).cast("long"),
     }
-    return joined.select(*[c for c in docs.columns if c not in added], *[v.alias(k) for k, v in added.items()])
+    results = F.struct(*[v.alias(k) for k, v in added.items()]).alias("results")
+    return joined.select("row", results).select(*fields(docs, added), "results.*")
 
 
 def line_keys(text: Column, min_length: int) -> Column:

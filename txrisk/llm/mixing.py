@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.text import with_results
 from txrisk.sources.staging import Staging
 
 #: Slices of a source's queue and of virtual time that are summed separately,

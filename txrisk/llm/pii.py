@@ -19,6 +19,8 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 CONTEXT_BONUS = 0.4
 #: The shortest match, ``a@b.c``; it limits how many matches lie within the context.
 SHORTEST_MATCH = 5
+#: Matches whose spans are collected in one array before all are joined.
+BLOCK_MATCHES = 256
 
 #: Characters of an IBAN by country code.
 IBAN_LENGTHS = {
@@ -145,15 +147,18 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, min_sco
         "row", "text", *[F.regexp_extract_all("text", F.lit(k.pattern), 0).alias(k.name) for k in kinds]
     )
     gaps = [F.when(F.size(k.name) > 0, F.split("text", k.pattern, -1)).alias(f"{k.name}_gaps") for k in kinds]
-    spans = [F.when(F.size(k.name) > 0, _spans(k, rank, min_score)) for rank, k in enumerate(kinds)]
-    joined = F.array_sort(F.flatten(F.filter(F.array(*spans), F.isnotnull)))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "personal_data"]
-    return matched.select("row", *[k.name for k in kinds], *gaps).select(*kept, joined.alias("personal_data"))
+    # each step is a column of its own, which Spark computes once
+    found = matched.select("row", *[k.name for k in kinds], *gaps)
+    found = found.select("row", *[_blocks(k).alias(k.name) for k in kinds])
+    found = found.select("row", *[k.name for k in kinds], *[_block_starts(k).alias(f"{k.name}_starts") for k in kinds])
+    joined = F.array_sort(F.flatten(F.filter(F.array(*[_spans(k, i, min_score) for i, k in enumerate(kinds)]), F.isnotnull)))
+    return found.select(*kept, joined.alias("personal_data"))
 
 
-def _spans(kind: Kind, rank: int, min_score: float) -> Column:
-    """The confirmed spans of one kind. The text between matches gives their
-    offsets; their context is the text around them, other matches included."""
+def _blocks(kind: Kind) -> Column:
+    """What there is to know of each match of one kind, in blocks; null without
+    matches. The context is the text around a match, other matches included."""
     gaps = F.col(f"{kind.name}_gaps")
 
     def piece(pieces: Column, i: Column) -> Column:
@@ -181,6 +186,26 @@ def _spans(kind: Kind, rank: int, min_score: float) -> Column:
             score.alias("score"),
         )
 
+    starts = F.sequence(F.lit(0), F.size(kind.name) - 1, F.lit(BLOCK_MATCHES))
+    matches = F.transform(starts, lambda i: F.slice(kind.name, i + 1, BLOCK_MATCHES))
+    blocks = F.transform(matches, lambda block, b: F.transform(block, lambda m, i: step(m, b * BLOCK_MATCHES + i)))
+    return F.when(F.size(kind.name) > 0, blocks)
+
+
+def _block_starts(kind: Kind) -> Column:
+    """Where the text before the first match of each block begins."""
+
+    def add(starts: Column, block: Column) -> Column:
+        length = F.aggregate(block, F.lit(0), lambda total, s: total + s["gap"] + s["length"])
+        return F.concat(starts, F.array(F.element_at(starts, -1) + length))
+
+    return F.when(F.size(kind.name) > 0, F.aggregate(kind.name, F.array(F.lit(0)), add))
+
+
+def _spans(kind: Kind, rank: int, min_score: float) -> Column:
+    """The confirmed spans of one kind. Arrays grow within a block only, so the
+    time stays in proportion to the number of matches."""
+
     def add(done: Column, s: Column) -> Column:
         start = done["end"] + s["gap"]
         end = start + s["length"]
@@ -196,5 +221,9 @@ def _spans(kind: Kind, rank: int, min_score: float) -> Column:
         return F.struct(end.alias("end"), spans.alias("spans"))
 
     nothing = F.array().cast("array<struct<start:int,kind_rank:int,end:int,kind:string,score:double>>")
-    start = F.struct(F.lit(0).alias("end"), nothing.alias("spans"))
-    return F.aggregate(F.transform(F.col(kind.name), step), start, add, lambda done: done["spans"])
+
+    def of_block(block: Column, i: Column) -> Column:
+        start = F.struct(F.get(F.col(f"{kind.name}_starts"), i).alias("end"), nothing.alias("spans"))
+        return F.aggregate(block, start, add, lambda done: done["spans"])
+
+    return F.flatten(F.transform(kind.name, of_block))

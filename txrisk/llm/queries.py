@@ -108,7 +108,9 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = toxicity.fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    # a bounded number of rows, so their texts are picked out where they are
+    chosen = Staging(spark, "labelled").table(toxicity.choose_labelled(labels))
+    chain = toxicity.fit_chain(docs.join(F.broadcast(chosen), "doc_id"), ["low_quality", "toxic"])
     return chain.score(docs).drop("text")
 
 

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.text import as_rows, fields
 from txrisk.operators.components import connected_components
 from txrisk.sources.staging import Staging
 
@@ -102,8 +103,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Add ``fingerprint`` (16 lowercase hex digits) and ``component_id`` to
-    every row.
+    """The columns of ``docs`` but ``text``, and ``fingerprint`` (16 lowercase
+    hex digits) and ``component_id``, for every row.
 
     Documents are linked when their fingerprints differ in at most
     ``max_distance`` bits; a component is everything reachable over links, and
@@ -113,11 +114,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     columns of the added names are replaced.
     """
     staging = Staging(docs.sparkSession, "simhash")
-    kept = [c for c in docs.columns if c not in ("fingerprint", "component_id")]
-    marked = staging.table(docs.select(*kept, fingerprints(F.col("text"), shingle_words).alias("_fingerprint")))
+    replaced = ("text", "fingerprint", "component_id")
+    kept = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in replaced]
+    prints = fingerprints(F.col("text"), shingle_words).alias("print")
+    marked = staging.table(docs.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("id"), prints))
     groups = _groups(staging, marked, max_distance)
-    return marked.join(groups, F.col("_fingerprint") == F.col("_of")).select(
-        *kept, F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    return marked.join(groups, F.col("print") == F.col("of")).select(
+        *fields(docs, replaced), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
@@ -126,29 +129,25 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     the one with the smallest ``doc_id`` (null last), or any single one of the
     rows that share it. The texts are moved once, to meet the kept rows."""
     staging = Staging(docs.sparkSession, "simhash-keep")
-    marked = staging.table(
-        docs.select(
-            "*",
-            F.monotonically_increasing_id().alias("_row"),
-            fingerprints(F.col("text"), shingle_words).alias("_fingerprint"),
-        )
-    )
+    number = F.monotonically_increasing_id().alias("number")
+    prints = fingerprints(F.col("text"), shingle_words).alias("print")
+    marked = staging.table(as_rows(docs, number, F.col("doc_id").alias("id"), prints))
     groups = _groups(staging, marked, max_distance)
-    placed = marked.select("_row", "doc_id", "_fingerprint").join(groups, F.col("_fingerprint") == F.col("_of"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    keep = staging.table(placed.groupBy("_node").agg(first).select("first._row"))
+    placed = marked.select("number", "id", "print").join(groups, F.col("print") == F.col("of"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first")
+    keep = staging.table(placed.groupBy("node").agg(first).select("first.number"))
     # about as many rows as documents, so never a broadcast
-    return marked.join(keep.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    return marked.join(keep.hint("merge"), "number", "left_semi").select("row.*")
 
 
 def _groups(staging: Staging, marked: DataFrame, max_distance: int) -> DataFrame:
-    """For every fingerprint (``_of``) in ``marked``: the smallest fingerprint
-    of its component (``_node``) and the component's smallest document."""
-    smallest = staging.table(marked.groupBy("_fingerprint").agg(F.min("doc_id").alias("first_id")))
-    pairs = close_pairs(smallest.select(F.col("_fingerprint").alias("fingerprint")), max_distance)
-    nodes = connected_components(pairs)
-    placed = smallest.join(nodes, F.col("_fingerprint") == F.col("node"), "left").select(
-        F.col("_fingerprint").alias("_of"), F.coalesce("component", "_fingerprint").alias("_node"), "first_id"
+    """For every fingerprint (``of``) in ``marked``: the smallest fingerprint
+    of its component (``node``) and the component's smallest document."""
+    smallest = staging.table(marked.groupBy("print").agg(F.min("id").alias("first_id")))
+    pairs = close_pairs(smallest.select(F.col("print").alias("fingerprint")), max_distance)
+    linked = connected_components(pairs).withColumnRenamed("node", "linked")
+    placed = smallest.join(linked, F.col("print") == F.col("linked"), "left").select(
+        F.col("print").alias("of"), F.coalesce("component", "print").alias("node"), "first_id"
     )
-    names = placed.groupBy(F.col("_node").alias("_named")).agg(F.min("first_id").alias("component_id"))
-    return staging.table(placed.join(names, F.col("_node") == F.col("_named")).select("_of", "_node", "component_id"))
+    names = placed.groupBy(F.col("node").alias("named")).agg(F.min("first_id").alias("component_id"))
+    return staging.table(placed.join(names, F.col("node") == F.col("named")).select("of", "node", "component_id"))

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.llm.text import as_rows, fields
 from txrisk.sources.staging import Staging
 
 GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, np.uint32)
@@ -82,6 +83,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
     place of its beginning. Identical rows are reported once. Null and empty
     texts have no chunks.
 
+    The beginning of a passage is looked for in the ``CHUNKS_BEFORE`` chunks
+    before its first repeated one, so one that begins earlier is cut there.
     A passage in which no whole chunk lies is not found. With the chunks given
     here that is rare from 250 bytes on, but not close to the minimum.
     """
@@ -230,8 +233,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chun
         return pd.Series([t if s is None else of_text(t, s) for t, s in zip(texts, spans)])
 
     found = repeated_passages(docs, min_bytes, chunking)
-    spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans")
-    )
-    same_doc = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(spans, same_doc, "left").withColumn("text", cut("text", "_spans")).select(*docs.columns)
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    same_doc = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    text = cut("row.text", "spans").alias("text")
+    return as_rows(docs).join(spans, same_doc, "left").select(*fields(docs, ["text"]), text).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,13 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def with_results(docs: DataFrame, results: dict[str, Column]) -> list[Column]:
-    """The columns of ``docs`` followed by ``results``, which replace columns
-    of the same name."""
-    taken = {name.lower() for name in results}
-    kept = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in taken]
-    return kept + [value.alias(name) for name, value in results.items()]
+def as_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """Each row of ``docs`` as one struct, ``row``, so that its columns can't
+    clash with others; and the columns ``more``, made from those of ``docs``."""
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *more)
+
+
+def fields(docs: DataFrame, replaced: Iterable[str] = ()) -> list[Column]:
+    """The columns of ``docs`` out of ``row``, but those that are replaced."""
+    gone = {name.lower() for name in replaced}
+    return [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in gone]

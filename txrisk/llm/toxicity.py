@@ -119,9 +119,16 @@ class ToxicityChain:
         return scored.select(*kept, *[value.alias(name) for name, value in added.items()])
 
 
+def choose_labelled(labels: DataFrame, settings: ChainSettings = ChainSettings()) -> DataFrame:
+    """At most ``max_labelled`` rows of labels, those with the smallest hashes,
+    so that only their texts have to be read for training."""
+    return labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(settings.max_labelled)
+
+
 def fit_chain(labelled: DataFrame, categories: list[str], settings: ChainSettings = ChainSettings()) -> ToxicityChain:
     """Fit the chain on rows with ``doc_id``, ``text`` and one 0/1 column per
-    category. Rows with a null text or label are left out.
+    category. Rows with a null text or label are left out. Without any rows the
+    chain gives every text the probability 0.
 
     Each category is one Spark job with a task per fold: it fits a model on
     the other folds and predicts its own, and one more task fits the final
@@ -131,10 +138,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], settings: ChainSetting
     staging = Staging(labelled.sparkSession, "toxicity")
     order = F.xxhash64("doc_id", "text")
     known = labelled.select("text", order.alias("id"), *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
-    n = known.count()
-    if n > settings.max_labelled:
-        share = int(settings.max_labelled / n * 1_000_000)
-        known = known.filter(F.pmod("id", F.lit(1_000_000)) < share).limit(settings.max_labelled)
+    known = known.orderBy("id", *categories).limit(settings.max_labelled)
     hash_bits = settings.hash_bits
 
     @F.pandas_udf("array<int>")
@@ -150,10 +154,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], settings: ChainSetting
         fitted = staging.table(each.groupBy("model").applyInPandas(fit, "id long, p double, weights binary, rest array<double>"))
         final = fitted.filter("weights is not null").first()
         if final is None:
-            raise ValueError("there are no labelled documents")
-        chain.models[category] = LinearModel(
-            np.frombuffer(final["weights"], np.float32), np.array(final["rest"][:-1]), final["rest"][-1]
-        )
+            model = LinearModel(np.zeros(1 << hash_bits, np.float32), np.zeros(i), -np.inf)
+        else:
+            rest = final["rest"]
+            model = LinearModel(np.frombuffer(final["weights"], np.float32), np.array(rest[:-1]), rest[-1])
+        chain.models[category] = model
         unseen = fitted.filter("weights is null").groupBy("id").agg(F.first("p").alias(f"p_{category}"))
         known = staging.table(known.join(unseen, "id"))
         chain.limits[category] = _best_limit(known, category)
@@ -196,4 +201,4 @@ def _best_limit(known: DataFrame, category: str, steps: int = 200) -> float:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
+    return 1 / (1 + np.exp(-np.clip(x, -700, 700)))

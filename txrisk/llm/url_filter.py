@@ -15,7 +15,7 @@ from txrisk.sources.staging import Staging
 def url_host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null
     if there is none."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:]*)", 1)
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)", 1)
     return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 
