@@ -131,3 +131,12 @@ def test_every_delivered_record_has_one_fate(spark):
     )
     got = {r.source_file: tuple(r)[3:] for r in reconcile_deliveries(target, checked).collect()}
     assert got == {"f1": (2, 1, 1, 0, 0, 0), "f2": (2, 0, 0, 1, 1, 2), "f3": (1, 1, 0, 0, 0, 0)}
+
+
+def test_periods_are_cut_by_wall_clock_time(spark):
+    # the session's zone is hours away from that of this process
+    cut = datetime.datetime(2024, 12, 1)
+    hour = datetime.timedelta(hours=1)
+    rows = [txn(i, cut + i * hour, label=True) for i in range(-6, 3)]
+    found = compare_rule_settings(spark.createDataFrame(rows, TRANSACTION_SCHEMA), [RuleSet()], cut).first()
+    assert (found.tuning_tp + found.tuning_fn, found.check_tp + found.check_fn) == (6, 3)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.parsing import parse_amount, parse_timestamp
 from txrisk.operators.velocity import running_totals, trailing_count
 from txrisk.plans.analysis import load_if_absent
-from txrisk.schema import TRANSACTION_SCHEMA
+from txrisk.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from txrisk.sources.csv_io import read_outside_csv
 
 
@@ -61,3 +61,16 @@ def test_csv_of_another_program(spark, scratch):
     assert got["t1"].merchant_code == 'x "y", z' and got["t1"].is_flagged is True and got["t1"].recipient_account is None
     assert got["t2"].timestamp == datetime.datetime(2025, 1, 30, 2, 31, 27)
     assert got["t2"].merchant_code is None and got["t2"].recipient_account == "B " and got["t2"].amount is None
+
+
+def test_csv_files_with_columns_in_different_order(spark, scratch):
+    # made up: three files of one folder, two orders of columns
+    orders = [TRANSACTION_COLUMNS, TRANSACTION_COLUMNS[::-1], TRANSACTION_COLUMNS]
+    row = dict(zip(TRANSACTION_COLUMNS, ("", "2025-01-30 02:31:27", "A", "PAYMENT", "12.5", "M", "B", "true")))
+    for i, columns in enumerate(orders):
+        fields = row | {"transaction_id": f"t{i}"}
+        text = ",".join(columns) + "\n" + ",".join(fields[c] for c in columns)
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{scratch}/two orders")
+    got = read_outside_csv(spark, f"{scratch}/two orders").collect()
+    time = datetime.datetime(2025, 1, 30, 2, 31, 27)
+    assert sorted(map(tuple, got)) == [(f"t{i}", time, "A", "PAYMENT", 12.5, "M", "B", True) for i in range(3)]

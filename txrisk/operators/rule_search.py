@@ -51,7 +51,7 @@ def compare_rule_settings(txns: DataFrame, candidates: Sequence[RuleSet], check_
         ]
         high.append(R.risk_score(*[F.col(f"`{name}`") for name in flags], rules) >= rules.high_cutoff)
 
-    checked = F.coalesce(F.col("timestamp") >= F.lit(check_from).cast("timestamp_ntz"), F.lit(False))
+    checked = F.coalesce(F.col("timestamp") >= F.lit(str(check_from)).cast("timestamp_ntz"), F.lit(False))
     combinations = (
         counted.select(*columns.values(), F.col("is_flagged").alias("label"), checked.alias("checked"))
         .groupBy(*[f"`{name}`" for name in columns], "label", "checked")

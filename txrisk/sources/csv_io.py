@@ -3,11 +3,14 @@ files that other programs wrote."""
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import parse_label, parse_timestamp
-from txrisk.schema import TRANSACTION_SCHEMA
+from txrisk.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 # A null is written as an empty unquoted field and an empty string as "".
 # The reader maps the empty unquoted field to a marker no text column holds
@@ -53,7 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataF
 def read_outside_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read transactions CSV files with a header that another program wrote.
 
-    Fields are read as text by their names in the header and then typed: times
+    Fields are read as text by their names in each file's own header, so files
+    may order their columns differently, and then typed: times
     with a space or ``T`` before the hour, with or without a fraction, labels
     as ``true`` or ``false``. Empty fields, and times, amounts and labels in
     other forms, become null. Text stays as it is.
@@ -61,15 +65,24 @@ def read_outside_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     Set ``multi_line`` if text may hold line breaks. Each file is then read by
     one task; otherwise large files are split.
     """
-    text = (
-        spark.read.options(header=True, quote='"', escape='"', encoding="UTF-8", multiLine=multi_line)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-    )
+    reader = spark.read.options(header=True, quote='"', escape='"', encoding="UTF-8", multiLine=multi_line)
+    reader = reader.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    text = reduce(DataFrame.unionByName, [reader.csv(p).select(*TRANSACTION_COLUMNS) for p in _by_header(spark, path)])
     typed = {
         "timestamp": parse_timestamp(F.col("timestamp")),
         "amount": F.col("amount").try_cast("double"),
         "is_flagged": parse_label(F.col("is_flagged")),
     }
-    names = TRANSACTION_SCHEMA.fieldNames()
-    return text.select(*[typed.get(c, F.nullif(F.col(c), F.lit(""))).alias(c) for c in names])
+    return text.select(*[typed.get(c, F.nullif(F.col(c), F.lit(""))).alias(c) for c in TRANSACTION_COLUMNS])
+
+
+def _by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
+    """The files below ``path`` in groups with the same first line; ``path``
+    itself if all have the same. Spark takes column positions from one file
+    only, so each group is read by itself."""
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("line"), "_metadata.file_path", "_metadata.file_block_start"
+    )
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = first.groupBy(F.rtrim("header", F.lit("\r"))).agg(F.collect_list("file_path").alias("files")).collect()
+    return [path] if len(groups) < 2 else [[unquote(f) for f in g["files"]] for g in groups]
