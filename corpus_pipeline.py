@@ -18,7 +18,7 @@ from txrisk.llm.queries import N_SHARDS, cycled_weight
 from txrisk.llm.sharding import assign_shards
 from txrisk.llm.simhash import one_per_group
 from txrisk.llm.text import word_count
-from txrisk.sources.staging import Staging
+from txrisk.sources.staging import Staging, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each stage's result
-    is stored before the next one reads it."""
-    staging = Staging(spark, "corpus-pipeline")
+    is stored before the next one reads it, and then what it was made from is
+    deleted, so that only the last result stays."""
+    results = Staging(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = staging.table(stage(spark, docs, sf_dir))
+    for i, (_, stage) in enumerate(STAGES):
+        with temporary_tables():
+            kept = results.table(stage(spark, docs, sf_dir))
+        if i:
+            results.drop(docs)
+        docs = kept
     return docs

@@ -1,7 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.sources.staging import Staging
+from txrisk.jobs import reporting, tables
+from txrisk.session import shared_dir
+from txrisk.sources.staging import Staging, stage, temporary_tables
 
 
 def test_staged_rows_are_the_written_ones_and_can_be_dropped(spark):
@@ -19,3 +23,25 @@ def test_staged_rows_are_the_written_ones_and_can_be_dropped(spark):
 def test_only_tables_of_this_run_are_dropped(spark):
     with pytest.raises(KeyError):
         Staging(spark, "test").drop(spark.range(3))
+
+
+def test_tables_of_a_block_are_deleted_at_its_end(spark):
+    results = Staging(spark, "test")
+    with temporary_tables():
+        inner = stage(spark.range(4))
+        kept = results.table(inner.filter("id > 1"))
+    assert kept.count() == 2
+    with pytest.raises(Exception):
+        inner.count()
+    outside = stage(spark.range(3))
+    assert outside.count() == 3
+
+
+def test_reports_leave_only_their_datasets(spark, small_dir, scratch):
+    runs = Path(f"{shared_dir(spark)}/txrisk-runs".removeprefix("file:"))
+    before = set(runs.iterdir()) if runs.exists() else set()
+    assert reporting.risk_report(spark, small_dir, f"{scratch}/report").count() == 1
+    assert reporting.dashboard_datasets(spark, small_dir, f"{scratch}/charts").count() > 0
+    assert tables.run_risk_analysis(spark, small_dir, f"{scratch}/tables").count() > 0
+    assert tables.scored_export_by_date(spark, small_dir, f"{scratch}/dated").count() > 0
+    assert set(runs.iterdir() if runs.exists() else ()) == before

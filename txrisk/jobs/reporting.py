@@ -10,7 +10,7 @@ from txrisk.operators import quality as Q
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
 from txrisk.session import new_run_dir
-from txrisk.sources.staging import stage
+from txrisk.sources.staging import stage, temporary_tables
 from txrisk.sources import store
 from txrisk.sources.tables import transactions
 
@@ -282,23 +282,26 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one-row summary report. Also writes the level table, the detection
-    table and the ten explained alerts as report datasets."""
-    # scored once, checkpointed, and shared by the four report datasets
-    scored = stage(_scored(spark, data_dir))
+    table, the ten explained alerts and the summary as report datasets."""
     out = output_dir or new_run_dir(spark, "risk_report")
-    store.write_table(EV.risk_level_summary(scored), f"{out}/risk_levels")
-    store.write_table(EV.detection_counts(scored), f"{out}/detection_results")
-    store.write_table(RP.explain_alerts(RP.top_alerts(scored, 10)), f"{out}/explained_alerts")
-    return RP.summary_report(scored)
+    with temporary_tables():
+        # scored once and shared by the four report datasets
+        scored = stage(_scored(spark, data_dir))
+        store.write_table(EV.risk_level_summary(scored), f"{out}/risk_levels")
+        store.write_table(EV.detection_counts(scored), f"{out}/detection_results")
+        store.write_table(RP.explain_alerts(RP.top_alerts(scored, 10)), f"{out}/explained_alerts")
+        summary = store.write_table(RP.summary_report(scored), f"{out}/summary")
+    return store.read_back(spark, summary)
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three chart datasets in one long table, each also written where
     the charts read it."""
     txns = transactions(spark, data_dir)
-    long = RP.dashboard_datasets(txns, stage(score(txns)))
     out = output_dir or new_run_dir(spark, "charts")
-    store.write_table(long, f"{out}/chart_datasets", partition_by=["dataset"])
+    with temporary_tables():
+        long = RP.dashboard_datasets(txns, stage(score(txns)))
+        store.write_table(long, f"{out}/chart_datasets", partition_by=["dataset"])
     return store.read_back(spark, f"{out}/chart_datasets").select("dataset", "label", "count", "avg_amount")
 
 

@@ -11,7 +11,7 @@ from txrisk.plans import export as EX
 from txrisk.schema import ASSESSMENT_COLUMNS
 from txrisk.session import new_run_dir
 from txrisk.sources import store
-from txrisk.sources.staging import stage
+from txrisk.sources.staging import stage, temporary_tables
 from txrisk.sources.tables import bank_accounts, feed, merchant_registry, transactions
 
 PREVIEW_TRANSACTIONS_SQL = """
@@ -58,7 +58,8 @@ def scored_export_by_date(spark: SparkSession, data_dir: str, output_dir: str |
     """Write the scored transactions partitioned by event date; read back."""
     out = output_dir or new_run_dir(spark, "export")
     # stored first, since range partitioning reads its input twice
-    return EX.export_by_date(stage(score(transactions(spark, data_dir))), f"{out}/risk_assessment_by_date")
+    with temporary_tables():
+        return EX.export_by_date(stage(score(transactions(spark, data_dir))), f"{out}/risk_assessment_by_date")
 
 
 def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from txrisk.operators.enrich import enrich
 from txrisk.operators.scoring import score
 from txrisk.plans import reports as RP
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS, VELOCITY_COLUMNS
-from txrisk.sources.staging import stage
+from txrisk.sources.staging import stage, temporary_tables
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import store
 
@@ -49,9 +49,10 @@ def run_risk_analysis(
     enriched_rows = store.read_back(spark, enriched_path).count()
     log.info("enriched rows: %d", enriched_rows)
 
-    scored = stage(score(txns, rules, keep_count=True))
-    velocity_path = store.write_table(scored.select(*VELOCITY_COLUMNS), f"{output_dir}/transaction_velocity")
-    assessment_path = store.write_table(scored.select(*ASSESSMENT_COLUMNS), f"{output_dir}/risk_assessment")
+    with temporary_tables():
+        scored = stage(score(txns, rules, keep_count=True))
+        velocity_path = store.write_table(scored.select(*VELOCITY_COLUMNS), f"{output_dir}/transaction_velocity")
+        assessment_path = store.write_table(scored.select(*ASSESSMENT_COLUMNS), f"{output_dir}/risk_assessment")
 
     if show_summaries:
         stored = store.read_back(spark, assessment_path)
