@@ -27,7 +27,7 @@ END = np.uint64(xxhash.xxh64_intdigest(b""))
 #: Stands for every word outside the vocabulary.
 RARE = np.uint64(xxhash.xxh64_intdigest(b"\nrare"))
 #: Bytes of text whose words are in memory at once.
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 21
 #: Bits that an entry sets, all in one 64-bit word of the filter.
 ENTRY_BITS = 6
 
