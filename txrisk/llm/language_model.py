@@ -34,8 +34,9 @@ ENTRY_BITS = 6
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``vocabulary`` bounds the words whose exact counts each worker holds (16
-    bytes each); the model takes all rarer words for one. ``part_bytes`` bounds
+    """Each worker holds the exact counts of the words that make up at least one
+    in ``vocabulary`` tokens, so at most of that many (16 bytes each); the pairs
+    take all rarer words for one. ``part_bytes`` bounds
     the part of the filter that is broadcast at once; a filter of several parts
     takes a pass over the texts for each. ``segments`` are built in a task each,
     so raise it with the corpus. ``prior`` is how many words seen after another
@@ -130,7 +131,7 @@ class LanguageModel:
             "s.n_tokens",
             (F.col("s.n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             base.alias("base_score"),
-            "s.score",
+            (F.col("s.score") + F.coalesce("log_rare", F.lit(0.0))).alias("score"),
         )
 
     def _load(self, first: int, last: int) -> FilterPart:
@@ -164,22 +165,15 @@ def fit(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageM
     return LanguageModel(settings, counts, least_count, held, stored, parts)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[Vocabulary, int]:
-    """All words that occur at least so often, the least power of two with
-    which they are at most ``limit``; and that power."""
-    power = F.floor(F.log2("n") + 1e-9).alias("power")
-    rows = counts.groupBy(power).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()
-    words, least = 0, 64
-    for row in sorted(rows, reverse=True):
-        words += row["words"]
-        if words > limit:
-            break
-        least = row["power"]
-    top = counts.filter(F.col("n") >= 2.0**least).toArrow()
+def _most_frequent(counts: DataFrame, one_in: int) -> tuple[Vocabulary, int]:
+    """The words that make up at least one in so many tokens, and the least
+    count of such a word."""
+    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    least = max(1, -(-n_tokens // one_in))
+    top = counts.filter(F.col("n") >= least).toArrow()
     hashes = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    n_tokens, n_words = (sum(r[c] for r in rows) for c in ("tokens", "words"))
-    return Vocabulary(hashes[order], top.column("n").to_numpy()[order], n_tokens, n_words), 2 ** min(least, 62)
+    return Vocabulary(hashes[order], top.column("n").to_numpy()[order], n_tokens, n_words), least
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -307,6 +301,7 @@ def _scorer(model: LanguageModel, held: Broadcast, with_base: bool):
         words: Vocabulary = vocabulary.value
         part: FilterPart = held.value
         rare_tokens = words.n_tokens - int(words.counts.sum())
+        # one more for all unseen words
         rare_words = words.n_words - len(words.hashes) + 1
         size = words.n_tokens + words.n_words + 1
         pieces: list[list[np.ndarray]] = []
@@ -320,7 +315,8 @@ def _scorer(model: LanguageModel, held: Broadcast, with_base: bool):
             together = np.minimum(_counts_of(part, segment[here], pair[here]), np.minimum(uses[token], uses[before]))
             p = (together + settings.prior * share[token]) / (uses[before] + settings.prior)
             logs = np.zeros(len(tokens))
-            logs[here] = np.log10(p / np.where(known, 1, rare_words)[token])
+            # a rare word's own share among them comes from its exact count, later
+            logs[here] = np.log10(p / np.where(known, 1, rare_tokens + rare_words)[token])
             n_tokens = np.diff(np.append(starts, len(tokens)))
             unknown = ~known[tokens]
             n_rare = np.add.reduceat(unknown, starts, dtype=np.int64)
