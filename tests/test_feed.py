@@ -1,6 +1,7 @@
 """Typing, validation, merging and incremental rescoring of delivered records."""
 
 import datetime as dt
+import pathlib
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from tests.conftest import bag
 from txrisk.operators.scoring import score
 from txrisk.plans import feed_merge as M
 from txrisk.plans.analysis import load_if_absent
+from txrisk.plans.export import export_by_date
 from txrisk.schema import FEED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from txrisk.sources import feed as FD
 from txrisk.sources.tables import feed, transactions
@@ -141,16 +143,40 @@ def test_merge_is_idempotent(spark, merged_setup):
     assert all(counts[i] == 1 for i in ids)
 
 
-def test_incremental_rescore_equals_full_rescore(spark, merged_setup, scratch):
+def test_updated_assessment_equals_full_rescore(spark, merged_setup, scratch):
     target, _, valid, merged = merged_setup
-    stored_path = f"{scratch}/stored"
-    score(target).write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
+    path = f"{scratch}/assessment"
+    export_by_date(score(target), path, replace_all=True)
     merged_path = f"{scratch}/merged"
     merged.write.parquet(merged_path)
     merged_back = spark.read.schema(TRANSACTION_SCHEMA).parquet(merged_path)
-    updated = M.incremental_rescore(stored, merged_back, M.changed_rows(target, FD.latest_per_id(valid)))
-    assert bag(updated.collect()) == bag(score(merged_back).collect())
+    want = bag(score(merged_back).collect())
+    for _ in range(2):  # a second run after a stop changes nothing
+        M.update_assessment(path, merged_back, M.changed_rows(target, FD.latest_per_id(valid)))
+        assert bag(spark.read.parquet(path).drop("event_date").collect()) == want
+
+
+def test_only_reached_dates_are_rewritten(spark, scratch):
+    def row(i, *time, account="A"):
+        return (i, dt.datetime(2024, 3, *time) if time else None, account, "PAYMENT", 5.0, "M", None, False)
+
+    def files():
+        return {f.name for f in pathlib.Path(path).glob("event_date=*/*.parquet")}
+
+    path = f"{scratch}/assessment"
+    kept = [row("a", 1, 12), row("b", 5, 0, 10), row("c", 5, 0, 20), row("d", 9, 9)]
+    before = spark.createDataFrame([*kept, row("x", 7, 1), row("y")], TRANSACTION_SCHEMA)
+    export_by_date(score(before), path, replace_all=True)
+    old = files()
+    # x moves to the hour before b and c, where it completes a rapid series; y gets a time
+    moved = [row("x", 4, 23, 30), row("y", 9, 10)]
+    after = spark.createDataFrame([*kept, *moved], TRANSACTION_SCHEMA)
+    changes = spark.createDataFrame([row("x", 7, 1), row("y"), *moved], TRANSACTION_SCHEMA)
+    M.update_assessment(path, after, changes)
+    got = spark.read.parquet(path)
+    assert bag(got.drop("event_date").collect()) == bag(score(after).collect())
+    assert {r["transaction_id"] for r in got.where("rapid_tx_flag").collect()} == {"c"}
+    assert len(old & files()) == 1  # the first of March
 
 
 def test_load_if_absent_keeps_the_first_load(spark, odd_dir, scratch):

@@ -5,7 +5,7 @@ repeated keys)."""
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
-from txrisk.jobs import accounts, feed, quality, reporting, scoring, tables
+from txrisk.jobs import accounts, feed, networks, quality, reporting, scoring, tables
 
 CASES = [
     (accounts.account_totals, accounts.ACCOUNT_TOTALS_SQL),
@@ -74,6 +74,8 @@ CASES = [
     (accounts.account_behaviour_features, accounts.ACCOUNT_BEHAVIOUR_FEATURES_SQL),
     (accounts.alert_account_groups, accounts.ALERT_ACCOUNT_GROUPS_SQL),
     (feed.delivery_reconciliation, feed.DELIVERY_RECONCILIATION_SQL),
+    (feed.alert_changes, feed.ALERT_CHANGES_SQL),
+    (networks.fraud_source_merchants, networks.FRAUD_SOURCE_MERCHANTS_SQL),
 ]
 
 

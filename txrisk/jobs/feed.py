@@ -6,12 +6,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.jobs.scoring import RISK_ASSESSMENT_SQL
 from txrisk.operators.scoring import score
 from txrisk.plans import end_to_end
 from txrisk.plans import feed_merge as M
 from txrisk.plans.analysis import load_if_absent
+from txrisk.plans.export import export_by_date
 from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_SCHEMA
 from txrisk.session import new_run_dir
 from txrisk.sources import feed as FD
@@ -88,31 +90,45 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivery, then bring the stored assessment up to date by
-    rescoring only the account-hours a changed row can reach.
+    rescoring only the dates that a changed row can reach.
 
-    The stored assessment is the newest complete version below
-    ``<output_dir>/risk_assessment``; without one it is first built by a full
-    scoring run. The updated assessment becomes the next version, so a run
-    that stops halfway leaves the stored one as it was.
+    The assessment is stored by date below ``<output_dir>/risk_assessment``;
+    without a complete one it is first built by a full scoring run. After a
+    stop, the next run with the same delivery gives the same tables.
     """
     out = output_dir or new_run_dir(spark, "rescore")
     target = transactions(spark, data_dir)
-    versions = f"{out}/risk_assessment/v"
-    newest = 0
-    while store.table_exists(spark, f"{versions}{newest + 1}"):
-        newest += 1
-    if newest == 0:
-        newest = 1
-        store.write_table(score(target), f"{versions}{newest}")
-    stored = store.read_back(spark, f"{versions}{newest}")
+    assessment = f"{out}/risk_assessment"
+    if not store.table_exists(spark, assessment):
+        export_by_date(score(target), assessment, replace_all=True)
 
     winners = _checked_winners(spark, data_dir, out)
     merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")
     merged = store.read_back(spark, merged_path, TRANSACTION_SCHEMA)
-    changes = M.changed_rows(target, winners)
-    updated = M.incremental_rescore(stored, merged, changes)
-    updated_path = store.write_table(updated, f"{versions}{newest + 1}")
-    return store.read_back(spark, updated_path).select(*ASSESSMENT_COLUMNS)
+    M.update_assessment(assessment, merged, M.changed_rows(target, winners))
+    return store.read_back(spark, assessment, score(target).schema).select(*ASSESSMENT_COLUMNS)
+
+
+def alert_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which HIGH alerts a merged delivery raises, withdraws or rescores.
+
+    The changes are stored below ``<output_dir>/alert_changes`` and the alerts
+    that are open after them below ``<output_dir>/open_alerts``. Both follow
+    from the transactions and the delivery alone and replace what an earlier
+    run stored, so a rerun after a stop records no change twice.
+    """
+    out = output_dir or new_run_dir(spark, "alerts")
+    target = transactions(spark, data_dir)
+    winners = _checked_winners(spark, data_dir, out)
+    merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")
+    after_path = store.write_table(
+        score(store.read_back(spark, merged_path, TRANSACTION_SCHEMA)).where("risk_level = 'HIGH'"), f"{out}/high_risk"
+    )
+    after = store.read_back(spark, after_path)
+    changes_path = store.write_table(M.alert_changes(score(target), after, winners), f"{out}/alert_changes")
+    open_alerts = after.groupBy("transaction_id").agg(F.max("risk_score").alias("risk_score"))
+    store.write_table(open_alerts, f"{out}/open_alerts")
+    return store.read_back(spark, changes_path)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
@@ -223,6 +239,23 @@ def _assessment_over(rows_sql: str) -> str:
 
 INCREMENTAL_RESCORE_SQL = _assessment_over(MERGE_FEED_INTO_TRANSACTIONS_SQL)
 
+ALERT_CHANGES_SQL = """
+WITH before AS (
+  SELECT transaction_id, max(risk_score) AS score_before FROM (""" + RISK_ASSESSMENT_SQL + """) b
+  WHERE risk_level = 'HIGH' GROUP BY 1
+),
+after AS (
+  SELECT transaction_id, max(risk_score) AS score_after FROM (""" + INCREMENTAL_RESCORE_SQL + """) a
+  WHERE risk_level = 'HIGH' GROUP BY 1
+)
+SELECT transaction_id,
+       CASE WHEN score_before IS NULL THEN 'raised' WHEN score_after IS NULL THEN 'withdrawn' ELSE 'rescored' END AS change,
+       score_before, score_after,
+       transaction_id IN (SELECT transaction_id FROM (""" + CHECKED_FEED_SQL + """) c WHERE is_valid) AS in_delivery
+FROM before FULL JOIN after USING (transaction_id)
+WHERE score_before IS DISTINCT FROM score_after
+"""
+
 END_TO_END_RUN_SQL = (
     "WITH scored AS ("
     + _assessment_over(LOAD_TRANSACTIONS_IF_ABSENT_SQL)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import bursts as B
 from txrisk.operators import classifier as C
+from txrisk.operators import isolation
 from txrisk.operators.rule_search import compare_rule_settings
 from txrisk.settings import DEFAULT_AMOUNT_LIMITS, RuleSet
 from txrisk.sources.staging import stage
@@ -37,6 +38,11 @@ def inject_bursts(
     return B.inject_bursts(transactions(spark, data_dir), bursts, rows_per_burst, gap_minutes, seed)
 
 
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with how unusual it is, found without fraud labels."""
+    return isolation.unusual_transactions(transactions(spark, data_dir))
+
+
 def model_vs_rules_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision and recall of the learned classifier at probability
     cut-offs next to those of the rule score at its possible cut-offs."""

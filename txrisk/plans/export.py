@@ -17,9 +17,9 @@ def export_csv(txns: DataFrame, path: str) -> DataFrame:
     return csv_io.read_csv(txns.sparkSession, path)
 
 
-def export_by_date(scored: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
+def export_by_date(scored: DataFrame, path: str, max_records_per_file: int = 5_000_000, replace_all: bool = False) -> DataFrame:
     """Write scored rows partitioned by ``event_date``; a rerun replaces only
-    the dates it writes.
+    the dates it writes, or with ``replace_all`` the whole dataset.
 
     Rows are range-partitioned by date and then id before the write, so each
     task holds a contiguous stretch of dates and writes few, large files; a
@@ -31,7 +31,7 @@ def export_by_date(scored: DataFrame, path: str, max_records_per_file: int = 5_0
         dated.repartitionByRange("event_date", "transaction_id")
         .sortWithinPartitions("event_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("event_date")
         .parquet(path)

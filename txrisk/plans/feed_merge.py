@@ -2,28 +2,25 @@
 stored risk assessment up to date without rescoring unaffected accounts.
 
 A changed row at time t (added, corrected or replaced) can only change the
-velocity of its own account's rows in [t, t + window]. With time cut into
-buckets one window long, those rows lie in the change's bucket and the next
-one. Only those (account, bucket) cells are rescored, from the merged
-transactions of the cell and its preceding bucket; every other stored row is
-kept as it is.
+velocity of its own account's rows in [t, t + window]. The assessment is stored
+by date, and only the dates that these spans touch are rescored and written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import epoch_micros
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
-from txrisk.schema import ASSESSMENT_COLUMNS, TRANSACTION_COLUMNS
+from txrisk.plans.export import export_by_date
+from txrisk.schema import TRANSACTION_COLUMNS
 from txrisk.sources.staging import stage
 from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources.feed import latest_per_id, valid_records
 
-# Stand-in bucket for rows without a time; real buckets are never this low.
-_NO_TIME_BUCKET = -(2**62)
+_DAY_MICROS = 86_400_000_000
 
 
 def merge_feed(target: DataFrame, valid: DataFrame) -> DataFrame:
@@ -90,36 +87,70 @@ def reconcile_deliveries(target: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def _cell(df: DataFrame, window_micros: int) -> DataFrame:
-    """Non-null cell keys: account text (null mapped apart from every value)
-    and time bucket (null time mapped to a stand-in bucket)."""
-    acct = F.coalesce(F.concat(F.lit("#"), F.col("account_number")), F.lit(""))
-    bucket = F.coalesce(F.floor(epoch_micros("timestamp") / F.lit(window_micros)).cast("bigint"), F.lit(_NO_TIME_BUCKET))
-    return df.withColumn("_cell_acct", acct).withColumn("_cell_bucket", bucket)
-
-
-def incremental_rescore(
-    stored: DataFrame,
-    merged: DataFrame,
-    changes: DataFrame,
-    rules: RuleSet = DEFAULT_RULES,
-) -> DataFrame:
-    """The assessment of ``merged``, reusing ``stored`` outside the cells a
-    change can reach. Equal, row for row, to scoring ``merged`` in full."""
-    w = rules.window_micros
-    keys = ["_cell_acct", "_cell_bucket"]
-    touched = _cell(changes, w).select(*keys)
-    timed = touched.where(F.col("_cell_bucket") != _NO_TIME_BUCKET)
-    # the affected cells feed three joins; materialise them once
-    affected = stage(
-        touched.unionByName(timed.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
+def alert_changes(before: DataFrame, after: DataFrame, winners: DataFrame) -> DataFrame:
+    """Transactions whose HIGH alert differs between two assessments.
+
+    An id's alert score is the highest score among its HIGH rows. ``change`` is
+    ``raised``, ``withdrawn`` or ``rescored``; ``in_delivery`` says whether the
+    id is among ``winners``, the delivered records. Otherwise other records of
+    the account changed its trailing hour.
+    """
+    def alerts(scored: DataFrame, name: str) -> DataFrame:
+        return scored.where("risk_level = 'HIGH'").select("transaction_id", F.col("risk_score").alias(name))
+
+    sides = alerts(before, "score_before").unionByName(alerts(after, "score_after"), allowMissingColumns=True)
+    sides = sides.unionByName(winners.select("transaction_id", F.lit(True).alias("in_delivery")), allowMissingColumns=True)
+    scores = sides.groupBy("transaction_id").agg(
+        F.max("score_before").alias("score_before"),
+        F.max("score_after").alias("score_after"),
+        F.coalesce(F.bool_or("in_delivery"), F.lit(False)).alias("in_delivery"),
     )
-    # cells whose rows are needed: the affected cells and the bucket before
-    # each, which holds the trailing window of the affected cell's rows
-    timed_affected = affected.where(F.col("_cell_bucket") != _NO_TIME_BUCKET)
-    needed = affected.unionByName(timed_affected.withColumn("_cell_bucket", F.col("_cell_bucket") - 1)).distinct()
-
-    kept = _cell(stored.select(*ASSESSMENT_COLUMNS), w).join(affected, keys, "left_anti").select(*ASSESSMENT_COLUMNS)
-    inputs = _cell(merged.select(*TRANSACTION_COLUMNS), w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS)
-    rescored = _cell(score(inputs, rules), w).join(affected, keys, "left_semi").select(*ASSESSMENT_COLUMNS)
-    return kept.unionByName(rescored)
+    change = F.when(F.col("score_before").isNull(), "raised").when(F.col("score_after").isNull(), "withdrawn").otherwise("rescored")
+    changed = scores.where(~F.col("score_before").eqNullSafe(F.col("score_after")))
+    return changed.select("transaction_id", change.alias("change"), "score_before", "score_after", "in_delivery")
+
+
+def _reached_days(window_micros: int) -> Column:
+    """Day numbers on which a row can count; null for rows without a time."""
+    time = epoch_micros("timestamp")
+    return F.sequence(F.floor(time / _DAY_MICROS), F.floor((time + window_micros) / _DAY_MICROS))
+
+
+def _on(days: list[int | None], day: Column) -> Column:
+    known = day.isin([d for d in days if d is not None])
+    return F.coalesce(known, F.lit(None in days))
+
+
+def affected_days(changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> list[int | None]:
+    """Numbers of the days whose assessment the changed rows can alter, null
+    standing for rows without a time. At most as many as the calendar has."""
+    days = changes.select(F.explode_outer(_reached_days(rules.window_micros)).alias("day")).distinct()
+    return [r["day"] for r in days.collect()]
+
+
+def rescore_days(merged: DataFrame, days: list[int | None], rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """The assessment of the rows of ``merged`` on ``days``. Earlier rows are
+    read only as far back as the trailing window reaches."""
+    reached = F.exists(_reached_days(rules.window_micros), lambda day: _on(days, day))
+    inputs = merged.select(*TRANSACTION_COLUMNS).where(F.coalesce(reached, F.lit(None in days)))
+    return score(inputs, rules).where(_on(days, F.unix_date(F.to_date("timestamp"))))
+
+
+def update_assessment(path: str, merged: DataFrame, changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> None:
+    """Replace the affected dates of the assessment that :func:`export_by_date`
+    stored at ``path``.
+
+    The new rows come from ``merged`` alone, so after a stop in the middle of
+    the replacement the same call completes it.
+    """
+    days = affected_days(changes, rules)
+    stored = export_by_date(rescore_days(merged, days, rules), path)
+    # dates from which the last row has gone aren't replaced by the write
+    day = F.unix_date(F.to_date("timestamp"))
+    filled = {r["day"] for r in merged.where(_on(days, day)).select(day.alias("day")).distinct().collect()}
+    emptied = [d for d in days if d not in filled]
+    left = stored.where(_on(emptied, F.unix_date("event_date"))).select(F.col("event_date").cast("string")).distinct()
+    for row in left.collect():
+        nothing = stored.drop("event_date").limit(0)
+        folder = row["event_date"] or "__HIVE_DEFAULT_PARTITION__"
+        nothing.sparkSession.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path}/event_date={folder}")

@@ -38,15 +38,18 @@ from txrisk.functions.rules import level_rank
 from txrisk.operators.evaluation import ratio
 from txrisk.operators.joins import lookup_join
 from txrisk.operators.scoring import score
+from txrisk.operators.sessions import GAP_MICROS, SESSION_COLUMNS, merge_sessions, single_sessions
 from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from txrisk.schema import ALERT_COLUMNS, ASSESSMENT_COLUMNS, FEED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -54,6 +57,8 @@ from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources import feed as FD
 
 _DAY_MICROS = 86_400_000_000
+# How long after their event time records are expected to arrive.
+LATEST_ARRIVAL_MICROS = 7 * _DAY_MICROS
 # Time format of the delivery columns in CSV deliveries.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _BATCH = StructField("batch_id", LongType())
@@ -69,6 +74,13 @@ def _sink_schemas() -> dict:
     delivery = list(FEED_SCHEMA.fields)[:3]
     assessed = [txn[c] if c in txn else StructField(c, BooleanType()) for c in ASSESSMENT_COLUMNS[:12]]
     alert = [txn["transaction_id"], txn["account_number"], txn["timestamp"]]
+    session = [
+        txn["account_number"],
+        StructField("session_start", TimestampNTZType()),
+        StructField("session_end", TimestampNTZType()),
+        StructField("transaction_count", LongType()),
+        StructField("total_amount", DoubleType()),
+    ]
     return {
         "quarantine": _ddl(
             delivery + list(txn.values()) + [StructField("is_valid", BooleanType()), StructField("reject_reason", StringType())]
@@ -85,6 +97,8 @@ def _sink_schemas() -> dict:
         ),
         "rapid_alerts": _ddl(alert + [StructField("event_date", DateType())]),
         "high_alerts": _ddl(alert + [StructField("event_date", DateType())]),
+        "closed_sessions": _ddl(session),
+        "open_sessions": _ddl(session),
         "level_changes": _ddl([StructField("risk_level", StringType()), StructField("delta", LongType())]),
         "daily_changes": _ddl(
             [
@@ -156,7 +170,8 @@ class FeedStreamProcessor:
         finally:
             checked.unpersist()
 
-    def _process(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
+    def _ingest(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> DataFrame:
+        """Steps 1 and 2; returns the stored new rows."""
         lay = self.layout
         _write_batch(FD.rejected_records(checked), lay, "quarantine", batch_id)
 
@@ -169,7 +184,11 @@ class FeedStreamProcessor:
         firsts = FD.first_per_id(valid).join(repeated, "transaction_id", "left_anti")
         new_rows = firsts.withColumn("event_date", F.to_date("timestamp"))
         _write_batch(new_rows, lay, "ingested", batch_id, partition_by=["event_date"])
-        new_rows = _read_sink(spark, lay, "ingested").where(F.col("batch_id") == batch_id)
+        return _read_sink(spark, lay, "ingested").where(F.col("batch_id") == batch_id)
+
+    def _process(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
+        lay = self.layout
+        new_rows = self._ingest(spark, checked, batch_id)
 
         # 3. rescore the cells the new rows reach
         w = self.rules.window_micros
@@ -229,6 +248,43 @@ class FeedStreamProcessor:
         return df.where(F.unix_date("event_date").isin(days)) if days else df.where(F.lit(False))
 
 
+class AccountSessionProcessor(FeedStreamProcessor):
+    """Groups each account's ingested rows into sessions of activity.
+
+    The state are the open sessions: those that a record arriving at most a
+    week after its event time can still extend. Each batch merges its rows with
+    the state of the batch before, appends the sessions that can't change any
+    more to the closed ones and stores the rest. Two folders take turns, so a
+    batch that is run again finds the state it started from. One row without an
+    account is stored with each state, since even an empty one must be known as
+    the latest.
+
+    A record that arrives later than expected isn't lost: it forms a session
+    that :func:`account_sessions` joins to the closed ones around it.
+    """
+
+    def _process(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
+        rows = single_sessions(self._ingest(spark, checked, batch_id))
+        if batch_id > 0:
+            before = spark.read.schema(_sink_schemas()["open_sessions"]).parquet(self._state(batch_id - 1))
+            rows = rows.unionByName(before.where("account_number is not null").select(*SESSION_COLUMNS))
+        arrived = checked.agg(F.max(epoch_micros("received_at"))).first()[0]
+        final = F.lit(False)
+        if arrived is not None:
+            final = epoch_micros("session_end") < arrived - LATEST_ARRIVAL_MICROS - GAP_MICROS
+        merged = merge_sessions(rows).withColumn("final", final).persist()
+        try:
+            _write_batch(merged.where("final").drop("final"), self.layout, "closed_sessions", batch_id)
+            mark = spark.createDataFrame([(None,) * len(SESSION_COLUMNS)], merged.drop("final").schema)
+            state = merged.where("not final").drop("final").unionByName(mark)
+            state.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(self._state(batch_id))
+        finally:
+            merged.unpersist()
+
+    def _state(self, batch_id: int) -> str:
+        return f"{self.layout.sink('open_sessions')}/turn={batch_id % 2}"
+
+
 def start(
     spark: SparkSession,
     delivery_folder: str,
@@ -237,6 +293,7 @@ def start(
     files_per_batch: int = 4,
     available_now: bool = True,
     file_format: str = "parquet",
+    processor: type[FeedStreamProcessor] = FeedStreamProcessor,
 ):
     """Start the feed stream over ``delivery_folder``; returns the query.
 
@@ -246,6 +303,7 @@ def start(
     Files are taken in arrival order, ``files_per_batch`` per micro-batch.
     With ``available_now`` the query processes every file present and stops,
     which suits scheduled runs; otherwise it keeps watching the folder.
+    ``processor`` says what is done with each batch.
     """
     if file_format not in ("parquet", "csv"):
         raise ValueError("file_format must be 'parquet' or 'csv'")
@@ -258,7 +316,7 @@ def start(
             .option("timestampNTZFormat", CSV_TIME_FORMAT)
         )
     source = reader.format(file_format).load(delivery_folder)
-    writer = source.writeStream.foreachBatch(FeedStreamProcessor(layout, rules)).option(
+    writer = source.writeStream.foreachBatch(processor(layout, rules)).option(
         "checkpointLocation", layout.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -327,3 +385,13 @@ def risk_level_summary(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return counts.select(
         "risk_level", "count", ratio(F.col("count") * F.lit(100), total).alias("percentage")
     ).orderBy(level_rank(F.col("risk_level")))
+
+
+def account_sessions(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """All sessions so far, closed and open, of an
+    :class:`AccountSessionProcessor` stream."""
+    states = _read_sink(spark, layout, "open_sessions")
+    latest = states.agg(F.max("batch_id")).first()[0]
+    still_open = states.where((F.col("batch_id") == latest) & F.col("account_number").isNotNull())
+    closed = _read_sink(spark, layout, "closed_sessions")
+    return merge_sessions(closed.select(*SESSION_COLUMNS).unionByName(still_open.select(*SESSION_COLUMNS)))
