@@ -275,6 +275,18 @@ def test_short_repeated_passages_are_found_to_their_ends(spark):
     assert set(got) <= set(want) and len(got) == len(set(got)) >= 0.99 * len(want)
 
 
+def test_passages_are_followed_back_to_their_beginning(spark):
+    rng = random.Random(12)
+    # with so few places to cut at, copies are cut alike only after hundreds of chunks
+    chunking = substring_dedup.Chunking(min_bytes=16, max_bytes=32, end_bits=12)
+    passage, other = prose(rng, 6000), prose(rng, 3000)
+    texts = [f"{prose(rng, 41)} {passage} {prose(rng, 40)}", f"{prose(rng, 30)} {passage} {prose(rng, 9)} {other}", other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs, chunking=chunking).collect()
+    got = sorted((r.doc_id, texts[r.doc_id][r.start : r.end].strip(), r.first_doc_id) for r in found)
+    assert got == [(1, passage, 0), (2, other, 1)]
+
+
 def test_passages_of_a_repeated_row(spark):
     rng = random.Random(13)
     passage = prose(rng, 100)

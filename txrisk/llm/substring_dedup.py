@@ -8,6 +8,7 @@ doesn't change them, so equal passages give equal chunks wherever they stand.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,10 @@ GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, np.uint32)
 #: The hash covers this many bytes: each step shifts it by one of 32 bits.
 GEAR_WINDOW = 32
 #: Copies of a passage are cut alike from a few chunks after its beginning on, so
-#: its beginning is looked for in this many chunks before the first equal one.
+#: its beginning is looked for in this many chunks before the first equal one, and
+#: in ``FURTHER`` times as many whenever all of those are equal.
 CHUNKS_BEFORE = 10
+FURTHER = 16
 #: Bytes of the longest word that is kept whole at the ends of a passage.
 LONGEST_WORD = 64
 
@@ -83,8 +86,6 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
     place of its beginning. Identical rows are reported once. Null and empty
     texts have no chunks.
 
-    The beginning of a passage is looked for in the ``CHUNKS_BEFORE`` chunks
-    before its first repeated one, so one that begins earlier is cut there.
     A passage in which no whole chunk lies is not found. With the chunks given
     here that is rare from 250 bytes on, but not close to the minimum.
     """
@@ -107,28 +108,33 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
 
         return pd.DataFrame([of_text(t) for t in texts], columns=["start", "end", "digest", "before", "after"])
 
-    @F.pandas_udf("array<struct<first_start:int,first_end:int,before:binary,after:binary>>")
+    @F.pandas_udf("array<struct<first_start:int,first_end:int,reach:int,before:binary,after:binary,from_start:boolean>>")
     def surroundings(texts: pd.Series, spans: pd.Series) -> pd.Series:
         def of_text(text: str, wanted: np.ndarray) -> list[tuple]:
             data = text.encode("utf-8", "surrogatepass")
             cuts = [0, *chunk_ends(data, chunking)]
             number = {cut: i for i, cut in enumerate(cuts)}
             out = []
-            for start, end in ((s["first_start"], s["first_end"]) for s in wanted):
-                begin = cuts[max(0, number[start] - CHUNKS_BEFORE)]
-                out.append((start, end, data[begin:start], data[end : cuts[min(number[end] + 1, len(cuts) - 1)]]))
+            for start, end, reach in ((s["first_start"], s["first_end"], s["reach"]) for s in wanted):
+                begin = cuts[max(0, number[start] - reach)]
+                after = data[end : cuts[min(number[end] + 1, len(cuts) - 1)]]
+                out.append((start, end, reach, data[begin:start], after, begin == 0))
             return out
 
         return pd.Series([of_text(t, s) for t, s in zip(texts, spans)])
 
-    @F.pandas_udf(f"array<struct<start:int,end:int,first_doc_id:{id_type}>>")
+    @F.pandas_udf(f"array<struct<start:int,end:int,first_doc_id:{id_type},unfinished:array<int>>>")
     def extended(texts: pd.Series, hits: pd.Series) -> pd.Series:
         def of_text(text: str, found: np.ndarray) -> list[tuple]:
-            data, passages = text.encode("utf-8", "surrogatepass"), []
+            data, passages, may_begin_earlier = text.encode("utf-8", "surrogatepass"), [], {}
             for h in found:
-                start = h["start"] - _equal_bytes(data[: h["start"]][-len(h["before"]) - 1 :][::-1], h["before"][::-1])
+                equal = _equal_bytes(data[max(0, h["start"] - len(h["before"])) : h["start"]][::-1], h["before"][::-1])
+                start = h["start"] - equal
                 end = h["end"] + _equal_bytes(data[h["end"] : h["end"] + len(h["after"])], h["after"])
-                if h["in_long_run"] or end - start >= min_bytes:
+                goes_on = start > 0 and equal == len(h["before"]) and not h["from_start"]
+                if goes_on:
+                    may_begin_earlier.setdefault(start, []).append(h["start"])
+                if goes_on or h["in_long_run"] or end - start >= min_bytes:
                     passages.append((start, end, h["first_doc_id"]))
             merged: list[tuple] = []
             for start, end, first in sorted(passages, key=lambda p: (p[0], -p[1])):
@@ -136,7 +142,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
                     merged[-1] = (merged[-1][0], max(end, merged[-1][1]), merged[-1][2])
                 else:
                     merged.append((start, end, first))
-            return [(*_whole_words(data, start, end), first) for start, end, first in merged]
+            # within a longer passage it doesn't matter where a part of it begins
+            unfinished = [hit for start, _, _ in merged for hit in may_begin_earlier.get(start, [])]
+            return [(*_whole_words(data, start, end), first, unfinished) for start, end, first in merged]
 
         return pd.Series([of_text(t, h) for t, h in zip(texts, hits)])
 
@@ -174,17 +182,33 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
     first_end = (F.col("first_start") + F.col("end") - F.col("start")).alias("first_end")
     stretches = staging.table(stretches.drop("run", "stretch", "may_reach").select("*", first_end))
 
-    at_first = ["first_hash", "first_start", "first_end"]
-    wanted = stretches.groupBy("first_doc_id", "first_hash").agg(F.collect_set(F.struct(*at_first[1:])).alias("spans"))
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("text_hash") == F.col("first_hash"))
-    around = texts.join(wanted, is_first).select("first_hash", F.inline(surroundings("text", "spans")))
-    around = staging.table(around.dropDuplicates(at_first))
-    hit = F.struct("start", "end", "first_doc_id", "in_long_run", "before", "after")
-    found = stretches.join(around, at_first).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    found = found.agg(F.collect_list(hit).alias("hits"))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    passages = texts.join(found, same_doc).select("doc_id", "text_hash", F.inline(extended("text", "hits")))
-    return passages.distinct()
+
+    def to_their_ends(stretches: DataFrame) -> DataFrame:
+        at_first = ["first_hash", "first_start", "first_end", "reach"]
+        wanted = stretches.groupBy("first_doc_id", "first_hash").agg(F.collect_set(F.struct(*at_first[1:])).alias("spans"))
+        is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("text_hash") == F.col("first_hash"))
+        around = texts.join(wanted, is_first).select("first_hash", F.inline(surroundings("text", "spans")))
+        around = staging.table(around.dropDuplicates(at_first))
+        hit = F.struct("start", "end", "first_doc_id", "in_long_run", "before", "after", "from_start")
+        found = stretches.join(around, at_first).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        found = found.agg(F.collect_list(hit).alias("hits"))
+        passages = texts.join(found, same_doc).select("doc_id", "text_hash", F.inline(extended("text", "hits")))
+        return staging.table(passages.distinct())
+
+    reach, finished = CHUNKS_BEFORE, []
+    stretches = stretches.withColumn("reach", F.lit(reach))
+    while True:
+        passages = to_their_ends(stretches)
+        finished.append(passages.where(F.size("unfinished") == 0).drop("unfinished"))
+        unfinished = passages.where(F.size("unfinished") > 0)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        # such texts are looked at again, as passages that touch become one
+        reach *= FURTHER
+        again = unfinished.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "unfinished").distinct()
+        further = F.when(F.array_contains("unfinished", F.col("start")), reach).otherwise(F.col("reach"))
+        stretches = stretches.join(again, same_doc).withColumn("reach", further).drop(*again.columns)
 
 
 def _equal_bytes(a: bytes, b: bytes) -> int:
