@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.text import as_rows, fields
+from txrisk.operators.joins import lookup_join
 from txrisk.sources.staging import Staging
 
 GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, np.uint32)
@@ -184,7 +185,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
 
     same_doc = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 
-    def to_their_ends(stretches: DataFrame) -> DataFrame:
+    def to_their_ends(stretches: DataFrame, texts: DataFrame) -> DataFrame:
         at_first = ["first_hash", "first_start", "first_end", "reach"]
         wanted = stretches.groupBy("first_doc_id", "first_hash").agg(F.collect_set(F.struct(*at_first[1:])).alias("spans"))
         is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("text_hash") == F.col("first_hash"))
@@ -199,7 +200,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
     reach, finished = CHUNKS_BEFORE, []
     stretches = stretches.withColumn("reach", F.lit(reach))
     while True:
-        passages = to_their_ends(stretches)
+        passages = to_their_ends(stretches, texts)
         finished.append(passages.where(F.size("unfinished") == 0).drop("unfinished"))
         unfinished = passages.where(F.size("unfinished") > 0)
         if unfinished.isEmpty():
@@ -208,7 +209,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 128, chunking: Chunking
         reach *= FURTHER
         again = unfinished.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "unfinished").distinct()
         further = F.when(F.array_contains("unfinished", F.col("start")), reach).otherwise(F.col("reach"))
-        stretches = stretches.join(again, same_doc).withColumn("reach", further).drop(*again.columns)
+        stretches = staging.table(stretches.join(again, same_doc).withColumn("reach", further).drop(*again.columns))
+        needed = stretches.select(F.explode(F.array("text_hash", "first_hash")).alias("text_hash")).distinct()
+        texts = staging.table(lookup_join(texts, staging.table(needed), "text_hash", "left_semi"))
 
 
 def _equal_bytes(a: bytes, b: bytes) -> int:
