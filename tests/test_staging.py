@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from txrisk import session
 from txrisk.jobs import reporting, tables
-from txrisk.session import shared_dir
 from txrisk.sources.staging import Staging, stage, temporary_tables
 
 
@@ -37,11 +37,12 @@ def test_tables_of_a_block_are_deleted_at_its_end(spark):
     assert outside.count() == 3
 
 
-def test_reports_leave_only_their_datasets(spark, small_dir, scratch):
-    runs = Path(f"{shared_dir(spark)}/txrisk-runs".removeprefix("file:"))
-    before = set(runs.iterdir()) if runs.exists() else set()
+def test_reports_leave_only_their_datasets(spark, small_dir, scratch, monkeypatch):
+    # a folder of its own, since other sessions may stage tables in the shared one
+    monkeypatch.setattr(session, "shared_dir", lambda spark: f"{scratch}/shared")
     assert reporting.risk_report(spark, small_dir, f"{scratch}/report").count() == 1
     assert reporting.dashboard_datasets(spark, small_dir, f"{scratch}/charts").count() > 0
     assert tables.run_risk_analysis(spark, small_dir, f"{scratch}/tables").count() > 0
     assert tables.scored_export_by_date(spark, small_dir, f"{scratch}/dated").count() > 0
-    assert set(runs.iterdir() if runs.exists() else ()) == before
+    runs = Path(f"{scratch}/shared/txrisk-runs")
+    assert runs.exists() and not list(runs.iterdir())
