@@ -24,6 +24,7 @@ from txrisk.llm import (
     url_filter,
 )
 from txrisk.operators.components import connected_components
+from txrisk.sources.staging import stage
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -78,6 +79,15 @@ def test_all_close_fingerprints_are_found(spark):
     assert Counter((r.a, r.b) for r in found) == Counter(want)
 
 
+def test_lookups_of_fingerprints_are_never_broadcast(spark):
+    # stored, so that Spark estimates the many lookups by the few bytes of the file
+    prints = stage(spark.range(500).select(F.xxhash64("id").alias("fingerprint")))
+    pairs = simhash.close_pairs(prints, 3)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(1).shuffle(order)

@@ -93,7 +93,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
     first_segment = F.bit_count(differing.bitwiseAND(F.lit(mask)))
-    hits = table.join(probes, ["segment", "value"]).filter(
+    # probes are many times the rows that Spark expects, so never a broadcast
+    hits = table.join(probes.hint("merge"), ["segment", "value"]).filter(
         (F.col("fingerprint") != F.col("other"))
         & (F.bit_count(differing) <= max_distance)
         # pairs that are close in both segments are taken from the first
