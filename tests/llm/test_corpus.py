@@ -88,6 +88,13 @@ def test_lookups_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_never_broadcast(docs):
+    grouped = simhash.near_duplicate_groups(docs[0])
+    grouped.collect()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(1).shuffle(order)

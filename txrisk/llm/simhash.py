@@ -120,7 +120,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = fingerprints(F.col("text"), shingle_words).alias("print")
     marked = staging.table(docs.select(F.struct(*kept).alias("row"), F.col("doc_id").alias("id"), prints))
     groups = _groups(staging, marked, max_distance)
-    return marked.join(groups, F.col("print") == F.col("of")).select(
+    # about as many groups as documents, so never a broadcast
+    return marked.join(groups.hint("merge"), F.col("print") == F.col("of")).select(
         *fields(docs, replaced), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
