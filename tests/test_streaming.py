@@ -115,3 +115,12 @@ def test_long_rule_window_and_extreme_dates(spark, tmp_path_factory):
     assert {tuple(r) for r in scores.collect()} == {
         ("id0", 1, False), ("id1", 1, False), ("id2", 2, False), ("id3", 1, False), ("id4", 3, True)
     }
+
+
+def test_a_batch_writes_each_date_in_one_small_file(spark, tmp_path):
+    layout = FS.StreamLayout(str(tmp_path))
+    day = F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 20).cast("int"))
+    FS._write_batch(spark.range(0, 4000, 1, 8).withColumn("event_date", day), layout, "ingested", 0, ["event_date"])
+    files = list(tmp_path.glob("ingested/batch_id=0/event_date=*/*.parquet"))
+    assert len(files) == 20
+    assert spark.read.parquet(f"{tmp_path}/ingested/batch_id=0").count() == 4000

@@ -126,6 +126,10 @@ class StreamLayout:
 
 
 def _write_batch(df: DataFrame, layout: StreamLayout, name: str, batch_id: int, partition_by=None) -> None:
+    if partition_by:
+        # the rows of a partition meet first (a large one in several tasks), so that
+        # not every task writes a small file into every partition
+        df = df.hint("rebalance", *map(F.col, partition_by))
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -203,14 +207,18 @@ class FeedStreamProcessor:
         reach = -(-2 * w // _DAY_MICROS)
         span = sorted({d + delta for d in days for delta in range(-reach, reach + 1)})
         ingested = self._within(_read_sink(spark, lay, "ingested").where(F.col("batch_id") <= batch_id), span)
-        inputs = _cells(ingested, w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS)
-        rescored = (
-            _cells(score(inputs, self.rules, keep_count=True), w)
-            .join(affected, keys, "left_semi")
-            .select(*ASSESSMENT_COLUMNS, "tx_count_1h")
-        )
+        # looked up once, since scoring reads its input several times
+        inputs = _cells(ingested, w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS).persist()
         dated = F.to_date("timestamp").alias("event_date")
-        _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
+        try:
+            rescored = (
+                _cells(score(inputs, self.rules, keep_count=True), w)
+                .join(affected, keys, "left_semi")
+                .select(*ASSESSMENT_COLUMNS, "tx_count_1h")
+            )
+            _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
+        finally:
+            inputs.unpersist()
         updated = (
             _read_sink(spark, lay, "scored").where(F.col("batch_id") == batch_id).drop("batch_id", "event_date")
         )
