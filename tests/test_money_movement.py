@@ -99,6 +99,17 @@ def test_influence_solves_its_equation(spark, transfers):
     assert money_flow.account_influence(table(spark, [])).count() == 0
 
 
+def test_influence_of_a_well_mixed_network_takes_few_rounds(spark, monkeypatch):
+    pick = random.Random(6)
+    rows = [transfer(i, START, f"a{i % 40}", f"a{pick.randrange(40)}", 1.0) for i in range(1600)]
+    stored = []
+    write = money_flow.Staging.table
+    monkeypatch.setattr(money_flow.Staging, "table", lambda self, df: stored.append(df.columns) or write(self, df))
+    assert money_flow.account_influence(table(spark, rows)).count() == 40
+    # the first flow and one for every eight rounds
+    assert stored.count(["to", "flow"]) <= 4
+
+
 def test_merchants_paid_together(spark):
     pick = random.Random(8)
     rows = []

@@ -178,6 +178,10 @@ def account_influence(txns: DataFrame, damping: float = 0.85, tolerance: float =
     The flow over the links is repeated until what is still missing anywhere
     is below ``tolerance`` of the account's influence. Sharing the rest out
     equally only scales the result, so that is done once at the end.
+
+    Each round shrinks an error in the total only by ``damping``, but moves an
+    error in how it is spread towards the truth much faster. So the first flow
+    already has the total that it has if every account sends.
     """
     staging = Staging(txns.sparkSession, "influence")
     sent = txns.where((F.col("transaction_type") == "TRANSFER") & (F.col("account_number") != F.col("recipient_account")))
@@ -194,7 +198,10 @@ def account_influence(txns: DataFrame, damping: float = 0.85, tolerance: float =
         links.join(totals, F.col("a") == F.col("account_number")).select("a", "b", (F.col("n") / F.col("sent_count")).alias("share"))
     )
 
-    flow = staging.table(accounts.select(F.col("account_number").alias("to"), F.lit(0.0).alias("flow")))
+    receivers = accounts.where("received_count > 0")
+    count, n_receivers = accounts.count(), receivers.count()
+    first = count / (1 - damping) / max(n_receivers, 1)
+    flow = staging.table(receivers.select(F.col("account_number").alias("to"), F.lit(first).alias("flow")))
     while True:
         further = flow
         for _ in range(rounds_at_once):
