@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with optional '.' and 1-6 fraction digits, space or
 # 'T' between date and time, and an optional trailing 'Z'.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?Z?\z"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(?:\.\d{1,6})?Z?\z"
 # 'DD/MM/YYYY HH:MM', day first.
-DAY_FIRST_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
+DAY_FIRST_TIMESTAMP = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
 # Optional minus, digits optionally grouped by commas in threes, optional fraction.
 AMOUNT = r"^-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?\z"
 # Accepted label spellings, compared case-insensitively.
@@ -25,36 +25,16 @@ def blank_to_null(text: Column) -> Column:
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
 def parse_timestamp(text: Column) -> Column:
     """Zone-less timestamp from the accepted forms; null for anything else,
     including impossible dates such as 30 February."""
-    iso_sec = _group(text, ISO_TIMESTAMP, 6)
-    iso_frac = F.rpad(_group(text, ISO_TIMESTAMP, 7), 6, "0")
-    iso = F.try_make_timestamp_ntz(
-        _group(text, ISO_TIMESTAMP, 1).cast("int"),
-        _group(text, ISO_TIMESTAMP, 2).cast("int"),
-        _group(text, ISO_TIMESTAMP, 3).cast("int"),
-        _group(text, ISO_TIMESTAMP, 4).cast("int"),
-        _group(text, ISO_TIMESTAMP, 5).cast("int"),
-        F.concat(iso_sec, F.lit("."), iso_frac).cast("decimal(8,6)"),
-    )
-    day_first = F.try_make_timestamp_ntz(
-        _group(text, DAY_FIRST_TIMESTAMP, 3).cast("int"),
-        _group(text, DAY_FIRST_TIMESTAMP, 2).cast("int"),
-        _group(text, DAY_FIRST_TIMESTAMP, 1).cast("int"),
-        _group(text, DAY_FIRST_TIMESTAMP, 4).cast("int"),
-        _group(text, DAY_FIRST_TIMESTAMP, 5).cast("int"),
-        F.lit(0).cast("decimal(8,6)"),
-    )
-    return (
-        F.when(text.rlike(ISO_TIMESTAMP) & (iso_sec.cast("int") < 60), iso)
-        .when(text.rlike(DAY_FIRST_TIMESTAMP), day_first)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    day_first = F.concat(
+        F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2),
+        F.lit(" "), F.substring(text, 12, 5), F.lit(":00"),
     )
+    # the patterns are strict, the cast only has to find out whether the date exists
+    iso = F.when(text.rlike(ISO_TIMESTAMP), F.rtrim(text, F.lit("Z"))).when(text.rlike(DAY_FIRST_TIMESTAMP), day_first)
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_amount(text: Column) -> Column:

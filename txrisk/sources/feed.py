@@ -42,19 +42,19 @@ def type_records(feed: DataFrame, keep_delivery: bool = False) -> DataFrame:
     Text is trimmed and blanks become nulls; the id is lower-cased; time,
     amount and label are parsed; other fields keep their case.
     """
-    t = {c: blank_to_null(F.col(c)) for c in FEED_TEXT_COLUMNS}
-    delivery = [F.col("received_at"), F.col("source_file")] if keep_delivery else []
-    return feed.select(
-        F.col("feed_offset"),
+    delivery = ["feed_offset", *(["received_at", "source_file"] if keep_delivery else [])]
+    # trimmed in a step of its own, since parsing looks at a field several times
+    trimmed = feed.select(*delivery, *[blank_to_null(F.col(c)).alias(c) for c in FEED_TEXT_COLUMNS])
+    return trimmed.select(
         *delivery,
-        F.lower(t["transaction_id"]).alias("transaction_id"),
-        parse_timestamp(t["timestamp"]).alias("timestamp"),
-        t["account_number"].alias("account_number"),
-        t["transaction_type"].alias("transaction_type"),
-        parse_amount(t["amount"]).alias("amount"),
-        t["merchant_code"].alias("merchant_code"),
-        t["recipient_account"].alias("recipient_account"),
-        parse_label(t["is_flagged"]).alias("is_flagged"),
+        F.lower("transaction_id").alias("transaction_id"),
+        parse_timestamp(F.col("timestamp")).alias("timestamp"),
+        "account_number",
+        "transaction_type",
+        parse_amount(F.col("amount")).alias("amount"),
+        "merchant_code",
+        "recipient_account",
+        parse_label(F.col("is_flagged")).alias("is_flagged"),
     )
 
 
@@ -110,8 +110,6 @@ def latest_per_id(valid: DataFrame) -> DataFrame:
 def first_per_id(valid: DataFrame) -> DataFrame:
     """The first delivery per transaction id (lowest ``feed_offset``)."""
     cols = ["feed_offset", "received_at", *TRANSACTION_COLUMNS]
-    return (
-        valid.groupBy("transaction_id")
-        .agg(F.min_by(F.struct(*cols), F.col("feed_offset")).alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in cols])
-    )
+    rest = [c for c in cols if c != "transaction_id"]
+    firsts = valid.groupBy("transaction_id").agg(F.min(F.struct(*rest)).alias("_w"))
+    return firsts.select(*["transaction_id" if c == "transaction_id" else F.col(f"_w.{c}").alias(c) for c in cols])
