@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.calendar import epoch_micros
 from txrisk.functions.rules import level_rank
 from txrisk.operators.evaluation import ratio
-from txrisk.operators.joins import lookup_join
+from txrisk.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 from txrisk.operators.scoring import score
 from txrisk.operators.sessions import GAP_MICROS, SESSION_COLUMNS, merge_sessions, single_sessions
 from pyspark.sql.types import (
@@ -181,11 +181,11 @@ class FeedStreamProcessor:
 
         # 2. first delivery per id, unless an earlier batch already had the id
         valid = FD.valid_records(checked)
-        ids = valid.select("transaction_id").distinct()
-        # the history is only scanned: the few ids of the batch go to it
         seen = _read_sink(spark, lay, "ingested", before=batch_id).select("transaction_id")
-        repeated = lookup_join(seen, ids, "transaction_id", "left_semi")
-        firsts = FD.first_per_id(valid).join(repeated, "transaction_id", "left_anti")
+        if has_at_most(valid, MAX_BROADCAST_ROWS):
+            # the history is only scanned: the few ids of the batch go to it
+            seen = seen.join(F.broadcast(valid.select("transaction_id")), "transaction_id", "left_semi")
+        firsts = FD.first_per_id(valid).join(seen, "transaction_id", "left_anti")
         new_rows = firsts.withColumn("event_date", F.to_date("timestamp"))
         _write_batch(new_rows, lay, "ingested", batch_id, partition_by=["event_date"])
         return _read_sink(spark, lay, "ingested").where(F.col("batch_id") == batch_id)
