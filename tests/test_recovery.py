@@ -74,3 +74,17 @@ def test_csv_files_with_columns_in_different_order(spark, scratch):
     got = read_outside_csv(spark, f"{scratch}/two orders").collect()
     time = datetime.datetime(2025, 1, 30, 2, 31, 27)
     assert sorted(map(tuple, got)) == [(f"t{i}", time, "A", "PAYMENT", 12.5, "M", "B", True) for i in range(3)]
+
+
+def test_time_text_is_parsed_once(spark):
+    plan = spark.range(1).select(parse_timestamp(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("timestamp_ntz") == 1 and "regexp_extract" not in plan
+
+
+def test_rows_that_count_a_marked_row(spark):
+    rows = [("A", 0, False), ("A", 30, True), ("A", 90, False), ("A", 91, False), ("B", 30, False), ("C", None, False), ("C", None, True), ("D", None, False)]
+    df = spark.createDataFrame(rows, "account_number string, minute int, changed boolean").withColumn(
+        "timestamp", F.expr("timestamp_ntz'2024-03-01 03:30:00' + make_dt_interval(0, 0, minute)")
+    )
+    got = trailing_count(df, 3_600_000_000, reached_by="changed").select("account_number", "minute", "tx_count_1h")
+    assert sorted(map(tuple, got.collect()), key=str) == [("A", 30, 2), ("A", 90, 2), ("C", None, 2), ("C", None, 2)]

@@ -124,3 +124,14 @@ def test_a_batch_writes_each_date_in_one_small_file(spark, tmp_path):
     files = list(tmp_path.glob("ingested/batch_id=0/event_date=*/*.parquet"))
     assert len(files) == 20
     assert spark.read.parquet(f"{tmp_path}/ingested/batch_id=0").count() == 4000
+
+
+def test_a_late_record_rescores_only_the_rows_that_count_it(spark, tmp_path):
+    received = datetime.datetime(2024, 3, 1, 12)
+    layout = FS.StreamLayout(f"{tmp_path}/state")
+    for i, times in enumerate((["10:05", "10:50", "11:40"], ["10:20"])):
+        rows = [(10 * i + k, received, "f", t, f"2024-03-01 {t}:00", "A", "PAYMENT", "1", "M", None, "0") for k, t in enumerate(times)]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/deliveries")
+        FS.run_to_completion(spark, f"{tmp_path}/deliveries", layout)
+    second = spark.read.parquet(f"{layout.sink('scored')}/batch_id=1")
+    assert {tuple(r) for r in second.select("transaction_id", "tx_count_1h").collect()} == {("10:20", 2), ("10:50", 3)}

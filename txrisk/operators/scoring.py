@@ -15,20 +15,27 @@ from txrisk.settings import DEFAULT_RULES, RuleSet
 FLAG_COLUMNS = ("large_amount_flag", "odd_hours_flag", "suspicious_merchant_flag", "rapid_tx_flag")
 
 
-def with_velocity(df: DataFrame, rules: RuleSet = DEFAULT_RULES, out: str = "tx_count_1h") -> DataFrame:
+def with_velocity(
+    df: DataFrame, rules: RuleSet = DEFAULT_RULES, out: str = "tx_count_1h", reached_by: str | None = None
+) -> DataFrame:
     """Add the trailing-window row count of each transaction's account."""
-    return trailing_count(df, rules.window_micros, out=out)
+    return trailing_count(df, rules.window_micros, out=out, reached_by=reached_by)
 
 
-def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = False) -> DataFrame:
+def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = False, reached_by: str | None = None) -> DataFrame:
     """Score every row of a transactions table.
 
     One output row per input row, repeats included, with the assessment
     columns. The rules never read the label; ``known_fraud`` is copied from
     ``is_flagged`` (null when the table has no label). The only shuffle is
     the velocity count's exchange by account and time bucket.
+
+    With ``reached_by``, a boolean column that marks changed rows, only the rows
+    whose score a marked row can change are returned, the marked ones included.
+    The column is kept.
     """
-    counted = with_velocity(df, rules)
+    counted = with_velocity(df, rules, reached_by=reached_by)
+    marker = [reached_by] if reached_by else []
     merchant = clean_merchant()
     recipient = clean_recipient()
     large = R.large_amount(F.col("transaction_type"), F.col("amount"), rules)
@@ -49,6 +56,7 @@ def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = F
         label_column(counted).alias("known_fraud"),
         fast.alias("rapid_tx_flag"),
         "tx_count_1h",
+        *marker,
     )
     scored = flagged.withColumn(
         "risk_score",
@@ -60,5 +68,5 @@ def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = F
             rules,
         ),
     ).withColumn("risk_level", R.risk_level(F.col("risk_score"), rules))
-    cols = list(ASSESSMENT_COLUMNS) + (["tx_count_1h"] if keep_count else [])
+    cols = list(ASSESSMENT_COLUMNS) + (["tx_count_1h"] if keep_count else []) + marker
     return scored.select(*cols)

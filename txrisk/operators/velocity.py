@@ -5,10 +5,11 @@ every row of an account into one task; a single busy account holding a large
 share of all rows would then run as one straggler task. Here the time axis is
 cut into buckets at least one window long and each window partition is one
 account in one bucket. A row's trailing window reaches only into the
-preceding bucket(s), so each row is also sent, with every column except the
-account and time blanked, as *context* to the following bucket(s) its window
-can reach. The hottest partition is then one account's activity in about two
-windows' time, whatever the account's total size. Rows without a time are
+preceding bucket(s), so rows are also sent, with every column except the
+account and time blanked, as *context* to the following bucket(s) in which they
+count. With buckets of four windows, that is one row in four. The hottest
+partition is then one account's activity in five windows' time, whatever the
+account's total size. Rows without a time are
 counted separately per account, by an aggregate rather than a window.
 
 Inside a partition the trailing count is the difference of two running
@@ -18,7 +19,7 @@ instead of a sliding frame that re-aggregates every frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import epoch_micros
@@ -27,6 +28,7 @@ _US = "_txr_us"
 _BUCKET = "_txr_bucket"
 _CTX = "_txr_ctx"
 _COPY = "_txr_copy"
+_MARKED = "_txr_marked"
 #: Join keys over which one account's rows without a time are spread.
 UNTIMED_SALTS = 64
 
@@ -39,19 +41,24 @@ def trailing_count(
     ts: str = "timestamp",
     out: str = "tx_count_1h",
     bucket_micros: int | None = None,
+    reached_by: str | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same account (nulls grouped together, exact
     text) whose time lies in the closed range ``[t - window, t]``, at
     microsecond precision, the row and its same-instant peers included.
     A row with a null time counts the null-time rows of its account.
 
-    ``bucket_micros`` (default: the window length) sets the partition grain:
-    each row is copied to ``ceil(window / bucket)`` following buckets, so a
+    ``bucket_micros`` (default: four windows) sets the partition grain: a row
+    is copied to the following buckets that begin within a window after it. A
     smaller grain bounds task size more tightly at the cost of more copies.
+
+    ``reached_by`` names a boolean column that marks rows, such as new ones.
+    Then only rows that count at least one marked row are returned: those whose
+    number differs from what it would be without the marked rows.
     """
     if window_micros <= 0:
         raise ValueError("window_micros must be positive")
-    grain = int(bucket_micros or window_micros)
+    grain = int(bucket_micros or 4 * window_micros)
     cols = df.columns
     # filters on the time column itself reach the Parquet scan
     timed = (
@@ -63,19 +70,25 @@ def trailing_count(
     copies = F.sequence(F.lit(0).cast("bigint"), last_reached - F.col(_BUCKET))
     is_ctx = F.col(_COPY) > 0
     spread = timed.withColumn(_COPY, F.explode(copies)).select(
-        *[F.col(c) if c == account else F.when(~is_ctx, F.col(c)).alias(c) for c in cols],
+        *[F.col(c) if c in (account, reached_by) else F.when(~is_ctx, F.col(c)).alias(c) for c in cols],
         F.col(_US),
         (F.col(_BUCKET) + F.col(_COPY)).alias(_BUCKET),
         is_ctx.alias(_CTX),
     )
     w = Window.partitionBy(account, _BUCKET).orderBy(_US)
-    upto = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, 0))
-    older = F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1)))
-    counted = spread.withColumn(out, (upto - older).cast("bigint")).where(~F.col(_CTX)).select(*cols, out)
-    return counted.unionByName(_count_untimed(df, account, ts, out).select(*cols, out))
+    up_to_now, before_window = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1))
+
+    def within(count: Column) -> Column:
+        return (count.over(up_to_now) - count.over(before_window)).cast("bigint")
+
+    counted = spread.withColumn(out, within(F.count(F.lit(1))))
+    if reached_by is not None:
+        counted = counted.withColumn(_MARKED, within(F.count_if(reached_by))).where(F.col(_MARKED) > 0)
+    counted = counted.where(~F.col(_CTX)).select(*cols, out)
+    return counted.unionByName(_count_untimed(df, account, ts, out, reached_by).select(*cols, out))
 
 
-def _count_untimed(df: DataFrame, account: str, ts: str, out: str) -> DataFrame:
+def _count_untimed(df: DataFrame, account: str, ts: str, out: str, reached_by: str | None) -> DataFrame:
     """Rows without a time count the time-less rows of their account.
 
     The per-account count is a partial aggregate, joined back on a null-safe
@@ -84,7 +97,8 @@ def _count_untimed(df: DataFrame, account: str, ts: str, out: str) -> DataFrame:
     spread over that many join keys."""
     key = F.coalesce(F.concat(F.lit("#"), F.col(account)), F.lit(""))
     untimed = df.where(F.col(ts).isNull()).withColumn("_txr_key", key)
-    per_account = untimed.groupBy("_txr_key").agg(F.count(F.lit(1)).cast("bigint").alias(out))
+    marked = F.lit(True) if reached_by is None else F.coalesce(F.bool_or(reached_by), F.lit(False))
+    per_account = untimed.groupBy("_txr_key").agg(F.count(F.lit(1)).cast("bigint").alias(out), marked.alias(_MARKED)).where(_MARKED)
     per_salt = per_account.withColumn("_txr_salt", F.explode(F.sequence(F.lit(0), F.lit(UNTIMED_SALTS - 1))))
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(UNTIMED_SALTS)).cast("int")
     return untimed.withColumn("_txr_salt", salt).join(per_salt, ["_txr_key", "_txr_salt"], "inner")

@@ -7,10 +7,9 @@ operations:
 1. type and validate the records; invalid ones go to the quarantine sink;
 2. keep the first delivery (lowest offset) of each transaction id not seen
    in an earlier batch, and append it to the ingested sink;
-3. rescore the (account, hour) cells the new rows can reach, using every
-   ingested row of the cell and of the hour before it, and append the
-   updated rows to the scored sink; a late record thus raises the velocity
-   of the rows after it, and flags only ever turn on;
+3. score the new rows, and once more the rows that have a new one in their
+   trailing window, and append them to the scored sink; a late record thus
+   raises the velocity of the rows after it, and flags only ever turn on;
 4. append first-time rapid and HIGH alerts to their alert sinks;
 5. append per-level count changes (each updated row leaves its previous
    level and joins its new one) and per-day volume changes.
@@ -92,6 +91,7 @@ def _sink_schemas() -> dict:
                 StructField("risk_score", IntegerType()),
                 StructField("risk_level", StringType()),
                 StructField("tx_count_1h", LongType()),
+                StructField("is_new", BooleanType()),
                 StructField("event_date", DateType()),
             ]
         ),
@@ -152,12 +152,6 @@ def _read_sink(spark: SparkSession, layout: StreamLayout, name: str, before: int
     return df
 
 
-def _cells(df: DataFrame, window_micros: int) -> DataFrame:
-    acct = F.coalesce(F.concat(F.lit("#"), F.col("account_number")), F.lit(""))
-    bucket = F.floor(epoch_micros("timestamp") / F.lit(window_micros)).cast("bigint")
-    return df.withColumn("_cell_acct", acct).withColumn("_cell_bucket", bucket)
-
-
 class FeedStreamProcessor:
     """The per-batch logic of the feed stream (see the module docstring)."""
 
@@ -194,31 +188,18 @@ class FeedStreamProcessor:
         lay = self.layout
         new_rows = self._ingest(spark, checked, batch_id)
 
-        # 3. rescore the cells the new rows reach
-        w = self.rules.window_micros
-        keys = ["_cell_acct", "_cell_bucket"]
-        touched = _cells(new_rows, w).select(*keys)
-        affected = touched.unionByName(touched.withColumn("_cell_bucket", F.col("_cell_bucket") + 1)).distinct()
-        needed = affected.unionByName(affected.withColumn("_cell_bucket", F.col("_cell_bucket") - 1)).distinct()
-        # days the needed cells span, to prune the date-partitioned sinks: cells
-        # are one window long and reach at most two windows from a new row.
+        # 3. rescore the rows that count a new one. They lie at most one window
+        # after it and count rows up to one window before them, so the days that
+        # far from a new row are read from the date-partitioned sinks.
         # Plain day numbers, since Python has no dates outside years 1 to 9999
         days = [r[0] for r in new_rows.select(F.unix_date("event_date")).distinct().collect()]
-        reach = -(-2 * w // _DAY_MICROS)
+        reach = -(-self.rules.window_micros // _DAY_MICROS)
         span = sorted({d + delta for d in days for delta in range(-reach, reach + 1)})
         ingested = self._within(_read_sink(spark, lay, "ingested").where(F.col("batch_id") <= batch_id), span)
-        # looked up once, since scoring reads its input several times
-        inputs = _cells(ingested, w).join(needed, keys, "left_semi").select(*TRANSACTION_COLUMNS).persist()
+        inputs = ingested.select(*TRANSACTION_COLUMNS, (F.col("batch_id") == batch_id).alias("is_new"))
         dated = F.to_date("timestamp").alias("event_date")
-        try:
-            rescored = (
-                _cells(score(inputs, self.rules, keep_count=True), w)
-                .join(affected, keys, "left_semi")
-                .select(*ASSESSMENT_COLUMNS, "tx_count_1h")
-            )
-            _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
-        finally:
-            inputs.unpersist()
+        rescored = score(inputs, self.rules, keep_count=True, reached_by="is_new")
+        _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
         updated = (
             _read_sink(spark, lay, "scored").where(F.col("batch_id") == batch_id).drop("batch_id", "event_date")
         )
