@@ -216,7 +216,7 @@ class FeedStreamProcessor:
         # 5. level and volume changes
         plus = updated.groupBy("risk_level").agg(F.count(F.lit(1)).alias("delta"))
         previous = (
-            earlier.join(updated.select("transaction_id"), "transaction_id", "left_semi")
+            earlier.join(updated.where("not is_new").select("transaction_id"), "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(F.max_by("risk_level", "batch_id").alias("risk_level"))
         )
