@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.calendar import epoch_micros
 from txrisk.functions.rules import level_rank
 from txrisk.operators.evaluation import ratio
-from txrisk.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from txrisk.operators.joins import MAX_BROADCAST_ROWS, has_at_most, lookup_join
 from txrisk.operators.scoring import score
 from txrisk.operators.sessions import GAP_MICROS, SESSION_COLUMNS, merge_sessions, single_sessions
 from pyspark.sql.types import (
@@ -331,8 +331,9 @@ def latest_scores(spark: SparkSession, layout: StreamLayout, with_count: bool =
     """The latest emitted state of each transaction id."""
     df = _read_sink(spark, layout, "scored")
     cols = list(ASSESSMENT_COLUMNS) + (["tx_count_1h"] if with_count else [])
-    latest = df.groupBy("transaction_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_s"))
-    return latest.select(*[F.col(f"_s.{c}").alias(c) for c in cols])
+    # few rows are scored again, so only those are looked up
+    again = df.where("is_new is not true").groupBy("transaction_id").agg(F.max("batch_id").alias("latest"))
+    return lookup_join(df, again, "transaction_id").where("latest is null or batch_id = latest").select(*cols)
 
 
 def daily_volume(spark: SparkSession, layout: StreamLayout) -> DataFrame:
