@@ -189,3 +189,16 @@ def test_load_if_absent_keeps_the_first_load(spark, odd_dir, scratch):
     assert sum(first.values()) == typed.count()
     load_if_absent(typed.limit(3), path, mode="overwrite")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_scores_are_gathered_by_day_in_one_shuffle(spark):
+    day = F.make_interval(days=(F.col("id") % 20).cast("int"))
+    given = {c: F.col("id") for c in ("transaction_id", "account_number", "amount")}
+    given["timestamp"] = F.lit("2024-03-01 23:30:00").cast("timestamp_ntz") + day
+    txns = spark.range(2000).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields]
+    )
+    scored = M.score_by_day(txns)
+    placed = scored.select(F.to_date("timestamp").alias("day"), F.spark_partition_id().alias("task")).distinct()
+    assert placed.count() == 20
+    assert bag(scored.collect()) == bag(score(txns).collect())

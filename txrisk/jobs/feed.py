@@ -100,7 +100,7 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output_dir: str | No
     target = transactions(spark, data_dir)
     assessment = f"{out}/risk_assessment"
     if not store.table_exists(spark, assessment):
-        export_by_date(score(target), assessment, replace_all=True)
+        export_by_date(M.score_by_day(target), assessment, replace_all=True, gathered=True)
 
     winners = _checked_winners(spark, data_dir, out)
     merged_path = store.write_table(M.merge_winners(target, winners), f"{out}/transactions")

@@ -16,13 +16,24 @@ FLAG_COLUMNS = ("large_amount_flag", "odd_hours_flag", "suspicious_merchant_flag
 
 
 def with_velocity(
-    df: DataFrame, rules: RuleSet = DEFAULT_RULES, out: str = "tx_count_1h", reached_by: str | None = None
+    df: DataFrame,
+    rules: RuleSet = DEFAULT_RULES,
+    out: str = "tx_count_1h",
+    reached_by: str | None = None,
+    tasks_per_day: int | None = None,
 ) -> DataFrame:
     """Add the trailing-window row count of each transaction's account."""
-    return trailing_count(df, rules.window_micros, out=out, reached_by=reached_by)
+    return trailing_count(df, rules.window_micros, out=out, reached_by=reached_by, tasks_per_day=tasks_per_day)
 
 
-def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = False, reached_by: str | None = None) -> DataFrame:
+def score(
+    df: DataFrame,
+    rules: RuleSet = DEFAULT_RULES,
+    *,
+    keep_count: bool = False,
+    reached_by: str | None = None,
+    tasks_per_day: int | None = None,
+) -> DataFrame:
     """Score every row of a transactions table.
 
     One output row per input row, repeats included, with the assessment
@@ -32,9 +43,9 @@ def score(df: DataFrame, rules: RuleSet = DEFAULT_RULES, *, keep_count: bool = F
 
     With ``reached_by``, a boolean column that marks changed rows, only the rows
     whose score a marked row can change are returned, the marked ones included.
-    The column is kept.
+    The column is kept. ``tasks_per_day``: see :func:`trailing_count`.
     """
-    counted = with_velocity(df, rules, reached_by=reached_by)
+    counted = with_velocity(df, rules, reached_by=reached_by, tasks_per_day=tasks_per_day)
     marker = [reached_by] if reached_by else []
     merchant = clean_merchant()
     recipient = clean_recipient()

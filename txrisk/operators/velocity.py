@@ -29,6 +29,9 @@ _BUCKET = "_txr_bucket"
 _CTX = "_txr_ctx"
 _COPY = "_txr_copy"
 _MARKED = "_txr_marked"
+_DAY = "_txr_day"
+_SHARE = "_txr_share"
+_DAY_MICROS = 86_400_000_000
 #: Join keys over which one account's rows without a time are spread.
 UNTIMED_SALTS = 64
 
@@ -42,6 +45,7 @@ def trailing_count(
     out: str = "tx_count_1h",
     bucket_micros: int | None = None,
     reached_by: str | None = None,
+    tasks_per_day: int | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same account (nulls grouped together, exact
     text) whose time lies in the closed range ``[t - window, t]``, at
@@ -55,6 +59,9 @@ def trailing_count(
     ``reached_by`` names a boolean column that marks rows, such as new ones.
     Then only rows that count at least one marked row are returned: those whose
     number differs from what it would be without the marked rows.
+
+    With ``tasks_per_day`` the rows of a day end up in so many tasks at most, so
+    the result can be stored by date without another shuffle.
     """
     if window_micros <= 0:
         raise ValueError("window_micros must be positive")
@@ -75,7 +82,14 @@ def trailing_count(
         (F.col(_BUCKET) + F.col(_COPY)).alias(_BUCKET),
         is_ctx.alias(_CTX),
     )
-    w = Window.partitionBy(account, _BUCKET).orderBy(_US)
+    keys = [account, _BUCKET]
+    if tasks_per_day is not None:
+        share = F.pmod(F.xxhash64(*keys), F.lit(tasks_per_day))
+        spread = spread.withColumn(_DAY, F.floor(F.col(_BUCKET) * grain / _DAY_MICROS)).withColumn(_SHARE, share)
+        # the window runs on this partitioning, since its keys begin with the same columns
+        spread = spread.repartition(_DAY, _SHARE)
+        keys = [_DAY, _SHARE, *keys]
+    w = Window.partitionBy(*keys).orderBy(_US)
     up_to_now, before_window = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(Window.unboundedPreceding, -(window_micros + 1))
 
     def within(count: Column) -> Column:

@@ -21,6 +21,8 @@ from txrisk.settings import DEFAULT_RULES, RuleSet
 from txrisk.sources.feed import latest_per_id, valid_records
 
 _DAY_MICROS = 86_400_000_000
+#: Rows of a day that one task scores and writes.
+ROWS_PER_TASK = 500_000
 
 
 def merge_feed(target: DataFrame, valid: DataFrame) -> DataFrame:
@@ -128,12 +130,20 @@ def affected_days(changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> list[in
     return [r["day"] for r in days.collect()]
 
 
+def score_by_day(txns: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """The assessment of ``txns`` with the rows of each day in few tasks: one for
+    every ``ROWS_PER_TASK`` rows of the busiest day."""
+    per_day = txns.where("timestamp is not null").groupBy(F.to_date("timestamp")).count()
+    busiest = per_day.agg(F.max("count")).first()[0] or 1
+    return score(txns, rules, tasks_per_day=-(-busiest // ROWS_PER_TASK))
+
+
 def rescore_days(merged: DataFrame, days: list[int | None], rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """The assessment of the rows of ``merged`` on ``days``. Earlier rows are
     read only as far back as the trailing window reaches."""
     reached = F.exists(_reached_days(rules.window_micros), lambda day: _on(days, day))
     inputs = merged.select(*TRANSACTION_COLUMNS).where(F.coalesce(reached, F.lit(None in days)))
-    return score(inputs, rules).where(_on(days, F.unix_date(F.to_date("timestamp"))))
+    return score_by_day(inputs, rules).where(_on(days, F.unix_date(F.to_date("timestamp"))))
 
 
 def update_assessment(path: str, merged: DataFrame, changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> None:
@@ -144,7 +154,7 @@ def update_assessment(path: str, merged: DataFrame, changes: DataFrame, rules: R
     the replacement the same call completes it.
     """
     days = affected_days(changes, rules)
-    stored = export_by_date(rescore_days(merged, days, rules), path)
+    stored = export_by_date(rescore_days(merged, days, rules), path, gathered=True)
     # dates from which the last row has gone aren't replaced by the write
     day = F.unix_date(F.to_date("timestamp"))
     filled = {r["day"] for r in merged.where(_on(days, day)).select(day.alias("day")).distinct().collect()}
