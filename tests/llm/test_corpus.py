@@ -387,6 +387,15 @@ def test_substitutions_in_any_window_of_a_long_item_are_found(spark):
     assert sorted(r.doc_id for r in found) == list(range(2000)) and {r.equal_words for r in found} == {16}
 
 
+def test_memory_for_a_long_text_with_many_passages(spark):
+    # each of the 20,000 places where a seed fits needs the words beside it, not the whole text
+    item = " ".join(f"i{i}" for i in range(30))
+    text = " ".join(f"{item} {' '.join(f'w{n}x{i}' for i in range(170))}" for n in range(300))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found] == [(1, 7, 299 * 200, 30)]
+
+
 def test_many_matches_in_one_text(spark):
     # made-up addresses; the spans reach over several blocks
     rng = random.Random(1)

@@ -29,7 +29,7 @@ MASKS = {
 }
 #: Items with fewer words count only if all their words are equal.
 SHORT_ITEM = min(MASKS)
-#: Benchmark seeds (24 bytes each) that are broadcast at once, with their items'
+#: Benchmark seeds (32 bytes each) that are broadcast at once, with their items'
 #: words (8 bytes each). A larger benchmark takes several passes over the documents.
 SEEDS_PER_PASS = 500_000
 
@@ -59,7 +59,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     masks = {r.entry: MASKS.get(r.entry, ("1" * r.entry,)) for r in items.select("entry").distinct().collect()}
     # a benchmark without words still needs a mask to search with
     masks = masks or {WINDOW: MASKS[WINDOW]}
-    item_seeds = [_seeds(items.filter(F.col("entry") == n), ["item_key"], "item", m) for n, m in masks.items()]
+    sized = items.withColumn("item_words", F.size("item"))
+    item_seeds = [_seeds(sized.filter(F.col("entry") == n), ["item_key", "item_words"], "item", m) for n, m in masks.items()]
     item_seeds = reduce(DataFrame.unionByName, item_seeds)
     item_seeds = staging.table(item_seeds.withColumnRenamed("at", "item_at"))
     passes = -(-item_seeds.count() // SEEDS_PER_PASS) or 1
@@ -67,20 +68,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _word_hashes("text").alias("words"))
     doc_seeds = _seeds(hashed, ["doc_id", "text_hash", "words"], "words", sorted({m for own in masks.values() for m in own}))
-    # the part of the document's words that lies beside the item's
+    # the part of the document's words that lies beside the item's. Cut out as soon as a
+    # seed is found, since all hits of a document are in memory at once
     first_word = F.col("at") - F.col("item_at")
     before = F.greatest(-first_word, F.lit(0))
-    beside = F.slice("words", first_word + before + 1, F.size("item") - before)
+    beside = F.slice("words", first_word + before + 1, F.col("item_words") - before)
+    skipped = F.greatest(-F.col("first_word"), F.lit(0))
     equal = F.zip_with(
-        beside, F.slice("item", before + 1, F.size("item")), lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int")
+        "beside", F.slice("item", skipped + 1, F.size("item")), lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int")
     )
     aligned = []
     for number in range(passes):
         hits = doc_seeds.join(F.broadcast(item_seeds.filter(in_pass == number)), "seed")
+        hits = hits.select("doc_id", "text_hash", "item_key", "item_words", first_word.alias("first_word"), beside.alias("beside"))
         hits = hits.join(F.broadcast(items.filter(in_pass == number)), "item_key")
         hits = hits.select(
-            "doc_id", "text_hash", "item_key", "item_id", "least_equal",
-            first_word.alias("first_word"), F.size("item").alias("item_words"), equal.alias("equal"),
+            "doc_id", "text_hash", "item_key", "item_id", "least_equal", "first_word", "item_words", equal.alias("equal")
         )
         aligned.append(staging.table(hits.filter(_total(F.col("equal")) >= F.col("least_equal")).distinct()))
     aligned = reduce(DataFrame.unionByName, aligned)
