@@ -2,6 +2,7 @@
 and restart in the middle of the deliveries."""
 
 import datetime
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,20 @@ def test_a_late_record_rescores_only_the_rows_that_count_it(spark, tmp_path):
         FS.run_to_completion(spark, f"{tmp_path}/deliveries", layout)
     second = spark.read.parquet(f"{layout.sink('scored')}/batch_id=1")
     assert {tuple(r) for r in second.select("transaction_id", "tx_count_1h").collect()} == {("10:20", 2), ("10:50", 3)}
+
+
+def test_alerts_and_level_changes_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    write, sinks = FS._write_batch, {"rapid_alerts", "high_alerts", "level_changes"}
+    together = threading.Barrier(len(sinks), timeout=60)
+
+    def write_once_all_wait(df, layout, name, *args, **kwargs):
+        if name in sinks:
+            together.wait()
+        write(df, layout, name, *args, **kwargs)
+
+    monkeypatch.setattr(FS, "_write_batch", write_once_all_wait)
+    record = (0, datetime.datetime(2024, 3, 1, 12), "f", "id0", "2024-03-01 10:00:00", "A", "PAYMENT", "1", "M", None, "0")
+    spark.createDataFrame([record], FEED_SCHEMA).write.parquet(f"{tmp_path}/deliveries")
+    layout = FS.StreamLayout(f"{tmp_path}/state")
+    FS.run_to_completion(spark, f"{tmp_path}/deliveries", layout)
+    assert FS.risk_level_summary(spark, layout).first()["count"] == 1

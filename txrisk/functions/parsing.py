@@ -39,7 +39,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     return F.when(
-        text.rlike(AMOUNT), F.regexp_replace(text, ",", "").cast("double")
+        text.rlike(AMOUNT), F.replace(text, F.lit(","), F.lit("")).cast("double")
     ).otherwise(F.lit(None).cast("double"))
 
 

@@ -26,10 +26,13 @@ the next unprocessed files, so nothing is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import epoch_micros
@@ -152,6 +155,15 @@ def _read_sink(spark: SparkSession, layout: StreamLayout, name: str, before: int
     return df
 
 
+def _at_once(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run steps that don't need each other at the same time, so that the small
+    ones use cores that others leave idle. Fails if one of them does."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 class FeedStreamProcessor:
     """The per-batch logic of the feed stream (see the module docstring)."""
 
@@ -171,17 +183,22 @@ class FeedStreamProcessor:
     def _ingest(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> DataFrame:
         """Steps 1 and 2; returns the stored new rows."""
         lay = self.layout
-        _write_batch(FD.rejected_records(checked), lay, "quarantine", batch_id)
+        valid = FD.valid_records(checked)
+        # counted first, which parses the records for both steps
+        few = has_at_most(valid, MAX_BROADCAST_ROWS)
 
         # 2. first delivery per id, unless an earlier batch already had the id
-        valid = FD.valid_records(checked)
         seen = _read_sink(spark, lay, "ingested", before=batch_id).select("transaction_id")
-        if has_at_most(valid, MAX_BROADCAST_ROWS):
+        if few:
             # the history is only scanned: the few ids of the batch go to it
             seen = seen.join(F.broadcast(valid.select("transaction_id")), "transaction_id", "left_semi")
         firsts = FD.first_per_id(valid).join(seen, "transaction_id", "left_anti")
         new_rows = firsts.withColumn("event_date", F.to_date("timestamp"))
-        _write_batch(new_rows, lay, "ingested", batch_id, partition_by=["event_date"])
+        _at_once(
+            spark,
+            lambda: _write_batch(FD.rejected_records(checked), lay, "quarantine", batch_id),
+            lambda: _write_batch(new_rows, lay, "ingested", batch_id, partition_by=["event_date"]),
+        )
         return _read_sink(spark, lay, "ingested").where(F.col("batch_id") == batch_id)
 
     def _process(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
@@ -199,7 +216,17 @@ class FeedStreamProcessor:
         inputs = ingested.select(*TRANSACTION_COLUMNS, (F.col("batch_id") == batch_id).alias("is_new"))
         dated = F.to_date("timestamp").alias("event_date")
         rescored = score(inputs, self.rules, keep_count=True, reached_by="is_new")
-        _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"])
+        daily = new_rows.groupBy(F.to_date("timestamp").alias("date")).agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            # exact decimal sums, so the mean does not depend on batching
+            F.sum(F.col("amount").cast("decimal(38,10)")).alias("amount_sum"),
+            F.count("amount").alias("amount_count"),
+        )
+        _at_once(
+            spark,
+            lambda: _write_batch(rescored.select("*", dated), lay, "scored", batch_id, partition_by=["event_date"]),
+            lambda: _write_batch(daily, lay, "daily_changes", batch_id),
+        )
         updated = (
             _read_sink(spark, lay, "scored").where(F.col("batch_id") == batch_id).drop("batch_id", "event_date")
         )
@@ -207,13 +234,13 @@ class FeedStreamProcessor:
         earlier = self._within(_read_sink(spark, lay, "scored", before=batch_id), span)
 
         # 4. first-time alerts
-        for sink, cond in (("rapid_alerts", F.col("rapid_tx_flag")), ("high_alerts", F.col("risk_level") == "HIGH")):
+        def alert(sink: str, cond: Column) -> None:
             fresh = updated.where(cond).select("transaction_id", "account_number", "timestamp", dated)
             before = self._within(_read_sink(spark, lay, sink, before=batch_id), span)
             fresh = fresh.join(before.select("transaction_id"), "transaction_id", "left_anti")
             _write_batch(fresh, lay, sink, batch_id, partition_by=["event_date"])
 
-        # 5. level and volume changes
+        # 5. level changes; the volume changes are stored with the scores
         plus = updated.groupBy("risk_level").agg(F.count(F.lit(1)).alias("delta"))
         previous = (
             earlier.join(updated.where("not is_new").select("transaction_id"), "transaction_id", "left_semi")
@@ -222,14 +249,12 @@ class FeedStreamProcessor:
         )
         minus = previous.groupBy("risk_level").agg((-F.count(F.lit(1))).alias("delta"))
         changes = plus.unionByName(minus).groupBy("risk_level").agg(F.sum("delta").cast("bigint").alias("delta"))
-        _write_batch(changes, lay, "level_changes", batch_id)
-        daily = new_rows.groupBy(F.to_date("timestamp").alias("date")).agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            # exact decimal sums, so the mean does not depend on batching
-            F.sum(F.col("amount").cast("decimal(38,10)")).alias("amount_sum"),
-            F.count("amount").alias("amount_count"),
+        _at_once(
+            spark,
+            lambda: alert("rapid_alerts", F.col("rapid_tx_flag")),
+            lambda: alert("high_alerts", F.col("risk_level") == "HIGH"),
+            lambda: _write_batch(changes, lay, "level_changes", batch_id),
         )
-        _write_batch(daily, lay, "daily_changes", batch_id)
 
     @staticmethod
     def _within(df: DataFrame, days: list[int]) -> DataFrame:
