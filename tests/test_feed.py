@@ -179,6 +179,17 @@ def test_only_reached_dates_are_rewritten(spark, scratch):
     assert len(old & files()) == 1  # the first of March
 
 
+def test_assessment_loses_the_last_row_without_a_time(spark, scratch):
+    def rows(*given):
+        return spark.createDataFrame([(i, t, "A", "PAYMENT", 5.0, "M", None, False) for i, t in given], TRANSACTION_SCHEMA)
+
+    path, noon = f"{scratch}/assessment", dt.datetime(2024, 3, 1, 12)
+    before, after = rows(("a", noon), ("y", None)), rows(("a", noon), ("y", noon))
+    export_by_date(score(before), path, replace_all=True)
+    M.update_assessment(path, after, rows(("y", None), ("y", noon)))
+    assert bag(spark.read.parquet(path).drop("event_date").collect()) == bag(score(after).collect())
+
+
 def test_load_if_absent_keeps_the_first_load(spark, odd_dir, scratch):
     typed = FD.type_records(feed(spark, odd_dir))
     path = f"{scratch}/transactions"

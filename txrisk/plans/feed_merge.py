@@ -119,8 +119,8 @@ def _reached_days(window_micros: int) -> Column:
 
 
 def _on(days: list[int | None], day: Column) -> Column:
-    known = day.isin([d for d in days if d is not None])
-    return F.coalesce(known, F.lit(None in days))
+    # asked apart, since a null is in no empty list rather than unknown
+    return F.when(day.isNull(), None in days).otherwise(day.isin([d for d in days if d is not None]))
 
 
 def affected_days(changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> list[int | None]:
