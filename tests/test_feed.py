@@ -13,6 +13,7 @@ from txrisk.plans import feed_merge as M
 from txrisk.plans.analysis import load_if_absent
 from txrisk.plans.export import export_by_date
 from txrisk.schema import FEED_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from txrisk.settings import DEFAULT_RULES
 from txrisk.sources import feed as FD
 from txrisk.sources.tables import feed, transactions
 
@@ -190,6 +191,39 @@ def test_assessment_loses_the_last_row_without_a_time(spark, scratch):
     assert bag(spark.read.parquet(path).drop("event_date").collect()) == bag(score(after).collect())
 
 
+def test_an_update_counts_the_rows_of_its_days_once(spark, scratch):
+    start = F.lit("2024-03-01 23:30:00").cast("timestamp_ntz")
+    given = {c: F.col("id") for c in ("transaction_id", "account_number", "amount")}
+    given["timestamp"] = F.when(F.col("id") > 0, start + F.make_dt_interval(hours=(F.col("id") % 50).cast("int")))
+    txns = spark.range(200).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields]
+    )
+    path = f"{scratch}/assessment"
+    export_by_date(score(txns), path, replace_all=True)
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    M.update_assessment(path, txns.mapInArrow(passed, TRANSACTION_SCHEMA), txns)
+    assert read.value == 4 * 200  # once to count the days, three times to score
+    assert bag(spark.read.parquet(path).drop("event_date").collect()) == bag(score(txns).collect())
+
+
+@pytest.mark.parametrize("hours", [1, 24, 60])
+def test_rows_reaching_a_day_are_those_whose_window_touches_it(spark, hours):
+    start = dt.datetime(2024, 3, 8)
+    times = [start + dt.timedelta(hours=h, microseconds=us) for h in range(-80, 30) for us in (-1, 0)] + [None]
+    txns = spark.createDataFrame([(str(i), t, "A", None, None, None, None, None) for i, t in enumerate(times)], TRANSACTION_SCHEMA)
+    rules = DEFAULT_RULES.with_changes(rapid_window_seconds=hours * 3600)
+    day = (start - dt.datetime(1970, 1, 1)).days
+    timed = {t for t in times if t and t < start + dt.timedelta(days=1) and t + dt.timedelta(hours=hours) >= start}
+    for days, want in (([day], timed), ([day, None], timed | {None}), ([None], {None}), ([], set())):
+        assert {r["timestamp"] for r in M.rows_reaching(txns, days, rules).collect()} == want
+
+
 def test_load_if_absent_keeps_the_first_load(spark, odd_dir, scratch):
     typed = FD.type_records(feed(spark, odd_dir))
     path = f"{scratch}/transactions"

@@ -130,20 +130,38 @@ def affected_days(changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> list[in
     return [r["day"] for r in days.collect()]
 
 
-def score_by_day(txns: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+def rows_per_day(txns: DataFrame) -> dict[int | None, int]:
+    """Number of rows on each day that has any, under the day's number, null
+    standing for rows without a time. At most as many as the calendar has."""
+    day = F.unix_date(F.to_date("timestamp")).alias("day")
+    return {r["day"]: r["rows"] for r in txns.groupBy(day).agg(F.count("*").alias("rows")).collect()}
+
+
+def score_by_day(txns: DataFrame, rules: RuleSet = DEFAULT_RULES, per_day: dict[int | None, int] | None = None) -> DataFrame:
     """The assessment of ``txns`` with the rows of each day in few tasks: one for
-    every ``ROWS_PER_TASK`` rows of the busiest day."""
-    per_day = txns.where("timestamp is not null").groupBy(F.to_date("timestamp")).count()
-    busiest = per_day.agg(F.max("count")).first()[0] or 1
+    every ``ROWS_PER_TASK`` rows of the busiest day. ``per_day`` holds the
+    :func:`rows_per_day` of ``txns`` where they are known already."""
+    counts = rows_per_day(txns) if per_day is None else per_day
+    busiest = max((rows for day, rows in counts.items() if day is not None), default=1)
     return score(txns, rules, tasks_per_day=-(-busiest // ROWS_PER_TASK))
 
 
-def rescore_days(merged: DataFrame, days: list[int | None], rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """The assessment of the rows of ``merged`` on ``days``. Earlier rows are
-    read only as far back as the trailing window reaches."""
-    reached = F.exists(_reached_days(rules.window_micros), lambda day: _on(days, day))
-    inputs = merged.select(*TRANSACTION_COLUMNS).where(F.coalesce(reached, F.lit(None in days)))
-    return score_by_day(inputs, rules).where(_on(days, F.unix_date(F.to_date("timestamp"))))
+def rows_reaching(merged: DataFrame, days: list[int | None], rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``merged`` that count on ``days``: those of the days, and
+    earlier ones only as far back as the trailing window reaches."""
+    window = F.make_dt_interval(secs=F.lit(rules.rapid_window_seconds))
+    first, last = (F.unix_date(F.to_date(time)) for time in (F.col("timestamp"), F.col("timestamp") + window))
+    # a row counts on every day from its own to the one on which its window ends
+    whole_days = range(rules.window_micros // _DAY_MICROS + 1)
+    starts = {day if day is None else day - back for day in days for back in whole_days}
+    return merged.select(*TRANSACTION_COLUMNS).where(_on(list(starts), first) | _on(days, last))
+
+
+def rescore_days(
+    inputs: DataFrame, days: list[int | None], rules: RuleSet = DEFAULT_RULES, per_day: dict[int | None, int] | None = None
+) -> DataFrame:
+    """The assessment of the rows on ``days``, given the :func:`rows_reaching` them."""
+    return score_by_day(inputs, rules, per_day).where(_on(days, F.unix_date(F.to_date("timestamp"))))
 
 
 def update_assessment(path: str, merged: DataFrame, changes: DataFrame, rules: RuleSet = DEFAULT_RULES) -> None:
@@ -154,11 +172,11 @@ def update_assessment(path: str, merged: DataFrame, changes: DataFrame, rules: R
     the replacement the same call completes it.
     """
     days = affected_days(changes, rules)
-    stored = export_by_date(rescore_days(merged, days, rules), path, gathered=True)
+    inputs = rows_reaching(merged, days, rules)
+    per_day = rows_per_day(inputs)
+    stored = export_by_date(rescore_days(inputs, days, rules, per_day), path, gathered=True)
     # dates from which the last row has gone aren't replaced by the write
-    day = F.unix_date(F.to_date("timestamp"))
-    filled = {r["day"] for r in merged.where(_on(days, day)).select(day.alias("day")).distinct().collect()}
-    emptied = [d for d in days if d not in filled]
+    emptied = [d for d in days if d not in per_day]
     left = stored.where(_on(emptied, F.unix_date("event_date"))).select(F.col("event_date").cast("string")).distinct()
     for row in left.collect():
         nothing = stored.drop("event_date").limit(0)
