@@ -53,6 +53,21 @@ def test_behaviour_at_window_edges(spark):
     assert got["t6"] == got["t7"] == (None,) * 6
 
 
+def test_behaviour_shuffles_full_rows_once(spark):
+    """The other two shuffles hold one row per account and hour."""
+    txns = spark.createDataFrame([txn(0, START)], TRANSACTION_SCHEMA)
+    plan = behaviour_features(txns)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_repeated_first_contacts_are_all_new(spark):
+    same = [txn(0, START), txn(1, START), txn(2, START, merchant="N"), txn(3, START, merchant=None), txn(4, START, account="B")]
+    got = features(spark, [*same, txn(5, START + TICK), txn(6, START + TICK, merchant="m"), txn(7, START, kind="TRANSFER", recipient="M")])
+    assert [got[f"t{i}"][4] for i in range(8)] == [True, True, True, None, True, False, True, None]
+    assert got["t7"][5] is True
+
+
 def test_behaviour_matches_a_plain_scan(spark):
     pick = random.Random(5)
     rows = [

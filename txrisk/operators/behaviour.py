@@ -5,7 +5,9 @@ task. Time is cut into hours instead, and a trailing window is put together from
 three pieces: the rows of its own hour, whole hours before that, summed up
 beforehand, and the last part of the hour in which the window begins. Rows of
 that hour are sent ahead by the length of the window, so they meet the rows they
-count for. A task holds one account's rows of three hours and nothing more.
+count for. The time of an account's first dealing with a counterparty goes to the
+hour of that time in the same way. A task holds one account's rows of three hours
+and nothing more, and the full rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ FEATURES = {
     "new_recipient": "boolean",
 }
 ROW = ["transaction_id", "timestamp", "account_number", "amount"]
+#: What a piece is: a transaction itself, a first contact, a row sent ahead by the
+#: day or the month, or the sums over whole hours. Numbers keep sorted rows small.
+ITSELF, FIRST, DAY, MONTH, HOURS = range(5)
 
 
 def behaviour_features(txns: DataFrame) -> DataFrame:
@@ -40,62 +45,28 @@ def behaviour_features(txns: DataFrame) -> DataFrame:
     """
     placed = F.col("account_number").isNotNull() & F.col("timestamp").isNotNull()
     unplaced = txns.where(~placed).select(*ROW, *[F.lit(None).cast(t).alias(c) for c, t in FEATURES.items()])
-    return _trailing(_first_contacts(txns.where(placed))).unionByName(unplaced)
-
-
-def _first_contacts(txns: DataFrame) -> DataFrame:
-    """Add ``new_merchant`` and ``new_recipient``: whether the row is at the
-    first time its account dealt with the counterparty."""
     pays, transfers = F.col("transaction_type") == "PAYMENT", F.col("transaction_type") == "TRANSFER"
     party = F.when(pays, F.concat(F.lit("m"), "merchant_code")).when(transfers, F.concat(F.lit("r"), "recipient_account"))
-    rows = txns.select(*ROW, party.alias("party"))
-    # stored, so that the join is of two plain tables and a hot key's rows can be split
-    first = stage(
-        rows.where(F.col("party").isNotNull())
-        .groupBy(F.col("account_number").alias("a"), F.col("party").alias("p"))
-        .agg(F.min("timestamp").alias("first_time"))
-    )
-    joined = rows.join(first, (F.col("account_number") == F.col("a")) & (F.col("party") == F.col("p")), "left")
-    is_new = F.col("timestamp") == F.col("first_time")
-    return joined.select(
-        *ROW,
-        F.when(F.col("party").startswith("m"), is_new).alias("new_merchant"),
-        F.when(F.col("party").startswith("r"), is_new).alias("new_recipient"),
-    )
+    rows = txns.where(placed).select(*ROW, party.alias("party"))
+    return _features(_pieces(rows, _first_contacts(rows))).unionByName(unplaced)
 
 
-def _trailing(rows: DataFrame) -> DataFrame:
-    """Add the features over time to rows with an account and a time."""
-    own = [c for c in rows.columns if c != "account_number"]
-    timed = rows.withColumn("us", epoch_micros("timestamp")).withColumn("hour", F.floor(F.col("us") / HOUR))
-
-    def pieces(source: DataFrame, us: Column, hour: Column, tail: bool, **values: Column) -> DataFrame:
-        """Rows that only add to the windows of other rows."""
-        numbers = {"n": "bigint", "amounts": "bigint", "total": "double", "largest": "double", "latest": "bigint"}
-        return source.select(
-            "account_number",
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in own],
-            us.alias("us"),
-            hour.alias("hour"),
-            F.lit(tail).alias("tail"),
-            F.lit(False).alias("is_row"),
-            *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in numbers.items()],
-        )
-
-    amount = {"amounts": F.col("amount").isNotNull().cast("bigint"), "total": F.col("amount"), "largest": F.col("amount")}
-    itself = timed.select(
-        "account_number", *own, "us", "hour", F.lit(False).alias("tail"), F.lit(True).alias("is_row"),
-        F.lit(1).cast("bigint").alias("n"), *[v.alias(c) for c, v in amount.items()], F.col("us").alias("latest"),
-    )
-    narrow = timed.select("account_number", "amount", "us", "hour")
-    day_later = pieces(narrow, F.col("us") + COUNT_HOURS * HOUR, F.col("hour") + COUNT_HOURS, True, n=F.lit(1))
-    month_later = pieces(
-        narrow.where(F.col("amount").isNotNull()),
-        F.col("us") + AMOUNT_HOURS * HOUR,
-        F.col("hour") + AMOUNT_HOURS,
-        True,
-        **amount,
-    )
+def _first_contacts(rows: DataFrame) -> DataFrame:
+    """When each account first dealt with each of its counterparties."""
+    contacts = rows.where(F.col("party").isNotNull()).groupBy("account_number", "party")
+    return stage(contacts.agg(F.min("timestamp").alias("timestamp")))
+
+
+def _pieces(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``rows`` and all that adds to their features, each under the account and
+    hour where it counts, with its ``kind``."""
+    def placed(source: DataFrame) -> DataFrame:
+        return source.withColumn("us", epoch_micros("timestamp")).withColumn("hour", F.floor(F.col("us") / HOUR))
+
+    narrow = placed(rows.select("account_number", "timestamp", "amount")).drop("timestamp")
+
+    def ahead(kind: int, source: DataFrame, hours: int) -> DataFrame:
+        return source.withColumns({"us": F.col("us") + hours * HOUR, "hour": F.col("hour") + hours, "kind": F.lit(kind)})
 
     hourly = narrow.groupBy("account_number", "hour").agg(
         F.count("*").alias("n"),
@@ -106,19 +77,44 @@ def _trailing(rows: DataFrame) -> DataFrame:
     )
     hours = Window.partitionBy("account_number").orderBy("hour")
     day, month = hours.rangeBetween(1 - COUNT_HOURS, -1), hours.rangeBetween(1 - AMOUNT_HOURS, -1)
-    whole_hours = pieces(
-        hourly.select(
-            "account_number",
-            "hour",
-            F.sum("n").over(day).alias("n"),
-            *[F.sum(c).over(month).alias(c) for c in ("amounts", "total")],
-            F.max("largest").over(month).alias("largest"),
-            F.max("latest").over(hours.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
-        ),
-        F.col("hour") * HOUR - 1,
-        F.col("hour"),
-        False,
-        **{c: F.col(c) for c in ("n", "amounts", "total", "largest", "latest")},
+    whole_hours = hourly.select(
+        "account_number",
+        "hour",
+        (F.col("hour") * HOUR - 1).alias("us"),
+        F.lit(HOURS).alias("kind"),
+        F.sum("n").over(day).alias("n"),
+        F.sum("amounts").over(month).alias("amounts"),
+        F.sum("total").over(month).alias("amount"),
+        F.max("largest").over(month).alias("largest"),
+        F.max("latest").over(hours.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
+    )
+    pieces = placed(rows).withColumn("kind", F.lit(ITSELF))
+    for more in (
+        placed(first).drop("timestamp").withColumn("kind", F.lit(FIRST)),
+        ahead(DAY, narrow.drop("amount"), COUNT_HOURS),
+        ahead(MONTH, narrow.where(F.col("amount").isNotNull()), AMOUNT_HOURS),
+        whole_hours,
+    ):
+        pieces = pieces.unionByName(more, allowMissingColumns=True)
+    return pieces
+
+
+def _features(pieces: DataFrame) -> DataFrame:
+    """The rows among ``pieces`` with their features."""
+    kind = F.col("kind")
+    # what a single row adds follows from its time and amount, so it's not shuffled
+    gathered = pieces.repartition("account_number", "hour").withColumns({
+        "n": F.when(kind.isin(ITSELF, DAY), 1).otherwise(F.col("n")),
+        "amounts": F.when(kind.isin(ITSELF, MONTH), F.col("amount").isNotNull().cast("bigint")).otherwise(F.col("amounts")),
+        "largest": F.when(kind.isin(ITSELF, MONTH), F.col("amount")).otherwise(F.col("largest")),
+        "latest": F.when(kind == ITSELF, F.col("us")).otherwise(F.col("latest")),
+    })
+    instant = Window.partitionBy("account_number", "hour", "us", "party")
+    is_new = F.bool_or(kind == FIRST).over(instant)
+    known = gathered.withColumn("is_new", is_new).where(kind != FIRST).select(
+        *[c for c in gathered.columns if c != "party"],
+        F.when(F.col("party").startswith("m"), F.col("is_new")).alias("new_merchant"),
+        F.when(F.col("party").startswith("r"), F.col("is_new")).alias("new_recipient"),
     )
 
     cell = Window.partitionBy("account_number", "hour")
@@ -127,19 +123,18 @@ def _trailing(rows: DataFrame) -> DataFrame:
     within = cell.orderBy(F.desc("us")).rangeBetween(Window.unboundedPreceding, 0)
 
     def both(aggregate, column: str) -> tuple[Column, Column]:
-        tail = F.col("tail")
+        tail = kind.isin(DAY, MONTH)
         return aggregate(F.when(~tail, F.col(column))).over(earlier), aggregate(F.when(tail, F.col(column))).over(within)
 
     def added(column: str) -> Column:
         return sum((F.coalesce(part, F.lit(0)) for part in both(F.sum, column)), F.lit(0))
 
-    together = itself.unionByName(day_later).unionByName(month_later).unionByName(whole_hours)
-    counted = together.select(
-        "account_number", *own, "is_row", "us",
-        added("n").alias("count_24h"), added("amounts").alias("amounts"), added("total").alias("total"),
+    counted = known.select(
+        *ROW, "new_merchant", "new_recipient", "kind", "us",
+        added("n").alias("count_24h"), added("amounts").alias("amounts"), added("amount").alias("total"),
         F.greatest(*both(F.max, "largest")).alias("max_amount_30d"), F.max("latest").over(earlier).alias("latest"),
     )
-    return counted.where("is_row").select(
+    return counted.where(kind == ITSELF).select(
         *ROW,
         F.col("count_24h").cast("bigint").alias("count_24h"),
         F.when(F.col("amounts") > 0, F.col("total") / F.col("amounts")).alias("mean_amount_30d"),
